@@ -13,5 +13,13 @@ class MissingModelError(PricingError):
     """A model needed for scoring has not been saved."""
 
 
+class NoDataError(PricingError):
+    """There are no rows to fit a model on or to choose between models with."""
+
+
+class FailedTestsError(PricingError):
+    """At least one declared data test has failures."""
+
+
 class TooLargeError(PricingError):
     """Something that must fit into a model, such as a list of levels, is too large for one."""

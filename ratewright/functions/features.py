@@ -57,3 +57,8 @@ def clean_fields(trim: Callable[[str], str] = "trim({})".format) -> list[str]:
 def model_features() -> list[str]:
     """Select items for all 15 features, given the nine cleaned fields."""
     return named({name: _DERIVED.get(name, name) for name in FEATURES})
+
+
+def derived_features() -> list[str]:
+    """Select items for the six features that follow from the cleaned fields."""
+    return named(_DERIVED)

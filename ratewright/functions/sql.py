@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,20 @@ def flag(condition: str) -> str:
     return f"IF({condition}, 1, 0)"
 
 
+def lookup(key: str, values: Mapping[str, object], default: object) -> str:
+    """The SQL value listed under a text key, or the default for any other key."""
+    if not values:
+        return str(default)
+    pairs = ", ".join(f"{text(name)}, {value}" for name, value in values.items())
+    return f"coalesce(try_element_at(map({pairs}), {key}), {default})"
+
+
+def stack(names: str, rows: Iterable[Sequence[object]]) -> str:
+    """A select item that turns each input row into the given rows, with these column names."""
+    lines = [", ".join(map(str, row)) for row in rows]
+    return f"stack({len(lines)}, {', '.join(lines)}) AS ({names})"
+
+
 def named(expressions: Mapping[str, str]) -> list[str]:
     """Select items that give each expression the name it is listed under."""
     return [f"{expression} AS `{name}`" for name, expression in expressions.items()]

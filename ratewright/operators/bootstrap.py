@@ -13,26 +13,28 @@ from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import exprs
 
+ORIGINAL = 0
 _ROWS_PER_STEP = 128
 
 
 def resampled_means(rows: DataFrame, key: str, columns: Sequence[str], n_resamples: int, seed: int) -> DataFrame:
     """One row per non-empty ``resample``, with the mean of each column in it.
 
-    A row's draws depend only on its ``key`` and the seed, so they are the same under any
-    partitioning and when a task is retried.
+    Resamples count from 1; number ``ORIGINAL`` holds the rows as they are. A row's draws depend only
+    on its ``key`` and the seed, so they are the same under any partitioning and when a task is retried.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies_of = _poisson_table()
-        sums = np.zeros((1 + len(columns), n_resamples))
+        sums = np.zeros((1 + len(columns), 1 + n_resamples))
         for batch in batches:
             row_seeds = batch["row_seed"].to_numpy().view(np.uint64)
             values = np.stack([np.ones(len(batch)), *(batch[name].to_numpy() for name in columns)])
+            sums[:, ORIGINAL] += values.sum(axis=1)
             for start in range(0, len(batch), _ROWS_PER_STEP):
                 step = slice(start, start + _ROWS_PER_STEP)
-                sums += values[:, step] @ copies_of.take(_random_words(row_seeds[step], n_resamples), mode="wrap")
-        yield pa.record_batch([np.arange(n_resamples), *sums], ["resample", "n_drawn", *columns])
+                sums[:, 1:] += values[:, step] @ copies_of.take(_random_words(row_seeds[step], n_resamples))
+        yield pa.record_batch([np.arange(1 + n_resamples), *sums], ["resample", "n_drawn", *columns])
 
     schema = ", ".join(["resample bigint", "n_drawn double", *(f"`{name}` double" for name in columns)])
     return (

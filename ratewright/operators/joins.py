@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from ratewright.sources.scratch import materialize
 
+# Spark's default for spark.sql.autoBroadcastJoinThreshold.
+_KNOWN_TO_BE_SMALL = 10 << 20
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left join a derived table that has at most one row per key.
 
-    The lookup side is written out first, for two reasons. Spark then checks its true size
-    against ``spark.sql.autoBroadcastJoinThreshold``, so ``rows`` is not shuffled at all when
-    the lookup is small. And when it is large, both sides reach the join as plain shuffles,
-    the only shape in which adaptive execution splits a hot key over many tasks.
+    Unless the lookup side is known to be small, it is written out first, for two reasons. Spark
+    then checks its true size against the broadcast threshold, so ``rows`` is not shuffled at all
+    when the lookup turns out small. And when it is large, both sides reach the join as plain
+    shuffles, the only shape in which adaptive execution splits a hot key over many tasks.
     """
-    return rows.join(materialize(lookup), list(key), "left")
+    if _estimated_bytes(lookup) > _KNOWN_TO_BE_SMALL:
+        lookup = materialize(lookup)
+    return rows.join(lookup, list(key), "left")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.sql import exprs
+from ratewright.functions.sql import exprs, stack, text
 
 
 def by_level(rows: DataFrame, features: Sequence[str], *aggregates: str, within: Sequence[str] = ()) -> DataFrame:
@@ -13,6 +13,5 @@ def by_level(rows: DataFrame, features: Sequence[str], *aggregates: str, within:
     All features share one scan, and each task adds up its own rows before the shuffle, so a
     level with most of the rows costs no more than a rare one. Null is a level of its own.
     """
-    pairs = ", ".join(f"'{feature}', string({feature})" for feature in features)
-    stacked = rows.selectExpr("*", f"stack({len(features)}, {pairs}) AS (feature, category)")
-    return stacked.groupBy(*within, "feature", "category").agg(*exprs(*aggregates))
+    levels = stack("feature, category", ((text(feature), f"string({feature})") for feature in features))
+    return rows.selectExpr("*", levels).groupBy(*within, "feature", "category").agg(*exprs(*aggregates))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import exprs
+from ratewright.operators.caching import cached
 from ratewright.sources.scratch import materialize
 
 
@@ -26,12 +27,9 @@ def running_total(rows: DataFrame, group: str, order: Sequence[str], weight: str
     own, and only one subtotal per slice is added up per group.
     """
     # Choosing the ranges reads the input once more; writing them out fixes them for both uses below.
-    rows.persist()
-    try:
+    with cached(rows):
         ranges = rows.repartitionByRange(group, *order)
         sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS slice"))
-    finally:
-        rows.unpersist()
     offsets = (
         sliced.groupBy(group, "slice")
         .agg(*exprs(f"sum({weight}) AS subtotal"))

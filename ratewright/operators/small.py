@@ -24,3 +24,8 @@ def collect_checked(rows: DataFrame, max_rows: int, what: str) -> list[dict]:
     if fetched.num_rows > max_rows:
         raise TooLargeError(f"There are more than {max_rows:,} {what}.")
     return fetched.to_pylist()
+
+
+def totals(rows: DataFrame, *aggregates: str) -> dict:
+    """Named aggregates over all rows, as a dict."""
+    return rows.selectExpr(*aggregates).collect()[0].asDict()

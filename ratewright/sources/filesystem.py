@@ -20,6 +20,9 @@ class Location:
     def n_bytes(self) -> int:
         return self._files.getContentSummary(self._root).getLength()
 
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._root).getModificationTime()
+
     def count(self, pattern: str) -> int:
         """The number of entries in this folder whose name matches a glob pattern."""
         return len(self._files.globStatus(self._child(pattern)) or ())

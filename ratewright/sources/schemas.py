@@ -32,6 +32,14 @@ RISK = {
 }
 REQUEST = {"request_id": "bigint", "batch_id": "bigint", "received_at": "timestamp", **RISK}
 CALL = {"call_id": "bigint", "received_at": "timestamp", "endpoint": "string", "body": "string"}
+TERM = {"model": "string", "feature": "string", "category": "string", "coefficient": "double"}
+LEVEL = {"model": "string", "feature": "string", "category": "string", "code": "int"}
+TREE = {
+    "model": "string",
+    "tree_no": "int",
+    "nodes": "array<struct<feature string, threshold double, left_child int, right_child int,"
+    " leaf_value double, cover bigint>>",
+}
 
 SOURCE_TABLES = {
     "policies": POLICY,
@@ -40,6 +48,9 @@ SOURCE_TABLES = {
     "claim_lines": LINE,
     "quote_requests": REQUEST,
     "quote_calls": CALL,
+    "saved_terms": TERM,
+    "saved_levels": LEVEL,
+    "saved_trees": TREE,
 }
 
 

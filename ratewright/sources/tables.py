@@ -7,7 +7,7 @@ from ratewright.sources.filesystem import Location
 from ratewright.sources.schemas import SOURCE_TABLES, ddl
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
+_BYTES_WORTH_A_TASK = 96 << 10
 
 
 def locate(spark: SparkSession, folder: str, name: str) -> Location:
@@ -18,6 +18,12 @@ def locate(spark: SparkSession, folder: str, name: str) -> Location:
     return location
 
 
+def describe_sources(spark: SparkSession, folder: str, *names: str) -> dict:
+    """Place, size and age of source tables: enough to tell whether they changed between two runs."""
+    locations = {name: locate(spark, folder, name) for name in names}
+    return {name: [place.path, place.n_bytes(), place.modified_at()] for name, place in locations.items()}
+
+
 def read_source(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
     """Read a source table against its declared schema.
 
@@ -25,20 +31,25 @@ def read_source(spark: SparkSession, folder: str, name: str, spread_by: str | No
     would leave most cores idle is then dealt out by that column; a larger one is not shuffled.
     """
     location = locate(spark, folder, name)
-    rows = spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(location.path)
-    if spread_by is None:
-        return rows
-    n_bytes, n_cores = location.n_bytes(), spark.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, n_bytes // _BYTES_WORTH_A_TASK)
-    n_splits = 1 + n_bytes // _SMALLEST_SCAN_SPLIT
-    return rows.repartition(n_tasks, spread_by) if n_tasks > 2 * n_splits else rows
+    return _spread(spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(location.path), location, spread_by)
 
 
-def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_source(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, spread_by: str | None = None
+) -> DataFrame:
     """Follow a source table as files are added to it."""
-    locate(spark, folder, name)
+    location = locate(spark, folder, name)
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), location, spread_by)
+
+
+def _spread(rows: DataFrame, location: Location, column: str | None) -> DataFrame:
+    if column is None:
+        return rows
+    n_bytes, n_cores = location.n_bytes(), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_cores, n_bytes // _BYTES_WORTH_A_TASK)
+    n_splits = 1 + n_bytes // _SMALLEST_SCAN_SPLIT
+    return rows.repartition(n_tasks, column) if n_tasks > 2 * n_splits else rows

@@ -1,10 +1,10 @@
-"""Output tables that a stopped job never leaves half-written.
+"""Job outputs that a stopped job never leaves half-written.
 
 Every write goes to a new Parquet folder and then publishes a small numbered JSON file that
 lists the table's current folders. Readers follow the last such file, so they see a write
 completely or not at all. Nothing is overwritten or deleted.
 
-Rows may carry a ``reason`` column, and the offending input as ``evidence``. Those with a reason
+Rows may carry a ``problem`` column, and the offending input as ``evidence``. Those with a problem
 are stored apart as the table's quarantine, in the same pass and the same commit.
 """
 
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.errors import MissingInputError
@@ -26,21 +25,42 @@ from ratewright.sources.scratch import new_scratch_path
 MAX_UNMERGED_UPSERTS = 8
 
 
+class Document:
+    """A small JSON value, such as a model or a report. Each write adds a version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._folder = Location(spark, path)
+
+    def version(self) -> int:
+        """The number of finished writes."""
+        return self._folder.count("*.json")
+
+    def read(self) -> dict:
+        """The last value written; empty if there is none."""
+        version = self.version()
+        return json.loads(self._folder.read_text(f"{version:08d}.json")) if version else {}
+
+    def write(self, value: dict, version: int | None = None) -> None:
+        """Publish a value. Naming the new ``version`` makes the write fail if another job was faster."""
+        self._folder.publish_text(f"{version or self.version() + 1:08d}.json", json.dumps(value))
+
+
 class Table:
     """One output table, with one writer at a time.
 
     Each write may leave ``notes``: JSON values that are committed together with the rows,
-    such as the run or micro-batch that made them. A restarted job reads them to see what is done.
+    such as the micro-batch that made them. A restarted job reads them to see what is done.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._commits = Location(spark, f"{path}/commits")
+        self._commits = Document(spark, f"{path}/commits")
 
     def version(self) -> int:
         """The number of finished writes; 0 if the table doesn't exist."""
-        return self._commits.count("*.json")
+        return self._commits.version()
 
     def notes(self) -> dict:
         """The notes of the last write."""
@@ -53,13 +73,11 @@ class Table:
     def read(self) -> DataFrame:
         """The accepted rows."""
         rows = self.read_all()
-        if "reason" not in rows.columns:
-            return rows
-        return rows.where("NOT quarantined").drop("quarantined", "reason", "evidence")
+        return rows.where("problem IS NULL").drop("problem", "evidence") if "problem" in rows.columns else rows
 
     def quarantine(self) -> DataFrame:
-        """The rows that were set aside, with their reasons."""
-        return self.read_all().where("quarantined").drop("quarantined")
+        """The rows that were set aside, each with its problem."""
+        return self.read_all().where("problem IS NOT NULL")
 
     def read_all(self) -> DataFrame:
         """Accepted and quarantined rows together."""
@@ -76,13 +94,11 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> "Table":
         """Make these rows the table's whole content."""
-        self._publish(self._write(self._last_commit() | {"folders": [], "key": [], "notes": notes}, rows))
-        return self
+        return self._publish(self._write(self._last_commit() | {"folders": [], "key": [], "notes": notes}, rows))
 
     def append(self, rows: DataFrame, **notes) -> "Table":
         """Add rows."""
-        self._publish(self._write(self._last_commit() | {"notes": notes}, rows))
-        return self
+        return self._publish(self._write(self._last_commit() | {"notes": notes}, rows))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> "Table":
         """Insert rows, or replace the stored ones with the same key, which must be unique and not null.
@@ -93,56 +109,57 @@ class Table:
         commit = self._write(self._last_commit() | {"key": list(key), "notes": notes}, rows)
         if len(commit["folders"]) > 1 + MAX_UNMERGED_UPSERTS:
             commit = self._write(commit | {"folders": []}, self._rows(commit))
-        self._publish(commit)
-        return self
+        return self._publish(commit)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
     def _last_commit(self) -> dict:
-        version = self.version()
-        if not version:
-            return {"version": 0, "folders": [], "key": [], "notes": {}}
-        return json.loads(self._commits.read_text(f"{version:08d}.json"))
+        return self._commits.read() or {"version": 0, "folders": [], "key": [], "notes": {}}
 
-    def _publish(self, commit: dict) -> None:
+    def _publish(self, commit: dict) -> "Table":
         version = commit["version"] + 1
-        self._commits.publish_text(f"{version:08d}.json", json.dumps(commit | {"version": version}))
+        self._commits.write(commit | {"version": version}, version)
+        return self
 
     def _write(self, commit: dict, rows: DataFrame) -> dict:
-        name = f"{commit['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
-        partitions = []
-        if "reason" in rows.columns:
-            rows, partitions = rows.selectExpr("*", "reason IS NOT NULL AS quarantined"), ["quarantined"]
-        rows.write.parquet(self._folder(name), partitionBy=partitions)
-        return commit | {"folders": [*commit["folders"], name], "schema": rows.schema.jsonValue()}
+        name, schema = f"{commit['version'] + 1:08d}-{uuid.uuid4().hex[:8]}", rows.schema
+        if "problem" in schema.names:
+            writer = rows.selectExpr("*", "problem IS NOT NULL AS quarantined").write.partitionBy("quarantined")
+        else:
+            writer = rows.write
+        writer.parquet(self._folder(name))
+        return commit | {"folders": [*commit["folders"], name], "schema": schema.jsonValue()}
 
     def _rows(self, commit: dict) -> DataFrame:
         schema, key = StructType.fromJson(commit["schema"]), commit["key"]
-        parts = [self.spark.read.schema(schema).parquet(self._folder(name)) for name in commit["folders"]]
-        if not parts:
+        folders = [self._folder(name) for name in commit["folders"]]
+        if not folders:
             return small_frame(self.spark, [], schema)
-        if not key or len(parts) == 1:
-            return reduce(DataFrame.union, parts)
-        base, *upserts = parts
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        if not key or len(folders) == 1:
+            return reader.parquet(*folders)
+        base, *upserts = map(reader.parquet, folders)
         changes = upserts[0]
         if len(upserts) > 1:
-            numbered = (part.withColumn("write_no", F.lit(number)) for number, part in enumerate(upserts))
-            changes = top_per_group(reduce(DataFrame.union, numbered), key, "write_no DESC")
-        return changes.select(base.columns).unionByName(base.join(changes, key, "left_anti"))
+            numbered = (part.selectExpr("*", f"{number} AS write_no") for number, part in enumerate(upserts))
+            changes = top_per_group(reduce(DataFrame.union, numbered), key, "write_no DESC").drop("write_no", "place")
+        return changes.unionByName(base.join(changes, key, "left_anti"))
 
 
 class Warehouse:
-    """A folder of output tables: ``warehouse["raw_freq"]`` is a ``Table``."""
+    """A folder of job outputs: ``warehouse["raw_freq"]`` is a ``Table``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    Without a ``root`` it is an empty one in the shared folder that lasts as long as this process.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder that lasts as long as this process."""
-        return cls(spark, new_scratch_path(spark))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else new_scratch_path(spark)
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
+
+    def document(self, name: str) -> Document:
+        """A JSON output, such as ``models/tariff``."""
+        return Document(self.spark, f"{self.root}/{name}")
