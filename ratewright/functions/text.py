@@ -4,13 +4,15 @@ from ratewright.functions.sql import text
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
-    "           "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
+# A line whose quotes only wrap whole fields that hold neither commas nor quotes.
+_ONLY_PLAIN_QUOTING = r"""r'^(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'"""
 
 
 def strip(value: str) -> str:
@@ -28,12 +30,13 @@ def csv_fields(line: str) -> str:
 
     ``from_csv`` pads or cuts a line to a fixed schema, which hides a wrong field count.
     """
-    raw_fields = f"""regexp_extract_all(',' || {line}, ',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)', 1)"""
-    unquoted = f"""replace(regexp_replace(field, '^"({_INSIDE_QUOTES})"?', '$1'), '""', '"')"""
-    return f"""IF(
-        contains({line}, '"'),
-        transform({raw_fields}, field -> IF(startswith(field, '"'), {unquoted}, field)),
-        split({line}, ','))"""
+    field = f""",(?:"({_INSIDE_QUOTES})"?)?+([^,]*+)"""
+    quoted, rest = (f"regexp_extract_all(',' || {line}, '{field}', {group})" for group in (1, 2))
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE {_ONLY_PLAIN_QUOTING} THEN split(replace({line}, '"'), ',')
+        ELSE zip_with({quoted}, {rest}, (quoted, rest) -> replace(quoted, '""', '"') || rest)
+    END"""
 
 
 def csv_header_names(line: str) -> str:

@@ -14,7 +14,7 @@ from ratewright.functions.features import CATEGORICAL, FEATURES, NUMERIC
 from ratewright.functions.split import FOLD, N_FOLDS
 from ratewright.models.families import Family
 from ratewright.models.trees import Codes, recode
-from ratewright.operators.blocks import Block, Blocks
+from ratewright.operators.blocks import Block, Blocks, add_up
 
 MAX_LEVELS = 100_000
 # Training rows carry their cross-validation fold; validation rows carry this number instead.
@@ -29,16 +29,14 @@ class TrainingSet:
 
     ``codes`` numbers the training levels in code point order. ``value_counts`` holds each
     feature's training values; numbers are rounded to half precision, which bounds their count.
+    ``totals`` sums rows, outcome, exposure and their ratio, for "train" and for "validation".
     """
 
     blocks: Blocks
     family: Family
     codes: Codes
     value_counts: dict[str, Counter]
-
-    @property
-    def n_train(self) -> int:
-        return self.value_counts[FEATURES[0]].total()
+    totals: dict[str, dict[str, float]]
 
 
 @contextmanager
@@ -51,16 +49,17 @@ def training_set(rows: DataFrame, family: Family, outcome: str, exposure: str =
         f"tinyint(IF(split = 'validation', {HELD_OUT}, {FOLD})) AS fold",
     )
     with Blocks.pack(columns, _to_block) as packed:
-        counts = packed.total(_count_values, _merge_counts)
-        if not counts or not counts[FEATURES[0]]:
+        summary = packed.total(_summarise, _merge_summaries)
+        if not summary or not summary["totals"]["train"]["n_rows"]:
             raise NoDataError("There are no training rows to fit a model on.")
+        counts, totals = summary["counts"], summary["totals"]
         codes = {name: {level: code for code, level in enumerate(sorted(counts[name]))} for name in CATEGORICAL}
 
         def with_codes(block: Block) -> Block:
             return block | {name: recode(*block[name], codes[name]) for name in CATEGORICAL}
 
-        n_tasks = 2 + counts[FEATURES[0]].total() // _ROWS_WORTH_A_TASK
-        yield TrainingSet(packed.coalesce(n_tasks).map(with_codes), family, codes, counts)
+        n_tasks = 2 + totals["train"]["n_rows"] // _ROWS_WORTH_A_TASK
+        yield TrainingSet(packed.coalesce(n_tasks).map(with_codes), family, codes, counts, totals)
 
 
 def _to_block(batch: pa.RecordBatch) -> Block:
@@ -71,7 +70,7 @@ def _to_block(batch: pa.RecordBatch) -> Block:
     return block
 
 
-def _count_values(block: Block) -> dict[str, Counter]:
+def _summarise(block: Block) -> dict:
     training = block["fold"] != HELD_OUT
     counts = {}
     for name in CATEGORICAL:
@@ -80,7 +79,12 @@ def _count_values(block: Block) -> dict[str, Counter]:
     for name in NUMERIC:
         within_range = block[name][training].astype(float).clip(-_LARGEST_HALF_FLOAT, _LARGEST_HALF_FLOAT)
         counts[name] = _tally(within_range.astype(np.float16).astype(np.float32))
-    return counts
+    amounts = {"outcome": block["outcome"], "exposure": block["exposure"], "rate": block["outcome"] / block["exposure"]}
+    totals = {
+        part: {"n_rows": int(rows.sum())} | {name: float(values[rows].sum()) for name, values in amounts.items()}
+        for part, rows in (("train", training), ("validation", ~training))
+    }
+    return {"counts": counts, "totals": totals}
 
 
 def _tally(values: np.ndarray) -> Counter:
@@ -88,9 +92,9 @@ def _tally(values: np.ndarray) -> Counter:
     return Counter(dict(zip(distinct.tolist(), repeats.tolist(), strict=True)))
 
 
-def _merge_counts(left: dict[str, Counter], right: dict[str, Counter]) -> dict[str, Counter]:
-    for name, counts in left.items():
-        counts.update(right[name])
+def _merge_summaries(left: dict, right: dict) -> dict:
+    for name, counts in left["counts"].items():
+        counts.update(right["counts"][name])
         if len(counts) > MAX_LEVELS:
             raise TooLargeError(f"'{name}' has more than {MAX_LEVELS:,} levels; it is not a rating factor.")
-    return left
+    return left | {"totals": add_up(left["totals"], right["totals"])}

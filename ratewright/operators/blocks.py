@@ -3,7 +3,7 @@
 This is the one place that uses an RDD. A fit makes dozens of passes that each boil every
 partition down to a few arrays. Over cached blocks such a pass needs no planning and no
 conversion of rows, and ``treeAggregate`` adds the arrays up in stages however many tasks there
-are. The blocks never change, so the lineage stays short and a lost block is simply packed again.
+are. Tasks keep no state of their own, so Spark recomputes a lost block from its lineage.
 """
 
 import math
@@ -35,6 +35,7 @@ class Blocks:
 
     def __init__(self, rdd: RDD):
         self._rdd = rdd
+        self._replaced: list[RDD] = []
 
     @classmethod
     def pack(cls, rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block]) -> "Blocks":
@@ -52,11 +53,17 @@ class Blocks:
 
     def __exit__(self, *error) -> None:
         self._rdd.unpersist()
+        self._drop_replaced()
 
     def map(self, change: Callable[[Block], Block]) -> "Blocks":
         """Convert each block."""
         return Blocks(self._rdd.map(change))
 
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace the cached blocks. The old ones stay until the next pass has made the new ones."""
+        self._replaced.append(self._rdd)
+        self._rdd = self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+
     def coalesce(self, n_partitions: int) -> "Blocks":
         """Use at most this many tasks per pass."""
         return Blocks(self._rdd.coalesce(n_partitions)) if n_partitions < self._rdd.getNumPartitions() else self
@@ -71,7 +78,13 @@ class Blocks:
             return right if left is None else left if right is None else add(left, right)
 
         depth = max(1, math.ceil(math.log(n_partitions, _RESULTS_PER_MERGE)))
-        return self._rdd.treeAggregate(None, lambda sums, block: merge(sums, measure(block)), merge, depth)
+        result = self._rdd.treeAggregate(None, lambda sums, block: merge(sums, measure(block)), merge, depth)
+        self._drop_replaced()
+        return result
+
+    def _drop_replaced(self) -> None:
+        while self._replaced:
+            self._replaced.pop().unpersist()
 
 
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

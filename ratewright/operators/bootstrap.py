@@ -1,7 +1,9 @@
 """The Poisson bootstrap: all resamples in one pass over the rows.
 
 Drawing n of n rows with replacement gives each row a Poisson(1) number of copies, so every task
-can draw for its own rows and send on just one line of sums per resample.
+can draw for its own rows and send on just one line of sums per resample. The draws are balanced:
+over all resamples, each row gets every number of copies in its exact Poisson share, in a random
+order of its own. That keeps the tails accurate when a few large losses dominate the mean.
 """
 
 import math
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame
 from ratewright.functions.sql import exprs
 
 ORIGINAL = 0
-_ROWS_PER_STEP = 128
+_N_ORDERS = 1024
+_ROWS_PER_STEP = 64
 
 
 def resampled_means(rows: DataFrame, key: str, columns: Sequence[str], n_resamples: int, seed: int) -> DataFrame:
@@ -25,15 +28,15 @@ def resampled_means(rows: DataFrame, key: str, columns: Sequence[str], n_resampl
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copies_of = _poisson_table()
+        draws = _balanced_draws(n_resamples, seed)
         sums = np.zeros((1 + len(columns), 1 + n_resamples))
         for batch in batches:
-            row_seeds = batch["row_seed"].to_numpy().view(np.uint64)
+            order, shift = np.divmod(batch["row_seed"].to_numpy() % (_N_ORDERS * n_resamples), n_resamples)
             values = np.stack([np.ones(len(batch)), *(batch[name].to_numpy() for name in columns)])
             sums[:, ORIGINAL] += values.sum(axis=1)
             for start in range(0, len(batch), _ROWS_PER_STEP):
                 step = slice(start, start + _ROWS_PER_STEP)
-                sums[:, 1:] += values[:, step] @ copies_of.take(_random_words(row_seeds[step], n_resamples))
+                sums[:, 1:] += values[:, step] @ draws[order[step], shift[step]].astype(float)
         yield pa.record_batch([np.arange(1 + n_resamples), *sums], ["resample", "n_drawn", *columns])
 
     schema = ", ".join(["resample bigint", "n_drawn double", *(f"`{name}` double" for name in columns)])
@@ -46,15 +49,9 @@ def resampled_means(rows: DataFrame, key: str, columns: Sequence[str], n_resampl
     )
 
 
-def _poisson_table() -> np.ndarray:
-    """The Poisson(1) draw that belongs to each uniform 16-bit word."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)])
-    return cumulative.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(float)
-
-
-def _random_words(seeds: np.ndarray, n_words: int) -> np.ndarray:
-    """Uniform 16-bit words for each seed, from the SplitMix64 generator (Steele, Lea and Flood, 2014)."""
-    state = seeds[:, None] + np.arange(1, math.ceil(n_words / 4) + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
-    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
-    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
-    return (state ^ (state >> 31)).view(np.uint16)[:, :n_words]
+def _balanced_draws(n_resamples: int, seed: int) -> np.ndarray:
+    """Orders x shifts x resamples: the Poisson(1) quantiles in many random orders, each in every rotation."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
+    copies = cumulative.searchsorted((np.arange(n_resamples) + 0.5) / n_resamples).astype(np.uint8)
+    orders = np.random.default_rng(seed).permuted(np.tile(copies, (_N_ORDERS, 1)), axis=1)
+    return np.lib.stride_tricks.sliding_window_view(np.tile(orders, 2), n_resamples, axis=1)

@@ -1,23 +1,61 @@
-"""JSON parsing that accepts one well-formed object and nothing else."""
+"""JSON parsing that accepts only well-formed input and keeps the type of every value.
+
+Left alone, ``from_json`` ignores text after the first value, reads 7 and "7" alike, and cannot tell
+an explicit null from an absent field. So each string is first given a leading mark and each null is
+spelled out. Every value can then be read as text, and its first character tells its type.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+_MARK = "s"
+_STRING_OR_NULL = r"""r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(null)(?!\s*+:)'"""
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'unparsed')"""
 
 
-def with_json_object(rows: DataFrame, name: str, document: str, fields: str) -> DataFrame:
-    """Add a struct column with the declared ``fields`` of a JSON object; null for any other text.
+def with_json_object(rows: DataFrame, name: str, document: str, fields: Iterable[str]) -> DataFrame:
+    """Add a column with the wanted ``fields`` of a JSON object; null for any other text.
 
-    On its own, ``from_json`` stops after the first value and ignores what follows. So the
-    document is parsed as the first of two list items. The second holds the document's hash,
+    The document is parsed as the first of two list items. The second holds the document's hash,
     which the document cannot contain, and is reached only if the first is exactly one value.
     """
     seal = f"xxhash64({document})"
-    envelope = f"""concat('{{"items":[', {document}, ',{{"seal":', {seal}, '}}]}}')"""
-    schema = f"items array<struct<{fields}, seal string>>, unparsed string"
+    marked = f"""regexp_replace({document}, {_STRING_OR_NULL}, '"$2{_MARK}$1"')"""
+    envelope = f"""concat('{{"items":[', {marked}, ',{{"check":', {seal}, '}}]}}')"""
+    schema = f"items array<struct<{_as_text(fields)}, check string>>, unparsed string"
     parsed = rows.selectExpr("*", f"from_json({envelope}, '{schema}', {_STANDARD_JSON}) AS envelope")
-    intact = f"envelope.unparsed IS NULL AND get(envelope.items, 1).seal = string({seal})"
+    intact = f"envelope.unparsed IS NULL AND get(envelope.items, 1).check = string({seal})"
     return parsed.selectExpr("* EXCEPT (envelope)", f"IF({intact}, get(envelope.items, 0), NULL) AS {name}")
+
+
+def field(parsed_object: str, name: str) -> str:
+    """The value of a field, for the functions below. It is null only if the field is absent."""
+    return f"{parsed_object}.{_MARK}{name}"
+
+
+def as_string(value: str) -> str:
+    """The content of a string; null for any other value."""
+    return f"IF(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)"
+
+
+def as_text(value: str) -> str:
+    """The content of a string, or the text of a number. Other values give text that is no number."""
+    return f"coalesce({as_string(value)}, {value})"
+
+
+def as_list(value: str) -> str:
+    """The values in a list; null for any other value."""
+    return f"IF(startswith({value}, '['), from_json({value}, 'array<string>'), NULL)"
+
+
+def as_object(value: str, fields: Iterable[str]) -> str:
+    """The wanted fields of an object; null for any other value."""
+    return f"IF(startswith({value}, '{{'), from_json({value}, '{_as_text(fields)}'), NULL)"
+
+
+def _as_text(fields: Iterable[str]) -> str:
+    return ", ".join(f"{_MARK}{name} string" for name in fields)

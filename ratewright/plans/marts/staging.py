@@ -6,6 +6,7 @@ from ratewright.functions.features import MAX_EXPOSURE, MIN_EXPOSURE, clean_fiel
 from ratewright.functions.numbers import is_positive
 from ratewright.functions.sql import double, flag
 from ratewright.operators.quantiles import exact_quantiles
+from ratewright.sources.schemas import POLICY_FIELD_NAMES
 from ratewright.sources.tables import read_source
 
 # Up to this policy id, the reported claim counts are known not to match the claim records.
@@ -16,15 +17,6 @@ CAP_SHARE = 0.99
 AT_RISK = is_positive("exposure")
 HAS_COST = is_positive("claimamount")
 
-_FIELD_NAMES = {
-    "vehpower": "veh_power",
-    "vehage": "veh_age",
-    "vehbrand": "veh_brand",
-    "vehgas": "veh_gas",
-    "drivage": "driv_age",
-    "bonusmalus": "bonus_malus",
-}
-
 
 def flag_unreliable_counts(policies: DataFrame, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
     """Zero the claim counts in the unreliable id range and mark them in ``claimnb_corrupted``."""
@@ -42,7 +34,7 @@ def clean_policies(raw_freq: DataFrame) -> DataFrame:
     """Keep the flagged raw policies that were at risk, with outliers clipped and codes normalised."""
     return (
         raw_freq.where(AT_RISK)
-        .withColumnsRenamed(_FIELD_NAMES)
+        .withColumnsRenamed(POLICY_FIELD_NAMES)
         .selectExpr(
             "idpol AS policy_id",
             f"least(greatest(exposure, {double(MIN_EXPOSURE)}), {double(MAX_EXPOSURE)}) AS exposure",

@@ -5,18 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.numbers import mean_to_the_cent, read_number
 from ratewright.functions.sql import exprs, named, text
 from ratewright.functions.tiers import TIER_COUNT_COLUMNS, tier_counts
-from ratewright.operators.strict_json import with_json_object
+from ratewright.operators.strict_json import as_list, as_object, as_string, as_text, field, with_json_object
 from ratewright.plans.quoting.requests import FAILING_FIELDS, QUOTE, price
 from ratewright.sources.model_store import load_tariff
 from ratewright.sources.schemas import RISK
 from ratewright.sources.tables import read_source
 from ratewright.sources.warehouse import Warehouse
 
-# Numbers may also come as strings, so they are read as text. A variant keeps the JSON type, which
-# tells a code from a number, and an explicit null exposure from an absent one.
-_RISK_FIELDS = ", ".join(
-    f"{name} {'variant' if kind == 'string' or name == 'exposure' else 'string'}" for name, kind in RISK.items()
-)
 _BATCH_FIGURES = ("premiums", "portfolio_mean_pp", *TIER_COUNT_COLUMNS.values())
 
 
@@ -29,7 +24,7 @@ def quote_single_calls(
 ) -> DataFrame:
     """Parse, validate and price each single-policy call; invalid calls are kept with their problem."""
     tariff = load_tariff(spark, models or source, combination)
-    calls = with_json_object(_read_calls(spark, source, "/quote"), "risk", "body", _RISK_FIELDS)
+    calls = with_json_object(_read_calls(spark, source, "/quote"), "risk", "body", RISK)
     risks = _typed_risks(calls, "IF(risk IS NULL, 'not a JSON object', NULL)", "call_id", "body")
     responses = price(risks, tariff, "call_id", "body").selectExpr(
         "call_id",
@@ -54,9 +49,12 @@ def quote_batch_calls(
     Writes ``batch_responses``, one row per call, and ``batch_response_items``, one per priced policy.
     """
     tariff, store = load_tariff(spark, models or source, combination), Warehouse(spark, warehouse)
-    calls = _read_calls(spark, source, "/quote/batch")
-    items = with_json_object(calls, "request", "body", f"policies array<struct<{_RISK_FIELDS}>>").selectExpr(
-        "call_id", "request.policies IS NULL AS no_list", "posexplode_outer(request.policies) AS (position, risk)"
+    items = (
+        with_json_object(_read_calls(spark, source, "/quote/batch"), "request", "body", ["policies"])
+        .selectExpr("call_id", f"{as_list(field('request', 'policies'))} AS policies")
+        .selectExpr("call_id", "policies IS NULL AS no_list", "policies")
+        .selectExpr("call_id", "no_list", "posexplode_outer(policies) AS (position, item)")
+        .selectExpr("*", f"{as_object('item', RISK)} AS risk")
     )
     malformed = "CASE WHEN no_list THEN 'no list of policies' WHEN risk IS NULL THEN 'not a JSON object' END"
     keep = ("call_id", "no_list", "position")
@@ -88,18 +86,13 @@ def _read_calls(spark: SparkSession, source: str, endpoint: str) -> DataFrame:
 
 def _typed_risks(rows: DataFrame, malformed: str, *keep: str) -> DataFrame:
     """The kept columns, the typed fields of the struct ``risk``, and the ``problem`` if it is invalid."""
-    unpacked = rows.selectExpr(
-        *keep,
-        f"{malformed} AS malformed",
-        "risk.exposure IS NOT NULL AS has_exposure",
-        *named({name: f"risk.{name}" for name in RISK} | {"exposure": "try_cast(risk.exposure AS string)"}),
-    )
-    fields = {name: _json_string(name) if kind == "string" else read_number(name, kind) for name, kind in RISK.items()}
+    # Codes must be JSON strings; numbers may come as numbers or as strings.
+    texts = {name: (as_string if kind == "string" else as_text)(field("risk", name)) for name, kind in RISK.items()}
+    fields = {name: name if kind == "string" else read_number(name, kind) for name, kind in RISK.items()}
     # An exposure that is given but unreadable must fail its range rather than count as left out.
-    fields["exposure"] = f"IF(has_exposure, coalesce({fields['exposure']}, double('nan')), NULL)"
-    typed = unpacked.selectExpr(*keep, "malformed", *named(fields))
-    return typed.selectExpr(*keep, *RISK, f"coalesce(malformed, {FAILING_FIELDS}) AS problem")
-
-
-def _json_string(variant: str) -> str:
-    return f"""IF(startswith(to_json({variant}), '"'), string({variant}), NULL)"""
+    fields["exposure"] = f"IF(exposure IS NULL, NULL, coalesce({fields['exposure']}, double('nan')))"
+    return (
+        rows.selectExpr(*keep, f"{malformed} AS malformed", *named(texts))
+        .selectExpr(*keep, "malformed", *named(fields))
+        .selectExpr(*keep, *RISK, f"coalesce(malformed, {FAILING_FIELDS}) AS problem")
+    )

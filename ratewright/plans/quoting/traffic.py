@@ -6,11 +6,12 @@ from ratewright.functions.features import CATEGORICAL, CLEAN_FIELDS, RISK_FLAGS
 from ratewright.functions.sql import exprs, text
 from ratewright.models.tariff import TARGETS
 from ratewright.operators.levels import by_level
+from ratewright.operators.small import small_frame
 from ratewright.plans.marts.staging import stg_policies
 from ratewright.plans.quoting.requests import IS_VALID, read_requests, request_features
 from ratewright.plans.training.samples import training
+from ratewright.sources.model_store import known_levels
 from ratewright.sources.scratch import materialize
-from ratewright.sources.tables import read_source
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -18,7 +19,7 @@ _SKETCH_BITS = 14
 
 def quote_unseen_levels(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Codes in valid requests that the saved models never saw, and so price by a fallback."""
-    known = read_source(spark, models or source, "saved_levels")
+    known = known_levels(spark, models or source)
     figures = ("count(*) AS n_requests", "min(received_at) AS first_seen", "max(received_at) AS last_seen")
     levels = materialize(by_level(_valid_requests(spark, source, "received_at", *CATEGORICAL), CATEGORICAL, *figures))
     n_valid = levels.selectExpr(f"sum(n_requests) / {len(CATEGORICAL)}").scalar()
@@ -65,8 +66,10 @@ def distinct_risks_approx(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("day")
         .agg(*exprs("count(*) AS n_requests", f"hll_sketch_agg(risk, {_SKETCH_BITS}) AS risks"))
     )
+    # An empty day without a date makes the overall row appear even if there are no requests.
     return (
-        days.selectExpr("*", "explode(array(string(date_from_unix_date(day)), 'all')) AS period")
+        days.union(small_frame(spark, [(None, 0, None)], "day int, n_requests bigint, risks binary"))
+        .selectExpr("*", "explode(array_compact(array(string(date_from_unix_date(day)), 'all'))) AS period")
         .groupBy("period")
         .agg(*exprs("sum(n_requests) AS n_requests", "hll_sketch_estimate(hll_union_agg(risks)) AS n_risks"))
         .selectExpr("period", "n_requests", "least(n_risks, n_requests) AS n_risks")

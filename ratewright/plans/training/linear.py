@@ -158,10 +158,10 @@ def _cross_validate(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     predictions = {
         "fitted": of_own_fold(lambda fit: fit.model.predict()),
-        "constant": of_own_fold(lambda fit: math.exp(fit.constant.intercept)),
+        "constant": of_own_fold(lambda fit: fit.constant),
     }
     figures = exprs(
-        f"{data.n_train} - count(*) AS n_fit",
+        f"{data.totals['train']['n_rows']} - count(*) AS n_fit",
         "count(*) AS n_test",
         f"{mean_deviance('fitted')} AS mean_deviance",
         f"{mean_deviance('constant')} AS constant_deviance",

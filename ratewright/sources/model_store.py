@@ -40,10 +40,7 @@ def read_models(store: Warehouse, name: str) -> Tariff | None:
 
 def load_models(spark: SparkSession, folder: str, scores: Sequence[str] = ALL_SCORES) -> Tariff:
     """The newest models for these score columns: those trained into the folder, else its saved tables."""
-    store, models = Warehouse(spark, folder), {}
-    for name in (BUNDLE, *TARGETS):
-        if trained := read_models(store, name):
-            models |= trained.models
+    models = _trained_models(spark, folder)
     wanted = {key: column for key, column in SCORE_COLUMNS.items() if column in scores and column not in models}
     if wanted:
         rows = _read_tables(spark, folder, sorted({table for _, method in wanted for table in _TABLES[method]}))
@@ -63,6 +60,12 @@ def load_tariff(spark: SparkSession, folder: str, combination: str | None = None
     return Tariff(load_models(spark, folder, scores_of(combination)).models, combination)
 
 
+def known_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes that the saved models have seen: model, feature, category and code."""
+    trained = read_models(Warehouse(spark, folder), BUNDLE) or Tariff(_trained_models(spark, folder))
+    return model_tables(spark, trained)["saved_levels"] if trained.models else read_source(spark, folder, "saved_levels")
+
+
 def model_tables(spark: SparkSession, tariff: Tariff) -> dict[str, DataFrame]:
     """The models in the form of the three saved tables."""
     rows = {"saved_terms": [], "saved_levels": [], "saved_trees": []}
@@ -78,6 +81,11 @@ def model_tables(spark: SparkSession, tariff: Tariff) -> dict[str, DataFrame]:
     return {name: small_frame(spark, content, ddl(SOURCE_TABLES[name])) for name, content in rows.items()}
 
 
+def _trained_models(spark: SparkSession, folder: str) -> dict[str, LinearModel | TreeModel]:
+    saved = filter(None, (read_models(Warehouse(spark, folder), name) for name in (BUNDLE, *TARGETS)))
+    return {column: model for tariff in saved for column, model in tariff.models.items()}
+
+
 def _read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[dict]:
     """The rows of several model tables, fetched by one job once their size is checked."""
     for name in names:

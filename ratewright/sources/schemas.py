@@ -16,6 +16,15 @@ POLICY = {
     "density": "double",
     "region": "string",
 }
+# What the raw policy columns are called once cleaned, and in quote requests.
+POLICY_FIELD_NAMES = {
+    "vehpower": "veh_power",
+    "vehage": "veh_age",
+    "vehbrand": "veh_brand",
+    "vehgas": "veh_gas",
+    "drivage": "driv_age",
+    "bonusmalus": "bonus_malus",
+}
 CLAIM = {"idpol": "bigint", "claimamount": "double"}
 LINE = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 RISK = {
