@@ -46,8 +46,8 @@ CLEAN_FIELDS = tuple(name for name in FEATURES if name not in _DERIVED)
 def clean_fields(trim: Callable[[str], str] = "trim({})".format) -> list[str]:
     """Select items for the nine cleaned fields of a risk; ``trim`` removes a code's padding."""
     cleaned = {
-        **{code: f"upper({trim(code)})" for code in ("veh_brand", "veh_gas", "area")},
-        "region": trim("region"),
+        **{code: _null_only_if_missing(code, f"upper({trim(code)})") for code in ("veh_brand", "veh_gas", "area")},
+        "region": _null_only_if_missing("region", trim("region")),
         "bonus_malus": f"least(bonus_malus, {BONUS_MALUS_CAP})",
         "log_density": f"ln(greatest({finite('density')}, {MIN_DENSITY}))",
     }
@@ -62,3 +62,8 @@ def model_features() -> list[str]:
 def derived_features() -> list[str]:
     """Select items for the six features that follow from the cleaned fields."""
     return named(_DERIVED)
+
+
+def _null_only_if_missing(raw: str, cleaned: str) -> str:
+    """Spelled out so that a later null check goes to the scan, instead of cleaning the code a second time."""
+    return f"IF({raw} IS NOT NULL, coalesce({cleaned}, ''), NULL)"

@@ -3,7 +3,7 @@
 from ratewright.plans import cycles, housekeeping
 from ratewright.plans.ingest import load, updates
 from ratewright.plans.marts import audits, experience, layers, profiles, quality, staging
-from ratewright.plans.pricing import evaluation, explanations, portfolio, scoring, selection
+from ratewright.plans.pricing import evaluation, explanations, lift, portfolio, scoring, selection
 from ratewright.plans.quoting import calls, requests, traffic
 from ratewright.plans.training import boosted, contest, encoding, linear, samples
 from ratewright.streaming import claims, deliveries, quotes
@@ -82,6 +82,8 @@ TOPICS = {
         selection.premium_histogram,
         selection.predicted_vs_actual,
         selection.premium_rmse_bootstrap,
+        lift.premium_gini,
+        lift.premium_double_lift,
         portfolio.premium_distribution,
         portfolio.premium_quantiles_approx,
         portfolio.premium_index_100,

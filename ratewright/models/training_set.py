@@ -15,6 +15,7 @@ from ratewright.functions.split import FOLD, N_FOLDS
 from ratewright.models.families import Family
 from ratewright.models.trees import Codes, recode
 from ratewright.operators.blocks import Block, Blocks, add_up
+from ratewright.operators.sizing import spread
 
 MAX_LEVELS = 100_000
 # Training rows carry their cross-validation fold; validation rows carry this number instead.
@@ -42,7 +43,7 @@ class TrainingSet:
 @contextmanager
 def training_set(rows: DataFrame, family: Family, outcome: str, exposure: str = "1") -> Iterator[TrainingSet]:
     """Read rated policies once and keep them for the fits inside the ``with`` statement."""
-    columns = rows.selectExpr(
+    columns = spread(rows, "policy_id").selectExpr(
         *FEATURES,
         f"double({outcome}) AS outcome",
         f"double({exposure}) AS exposure",

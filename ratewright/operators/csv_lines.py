@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.numbers import read_number
 from ratewright.functions.sql import named
 from ratewright.functions.text import csv_fields, csv_header_names, without_carriage_return
 from ratewright.operators.joins import lookup_join
+from ratewright.operators.text_fields import with_typed_columns
 
 IS_HEADER = "line_no = 1"
 # The ways in which files write a missing value.
@@ -27,11 +27,10 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], headers: DataFrame
     split = lookup_join(data, layouts, ["file_name"]).selectExpr("*", f"{csv_fields('line')} AS fields")
 
     fields = {name: f"get(fields, at_{name})" for name in columns}
-    texts = {f"text_{name}": f"IF({field} IN {MISSING_VALUES}, NULL, {field})" for name, field in fields.items()}
-    numbers = {name: read_number(f"text_{name}", kind) for name, kind in columns.items() if kind != "string"}
-    typed = split.selectExpr("*", *named(texts))
-    typed = typed.selectExpr("*", *named({name: numbers.get(name, f"text_{name}") for name in columns}))
+    texts = {name: f"IF({field} IN {MISSING_VALUES}, NULL, {field})" for name, field in fields.items()}
+    typed = with_typed_columns(split, columns, texts)
 
+    numbers = (name for name, kind in columns.items() if kind != "string")
     unreadable = (f"WHEN text_{name} IS NOT NULL AND {name} IS NULL THEN 'unreadable {name}'" for name in numbers)
     problem = f"""CASE
         WHEN n_fields IS NULL THEN 'no usable header'

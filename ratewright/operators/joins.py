@@ -1,9 +1,10 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Left joins that stay cheap when one side is small or one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ratewright.operators.sizing import input_bytes
 from ratewright.sources.scratch import materialize
 
 # Spark's default for spark.sql.autoBroadcastJoinThreshold.
@@ -18,10 +19,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     when the lookup turns out small. And when it is large, both sides reach the join as plain
     shuffles, the only shape in which adaptive execution splits a hot key over many tasks.
     """
-    if _estimated_bytes(lookup) > _KNOWN_TO_BE_SMALL:
+    if input_bytes(lookup) > _KNOWN_TO_BE_SMALL:
         lookup = materialize(lookup)
     return rows.join(lookup, list(key), "left")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def join_changes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left join a large table to a batch of changes; both have at most one row per key.
+
+    Spark cannot broadcast the left side of a left join. Narrowing the table to the changed keys
+    first lets it use a small batch as a filter in the scan, instead of shuffling the whole table.
+    """
+    return changes.join(stored.join(changes.select(*key), list(key), "left_semi"), list(key), "left")

@@ -8,6 +8,9 @@ from ratewright.functions.sql import exprs
 from ratewright.operators.caching import cached
 from ratewright.sources.scratch import materialize
 
+# Computed values are ranked at this precision, so that the last bits of a sum never decide an order.
+RANKING_DECIMALS = 6
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in a column ``place``.
@@ -46,3 +49,8 @@ def running_total(rows: DataFrame, group: str, order: Sequence[str], weight: str
         f"earlier_slices + sum({weight}) OVER ({within_slice}) - {weight} AS before",
         "total",
     )
+
+
+def with_deciles(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``decile``, from 1 to 10, which cuts each ordered group into parts that differ by at most one row."""
+    return running_total(rows, group, order).selectExpr(*rows.columns, "int(10 * before DIV total) + 1 AS decile")

@@ -24,16 +24,6 @@ _LOAD_REPORT = (
 )
 
 
-def policy_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of the delivered policy files."""
-    return read_source(spark, source, "policy_lines", spread_by="line_no")
-
-
-def claim_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of the delivered claim files."""
-    return read_source(spark, source, "claim_lines", spread_by="line_no")
-
-
 def parse_policies(
     lines: DataFrame, unreliable_up_to: int = UNRELIABLE_UP_TO, headers: DataFrame | None = None
 ) -> DataFrame:
@@ -54,13 +44,13 @@ def ingest_policy_files(
     spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int = UNRELIABLE_UP_TO
 ) -> DataFrame:
     """Replace the raw policy table with the delivered policy files, flagging unreliable claim counts."""
-    parsed = parse_policies(policy_lines(spark, source), unreliable_up_to)
+    parsed = parse_policies(read_source(spark, source, "policy_lines"), unreliable_up_to)
     return Warehouse(spark, warehouse)["raw_freq"].replace(parsed).read()
 
 
 def ingest_claim_files(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the raw claim table with the delivered claim files."""
-    parsed = parse_lines(claim_lines(spark, source), CLAIM)
+    parsed = parse_lines(read_source(spark, source, "claim_lines"), CLAIM)
     return Warehouse(spark, warehouse)["raw_sev"].replace(parsed).read()
 
 
@@ -68,7 +58,7 @@ def load_raw_tables(
     spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int = UNRELIABLE_UP_TO
 ) -> DataFrame:
     """Replace both raw tables and report what was written. Writes nothing if a source is missing."""
-    policies, claims = policy_lines(spark, source), claim_lines(spark, source)
+    policies, claims = read_source(spark, source, "policy_lines"), read_source(spark, source, "claim_lines")
     return _load_and_report(policies, claims, Warehouse(spark, warehouse), unreliable_up_to)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.sql import double
 from ratewright.operators.concurrency import side_by_side
 from ratewright.operators.csv_lines import parse_lines
+from ratewright.operators.joins import join_changes
 from ratewright.operators.ranking import top_per_group
-from ratewright.plans.ingest.load import claim_lines, parse_policies, policy_lines
+from ratewright.plans.ingest.load import parse_policies
 from ratewright.plans.marts.layers import attach_claims, claim_totals, policy_claim_columns
 from ratewright.plans.marts.staging import UNRELIABLE_UP_TO, claim_cap, clean_claims, raw_policies, stg_policies
 from ratewright.sources.schemas import CLAIM, POLICY
@@ -38,7 +39,7 @@ def policy_delivery_upsert(
     The table ``current_policies`` remembers the file and line behind each row, so files may be
     applied in any order. Bad lines and lines without an id stay in the quarantine of ``policy_deliveries``.
     """
-    policies, lines = raw_policies(spark, source, unreliable_up_to), policy_lines(spark, source)
+    policies, lines = raw_policies(spark, source, unreliable_up_to), read_source(spark, source, "policy_lines")
     store = Warehouse(spark, warehouse)
     current, deliveries = store["current_policies"], store["policy_deliveries"]
 
@@ -55,7 +56,7 @@ def policy_delivery_upsert(
     latest = top_per_group(deliveries.read(), ["idpol"], "file_name DESC, line_no DESC")
     stored = current.read().selectExpr("idpol", "origin", "struct(file_name, line_no) AS applied")
     changes = (
-        latest.join(stored, "idpol", "left")
+        join_changes(latest, stored, ["idpol"])
         .where("applied.file_name IS NULL OR struct(file_name, line_no) > applied")
         .selectExpr(
             *POLICY,
@@ -75,7 +76,7 @@ def policy_claims_refresh(spark: SparkSession, source: str, warehouse: str | Non
     policies, those with a claim above the old or the new cap are recomputed. All others stay.
     """
     policies, claims = stg_policies(spark, source), read_source(spark, source, "claims")
-    lines, store = claim_lines(spark, source), Warehouse(spark, warehouse)
+    lines, store = read_source(spark, source, "claim_lines"), Warehouse(spark, warehouse)
     table, ledger = store["current_policy_claims"], store["late_claims"]
 
     def start() -> None:

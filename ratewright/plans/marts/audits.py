@@ -6,14 +6,7 @@ from ratewright.functions.features import BONUS_MALUS_CAP, MAX_EXPOSURE, MIN_DEN
 from ratewright.functions.numbers import finite
 from ratewright.functions.sql import double, exprs, named, stack, text
 from ratewright.plans.marts.layers import count_claim_records
-from ratewright.plans.marts.staging import (
-    AT_RISK,
-    HAS_COST,
-    UNRELIABLE_UP_TO,
-    claim_cap,
-    clean_policies,
-    flag_unreliable_counts,
-)
+from ratewright.plans.marts.staging import AT_RISK, HAS_COST, UNRELIABLE_UP_TO, claim_cap, stg_policies
 from ratewright.sources.tables import read_source
 
 
@@ -32,7 +25,7 @@ def claim_count_repair(spark: SparkSession, source: str, unreliable_up_to: int =
 
 def claim_count_mismatches(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
     """Policies outside the repaired id range whose claim count disagrees with their claim records."""
-    policies = clean_policies(flag_unreliable_counts(read_source(spark, source, "policies"), unreliable_up_to))
+    policies = stg_policies(spark, source, unreliable_up_to)
     kind = """CASE
         WHEN n_claim_records = 0 THEN 'no_records'
         WHEN claim_nb = 0 THEN 'not_reported'

@@ -27,7 +27,7 @@ def flag_unreliable_counts(policies: DataFrame, unreliable_up_to: int = UNRELIAB
 
 def raw_policies(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
     """The source's policies, flagged like freshly loaded ones."""
-    return flag_unreliable_counts(read_source(spark, source, "policies", spread_by="idpol"), unreliable_up_to)
+    return flag_unreliable_counts(read_source(spark, source, "policies"), unreliable_up_to)
 
 
 def clean_policies(raw_freq: DataFrame) -> DataFrame:

@@ -16,15 +16,12 @@ from ratewright.models.stopping import PATIENCE, early_stop
 from ratewright.models.tariff import METHODS, SCORE_COLUMNS, TARGETS
 from ratewright.models.trees import LeafFinder, TreeModel, coded_features
 from ratewright.operators.concurrency import side_by_side
-from ratewright.operators.ranking import running_total
+from ratewright.operators.ranking import RANKING_DECIMALS, running_total, with_deciles
 from ratewright.operators.small import small_frame
 from ratewright.plans.pricing.scoring import with_scores
 from ratewright.plans.training.samples import held_out, modelling_rows
 from ratewright.sources.model_store import load_models
 
-# Scores are ranked at this precision, so that the last bits of a sum never decide an order.
-RANKING_DECIMALS = 6
-
 
 def frequency_model_comparison(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """RMSE and Poisson deviance of the linear and the tree frequency model."""
@@ -67,8 +64,7 @@ def frequency_lift_deciles(spark: SparkSession, source: str, models: str | None
         "sum(claim_nb) / sum(exposure) AS actual_rate",
         "sum(prediction * exposure) / sum(exposure) AS predicted_rate",
     )
-    ordered = running_total(policies, "method", ["risk", "policy_id"])
-    return ordered.groupBy(*exprs("method", "int(10 * before DIV total) + 1 AS decile")).agg(*figures)
+    return with_deciles(policies, "method", ["risk", "policy_id"]).groupBy("method", "decile").agg(*figures)
 
 
 def frequency_claim_ranking(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:

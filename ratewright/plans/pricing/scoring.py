@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.sql import stack, text
-from ratewright.models.tariff import ALL_SCORES, COMBINATIONS, annual_premium, scores_of
+from ratewright.models.tariff import ALL_LINEAR, ALL_SCORES, COMBINATIONS, annual_premium, scores_of
 from ratewright.plans.marts.staging import stg_policies
 from ratewright.plans.training.samples import rated
 from ratewright.sources.model_store import load_models, load_tariff
@@ -36,6 +36,12 @@ def per_combination() -> str:
     return stack("combination, frequency, cost, annual_premium", rows)
 
 
+def per_challenger() -> tuple[str, str]:
+    """Select items for one row per other ``combination``: its ``new`` premium beside the all-linear ``old`` one."""
+    challengers = ((text(name), annual_premium(name)) for name in COMBINATIONS if name != ALL_LINEAR)
+    return f"{annual_premium(ALL_LINEAR)} AS old", stack("combination, new", challengers)
+
+
 def score_frequency(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Each policy's claims per year and expected claims, by the linear and by the tree model."""
     return with_scores(rated(stg_policies(spark, source)), models or source, *RATES).selectExpr(

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.numbers import mean_to_the_cent, read_number
+from ratewright.functions.numbers import mean_to_the_cent
 from ratewright.functions.sql import exprs, named, text
 from ratewright.functions.tiers import TIER_COUNT_COLUMNS, tier_counts
 from ratewright.operators.strict_json import as_list, as_object, as_string, as_text, field, with_json_object
+from ratewright.operators.text_fields import with_typed_columns
 from ratewright.plans.quoting.requests import FAILING_FIELDS, QUOTE, price
 from ratewright.sources.model_store import load_tariff
 from ratewright.sources.schemas import RISK
@@ -80,7 +81,7 @@ def quote_batch_calls(
 
 
 def _read_calls(spark: SparkSession, source: str, endpoint: str) -> DataFrame:
-    calls = read_source(spark, source, "quote_calls", spread_by="call_id")
+    calls = read_source(spark, source, "quote_calls")
     return calls.where(f"endpoint = {text(endpoint)}").select("call_id", "body").distinct()
 
 
@@ -88,11 +89,10 @@ def _typed_risks(rows: DataFrame, malformed: str, *keep: str) -> DataFrame:
     """The kept columns, the typed fields of the struct ``risk``, and the ``problem`` if it is invalid."""
     # Codes must be JSON strings; numbers may come as numbers or as strings.
     texts = {name: (as_string if kind == "string" else as_text)(field("risk", name)) for name, kind in RISK.items()}
-    fields = {name: name if kind == "string" else read_number(name, kind) for name, kind in RISK.items()}
     # An exposure that is given but unreadable must fail its range rather than count as left out.
-    fields["exposure"] = f"IF(exposure IS NULL, NULL, coalesce({fields['exposure']}, double('nan')))"
+    exposure = "IF(text_exposure IS NULL, NULL, coalesce(exposure, double('nan'))) AS exposure"
     return (
-        rows.selectExpr(*keep, f"{malformed} AS malformed", *named(texts))
-        .selectExpr(*keep, "malformed", *named(fields))
-        .selectExpr(*keep, *RISK, f"coalesce(malformed, {FAILING_FIELDS}) AS problem")
+        with_typed_columns(rows, RISK, texts)
+        .selectExpr("* EXCEPT (exposure)", exposure)
+        .selectExpr(*keep, *RISK, f"coalesce({malformed}, {FAILING_FIELDS}) AS problem")
     )

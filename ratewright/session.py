@@ -1,4 +1,6 @@
-"""A Spark session with the settings that suit the pricing jobs."""
+"""A Spark session with the settings that suit the pricing jobs. The jobs run in any other session too."""
+
+import os
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +13,21 @@ RECOMMENDED_SETTINGS = {
     # Accepted and quarantined rows go to two folders; with both files open no sort is needed.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader and room for it, generated code is compiled once for all jobs of a run.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.driver.memory": "4g",
+    # A fit makes many short passes, and each would otherwise wait on a TCP connection to its worker.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("ratewright")
+    chosen = dict(RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+        chosen |= {"spark.master": master} | (LOCAL_SETTINGS if master.startswith("local") else {})
+    return SparkSession.builder.appName("ratewright").config(map=chosen | (settings or {})).getOrCreate()

@@ -6,9 +6,6 @@ from ratewright.errors import MissingInputError
 from ratewright.sources.filesystem import Location
 from ratewright.sources.schemas import SOURCE_TABLES, ddl
 
-_SMALLEST_SCAN_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 96 << 10
-
 
 def locate(spark: SparkSession, folder: str, name: str) -> Location:
     """Where a source table lies; raises ``MissingInputError`` if it isn't there."""
@@ -24,32 +21,16 @@ def describe_sources(spark: SparkSession, folder: str, *names: str) -> dict:
     return {name: [place.path, place.n_bytes(), place.modified_at()] for name, place in locations.items()}
 
 
-def read_source(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """Read a source table against its declared schema.
-
-    Jobs with heavy work per row name a ``spread_by`` column. A table so small that its scan
-    would leave most cores idle is then dealt out by that column; a larger one is not shuffled.
-    """
-    location = locate(spark, folder, name)
-    return _spread(spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(location.path), location, spread_by)
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a source table against its declared schema."""
+    return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(locate(spark, folder, name).path)
 
 
-def stream_source(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, spread_by: str | None = None
-) -> DataFrame:
+def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a source table as files are added to it."""
-    location = locate(spark, folder, name)
+    locate(spark, folder, name)
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may be a single file as well as a folder.
-    return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), location, spread_by)
-
-
-def _spread(rows: DataFrame, location: Location, column: str | None) -> DataFrame:
-    if column is None:
-        return rows
-    n_bytes, n_cores = location.n_bytes(), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, n_bytes // _BYTES_WORTH_A_TASK)
-    n_splits = 1 + n_bytes // _SMALLEST_SCAN_SPLIT
-    return rows.repartition(n_tasks, column) if n_tasks > 2 * n_splits else rows
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

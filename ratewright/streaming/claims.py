@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.sql import exprs
+from ratewright.operators.caching import cached
+from ratewright.operators.joins import join_changes
 from ratewright.plans.marts.staging import AT_RISK, HAS_COST
-from ratewright.sources.scratch import materialize
 from ratewright.sources.tables import read_source, stream_source
 from ratewright.sources.warehouse import Table, Warehouse
 from ratewright.streaming.running import once_per_batch, run
@@ -30,11 +31,11 @@ def claims_stream_totals(
     )
 
     def upsert(table: Table, batch: DataFrame, notes: dict) -> None:
-        # With the batch's true size known, a small one filters the policy scan instead of shuffling it.
-        changed = materialize(batch)
-        own_policies = at_risk.join(changed, "policy_id", "left_semi")
-        rows = changed.join(own_policies, "policy_id", "left").selectExpr(*changed.columns, "found IS TRUE AS at_risk")
-        table.upsert(rows, ["policy_id"], **notes)
+        with cached(batch):
+            # Counting fills the cache, and so tells the join how large the batch is.
+            batch.count()
+            joined = join_changes(batch, at_risk, ["policy_id"])
+            table.upsert(joined.selectExpr(*batch.columns, "found IS TRUE AS at_risk"), ["policy_id"], **notes)
 
     store, name = Warehouse(spark, warehouse), "claim_totals"
     store[name].create_if_missing(totals.selectExpr("*", "false AS at_risk").schema)

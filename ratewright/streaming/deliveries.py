@@ -23,7 +23,7 @@ def ingest_policy_stream(
 
     A file's lines may come long after its header, so headers are kept in ``policy_headers``.
     """
-    lines = stream_source(spark, source, "policy_lines", files_per_batch, spread_by="line_no")
+    lines = stream_source(spark, source, "policy_lines", files_per_batch)
     store, name = Warehouse(spark, warehouse), "streamed_raw_freq"
 
     def append(table: Table, batch: DataFrame, notes: dict) -> None:

@@ -31,7 +31,8 @@ def quote_stream(
     That is a plain Parquet folder, partitioned by status; rejected requests keep their problem.
     """
     tariff, store, name = load_tariff(spark, models or source), Warehouse(spark, warehouse), "quote_answers"
-    quotes = price(validate(_requests(spark, source, files_per_batch)), tariff, "request_id", "received_at")
+    requests = stream_source(spark, source, "quote_requests", files_per_batch)
+    quotes = price(validate(requests), tariff, "request_id", "received_at")
     answers = quotes.selectExpr("request_id", "received_at", STATUS, *QUOTE, "problem")
     path = f"{store.root}/{name}"
     run(answers.writeStream.format("parquet").partitionBy("status").option("path", path), store, name, follow)
@@ -48,7 +49,8 @@ def quote_stream_hourly(
 ) -> DataFrame:
     """Keep ``hourly_quotes`` current: requests and mean premium per UTC hour and tier, or 'REJECTED'."""
     tariff = load_tariff(spark, models or source)
-    quotes = price(validate(_requests(spark, source, files_per_batch)), tariff, "received_at")
+    requests = stream_source(spark, source, "quote_requests", files_per_batch)
+    quotes = price(validate(requests), tariff, "received_at")
     hour = "timestamp_seconds(floor(unix_seconds(received_at) / 3600) * 3600) AS hour_start"
     hours = quotes.groupBy(*exprs(hour, "coalesce(risk_tier, 'REJECTED') AS outcome")).agg(
         *exprs("count(*) AS n_requests", f"avg({cents('pure_premium')}) / 100 AS mean_premium")
@@ -77,10 +79,6 @@ def quote_stream_batch_totals(
     return _keep_current(totals, ["batch_id"], Warehouse(spark, warehouse), "batch_totals", follow, large_state=True)
 
 
-def _requests(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    return stream_source(spark, source, "quote_requests", files_per_batch, spread_by="request_id")
-
-
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming ``dropDuplicates`` shuffles every copy to one task; this thins out a flood of them first."""
     for batch in batches:

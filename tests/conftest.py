@@ -12,7 +12,6 @@ from tests.helpers import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Half an hour off UTC, so that any job that leans on the session's time zone fails.
@@ -29,6 +28,12 @@ def supplied():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def supplied_small():
+    """The folder of a realistic portfolio with 3,000 policies."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward_source(tmp_path_factory):
     """A folder of small tables that hold every kind of odd row."""
