@@ -64,13 +64,19 @@ def training_set(rows: DataFrame, family: Family, outcome: str, exposure: str =
 
 
 def _to_block(batch: pa.RecordBatch) -> Block:
-    block = {name: batch[name].to_numpy() for name in batch.column_names if name not in CATEGORICAL}
+    block = {name: _narrowed(batch[name].to_numpy()) for name in batch.column_names if name not in CATEGORICAL}
     for name in CATEGORICAL:
         column = batch[name].dictionary_encode()
-        block[name] = column.indices.to_numpy(), column.dictionary.to_pylist()
+        block[name] = _narrowed(column.indices.to_numpy()), column.dictionary.to_pylist()
     return block
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Most features are small integers. As single bytes they halve the memory that the blocks need."""
+    fits = values.dtype.kind == "i" and values.min() >= 0 and values.max() <= 255
+    return values.astype(np.uint8) if fits else values
+
+
 def _summarise(block: Block) -> dict:
     training = block["fold"] != HELD_OUT
     counts = {}
