@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         f"{topic}:\n" + "\n".join(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)
         for topic, jobs in TOPICS.items()
     )
-    parser = argparse.ArgumentParser("ratewright", epilog=overview, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser = argparse.ArgumentParser("ratewright", epilog=overview, formatter_class=argparse.RawTextHelpFormatter)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="one of the jobs below")
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job).replace("``", ""))

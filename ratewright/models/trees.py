@@ -103,14 +103,14 @@ class LeafFinder:
 
     def leaves(self, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """Stretches of the rows, each with its leaf numbers as rows x trees."""
-        tables = [self.reachable[span] for span in self.grid.spans.values()]
+        (first_table, first_keys), *others = self._lookups(bins)
         step = max(1, _CELLS_PER_STEP // len(self.values))
         for start in range(0, bins.shape[1], step):
             rows = slice(start, start + step)
-            left = tables[0].take(bins[0, rows], axis=0)
-            for table, feature_bins in zip(tables[1:], bins[1:, rows], strict=True):
-                left &= table.take(feature_bins, axis=0)
-            yield rows, np.bitwise_count(left - 1)
+            remaining = first_table.take(first_keys[rows], axis=0)
+            for table, keys in others:
+                remaining &= table.take(keys[rows], axis=0)
+            yield rows, np.bitwise_count(remaining - 1)
 
     def leaf_values(self, leaves: np.ndarray) -> np.ndarray:
         """The values of these leaves, for the first trees or all of them."""
@@ -123,6 +123,18 @@ class LeafFinder:
             scores[rows] = self.leaf_values(leaves).sum(axis=1)
         return scores
 
+    def _lookups(self, bins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Tables of reachable leaves, each with the rows' keys. Features with few bins share one table."""
+        singles = zip((self.reachable[span] for span in self.grid.spans.values()), bins, strict=True)
+        lookups = []
+        for table, keys in sorted(singles, key=lambda single: len(single[0])):
+            if lookups and len(lookups[-1][0]) * len(table) < 256:
+                last_table, last_keys = lookups[-1]
+                lookups[-1] = np.concatenate(last_table[:, None] & table), last_keys * len(table) + keys
+            else:
+                lookups.append((table, keys))
+        return lookups
+
 
 @dataclass(frozen=True)
 class TreeModel:

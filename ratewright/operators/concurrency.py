@@ -1,7 +1,8 @@
 """Running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,3 +17,8 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, keys: Collection, work: Callable) -> dict:
+    """``{key: work(key)}``, with the calls made side by side."""
+    return dict(zip(keys, side_by_side(spark, *(partial(work, key) for key in keys)), strict=True))

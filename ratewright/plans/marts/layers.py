@@ -73,7 +73,9 @@ def count_claim_records(raw_claims: DataFrame) -> DataFrame:
 
 
 def policies_with_claims(spark: SparkSession, source: str) -> DataFrame:
-    """The policy-claims table, computed from the source without being stored."""
+    """The policy-claims table: the stored one if the source is a warehouse that has it, else computed."""
+    if (stored := Warehouse(spark, source)["int_policy_claims"]).version():
+        return stored.read()
     return attach_claims(stg_policies(spark, source), stg_claims(spark, source))
 
 
@@ -82,6 +84,8 @@ def policies_with_counts(spark: SparkSession, source: str) -> DataFrame:
 
     This needs no cap and only the claims of the unreliable id range, so the policies are not shuffled.
     """
+    if (stored := Warehouse(spark, source)["int_policy_claims"]).version():
+        return stored.read()
     policies = stg_policies(spark, source)
     records = count_claim_records(read_source(spark, source, "claims").where(f"idpol <= {UNRELIABLE_UP_TO}"))
     joined = lookup_join(policies, records, ["policy_id"])
@@ -138,7 +142,8 @@ def stored_layers(store: Warehouse) -> dict[str, DataFrame]:
 
 def int_policy_claims(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Write every policy at risk with its claim totals and its repaired claim count."""
-    return Warehouse(spark, warehouse)["int_policy_claims"].replace(policies_with_claims(spark, source)).read()
+    rows = attach_claims(stg_policies(spark, source), stg_claims(spark, source))
+    return Warehouse(spark, warehouse)["int_policy_claims"].replace(rows).read()
 
 
 def mart_freq_features(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

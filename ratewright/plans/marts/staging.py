@@ -26,8 +26,9 @@ def flag_unreliable_counts(policies: DataFrame, unreliable_up_to: int = UNRELIAB
 
 
 def raw_policies(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
-    """The source's policies, flagged like freshly loaded ones."""
-    return flag_unreliable_counts(read_source(spark, source, "policies"), unreliable_up_to)
+    """The source's policies, with unreliable counts flagged unless their load has done that."""
+    policies = read_source(spark, source, "policies")
+    return policies if "claimnb_corrupted" in policies.columns else flag_unreliable_counts(policies, unreliable_up_to)
 
 
 def clean_policies(raw_freq: DataFrame) -> DataFrame:

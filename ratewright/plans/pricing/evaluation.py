@@ -1,7 +1,7 @@
 """How well the saved frequency and severity models do on held-out policies."""
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from ratewright.models.families import Family, Gamma, Poisson
 from ratewright.models.stopping import PATIENCE, early_stop
 from ratewright.models.tariff import METHODS, SCORE_COLUMNS, TARGETS
 from ratewright.models.trees import LeafFinder, TreeModel, coded_features
-from ratewright.operators.concurrency import side_by_side
+from ratewright.operators.concurrency import for_each
 from ratewright.operators.ranking import RANKING_DECIMALS, running_total, with_deciles
 from ratewright.operators.small import small_frame
 from ratewright.plans.pricing.scoring import with_scores
@@ -100,7 +100,7 @@ def saved_trees_early_stop(
         best, last = early_stop(losses, patience)
         return [(target, n_trees, loss, n_trees <= last, n_trees == best) for n_trees, loss in enumerate(losses, 1)]
 
-    rows = sum(side_by_side(spark, *(partial(replay, target) for target in TARGETS)), [])
+    rows = chain(*for_each(spark, TARGETS, replay).values())
     return small_frame(spark, rows, "model string, n_trees int, val_loss double, searched boolean, is_best boolean")
 
 

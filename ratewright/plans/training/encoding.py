@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.errors import TooLargeError
 from ratewright.functions.features import CATEGORICAL, NUMERIC
 from ratewright.functions.sql import lookup, named, text
-from ratewright.models.glm import MAX_TERMS
+from ratewright.models.design import MAX_TERMS
 from ratewright.models.trees import UNKNOWN_CODE, Codes
 from ratewright.operators.levels import by_level
 from ratewright.operators.ranking import running_total

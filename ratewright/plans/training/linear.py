@@ -2,18 +2,16 @@
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.features import CATEGORICAL, FEATURES
-from ratewright.functions.metrics import gamma_deviance, poisson_deviance
-from ratewright.functions.split import FOLD, N_FOLDS
-from ratewright.functions.sql import exprs, text
-from ratewright.models.glm import GlmFit, Variant, fit_glm, fit_variants
+from ratewright.models.glm import GlmFit, Variant, cross_validate, fit_glm, fit_variants
 from ratewright.models.tariff import SCORE_COLUMNS, TARGETS, Tariff
-from ratewright.operators.concurrency import side_by_side
+from ratewright.models.training_set import TrainingSet
+from ratewright.operators.concurrency import for_each, side_by_side
 from ratewright.operators.levels import by_level
 from ratewright.operators.small import small_frame
 from ratewright.plans.marts.layers import policies_with_claims
@@ -109,24 +107,35 @@ def glm_level_balance(spark: SparkSession, source: str) -> DataFrame:
 
 def glm_cross_validation(spark: SparkSession, source: str) -> DataFrame:
     """Five-fold cross-validation of both GLMs on the training policies; the folds share their passes."""
-    return DataFrame.union(*side_by_side(spark, *(partial(_cross_validate, spark, source, t) for t in TARGETS)))
+
+    def validate(target: str) -> list[dict]:
+        with _training_set(spark, source, target) as data:
+            return cross_validate(data)
+
+    rows = [{"model": target} | row for target, folds in for_each(spark, TARGETS, validate).items() for row in folds]
+    schema = "model string, fold int, n_fit bigint, n_test bigint, mean_deviance double, constant_deviance double"
+    return small_frame(spark, rows, schema)
 
 
 def glm_factor_drop_test(spark: SparkSession, source: str) -> DataFrame:
     """Refit the frequency GLM without each feature in turn, to show which ones earn their place."""
-    with learning_set(training(modelling_rows(spark, source, "frequency")), "frequency") as data:
+    with _training_set(spark, source, "frequency") as data:
         fits = fit_variants(data, [Variant(without_feature=feature) for feature in (None, *FEATURES)])
     rows = [{"dropped_feature": variant.without_feature or "none"} | fit.summary() for variant, fit in fits.items()]
     return small_frame(spark, rows, "dropped_feature string, n_params int, deviance double, aic double")
 
 
+def _training_set(spark: SparkSession, source: str, target: str) -> AbstractContextManager[TrainingSet]:
+    return learning_set(training(modelling_rows(spark, source, target)), target)
+
+
 def _fit(spark: SparkSession, source: str, target: str) -> GlmFit:
-    with learning_set(training(modelling_rows(spark, source, target)), target) as data:
+    with _training_set(spark, source, target) as data:
         return fit_glm(data)
 
 
 def _fit_both(spark: SparkSession, source: str) -> dict[str, GlmFit]:
-    return dict(zip(TARGETS, side_by_side(spark, *(partial(_fit, spark, source, t) for t in TARGETS)), strict=True))
+    return for_each(spark, TARGETS, partial(_fit, spark, source))
 
 
 def _fit_and_save(spark: SparkSession, source: str, warehouse: str | None, target: str) -> DataFrame:
@@ -141,30 +150,3 @@ def _score_with_new_fits(spark: SparkSession, source: str, read: Callable[[Spark
     fits, policies = side_by_side(spark, partial(_fit_both, spark, source), lambda: rated(read(spark, source)))
     tariff = Tariff({SCORE_COLUMNS[target, "GLM"]: fit.model for target, fit in fits.items()})
     return tariff.score(policies, *tariff.models)
-
-
-def _cross_validate(spark: SparkSession, source: str, target: str) -> DataFrame:
-    policies = training(modelling_rows(spark, source, target))
-    with learning_set(policies, target) as data:
-        fits = fit_variants(data, [Variant(without_fold=fold) for fold in range(N_FOLDS)])
-
-    def of_own_fold(value: Callable[[GlmFit], object]) -> Column:
-        return F.coalesce(*(F.when(F.expr(f"fold = {v.without_fold}"), value(fit)) for v, fit in fits.items()))
-
-    def mean_deviance(prediction: str) -> str:
-        if target == "frequency":
-            return f"{poisson_deviance('claim_nb', f'{prediction} * exposure')} / count(*)"
-        return f"{gamma_deviance('avg_claim_amount', prediction)} / count(*)"
-
-    predictions = {
-        "fitted": of_own_fold(lambda fit: fit.model.predict()),
-        "constant": of_own_fold(lambda fit: fit.constant),
-    }
-    figures = exprs(
-        f"{data.totals['train']['n_rows']} - count(*) AS n_fit",
-        "count(*) AS n_test",
-        f"{mean_deviance('fitted')} AS mean_deviance",
-        f"{mean_deviance('constant')} AS constant_deviance",
-    )
-    per_fold = policies.selectExpr("*", f"int({FOLD}) AS fold").withColumns(predictions).groupBy("fold").agg(*figures)
-    return per_fold.selectExpr(f"{text(target)} AS model", "*")

@@ -63,7 +63,9 @@ def load_tariff(spark: SparkSession, folder: str, combination: str | None = None
 def known_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that the saved models have seen: model, feature, category and code."""
     trained = read_models(Warehouse(spark, folder), BUNDLE) or Tariff(_trained_models(spark, folder))
-    return model_tables(spark, trained)["saved_levels"] if trained.models else read_source(spark, folder, "saved_levels")
+    if trained.models:
+        return model_tables(spark, trained)["saved_levels"]
+    return read_source(spark, folder, "saved_levels")
 
 
 def model_tables(spark: SparkSession, tariff: Tariff) -> dict[str, DataFrame]:

@@ -40,8 +40,8 @@ def synthetic_claims(policies: DataFrame, seed: int) -> DataFrame:
 def synthetic_requests(spark: SparkSession, n_requests: int, seed: int) -> DataFrame:
     """Quote requests over four weeks, in batches of ten."""
     received_at = f"timestamp_seconds({_FIRST_REQUEST_AT} + {_whole(seed, 'time', 0, _FOUR_WEEKS - 1)}) AS received_at"
-    requests = _risks(spark, n_requests, seed + 1).selectExpr("*", "id AS request_id", "id DIV 10 AS batch_id", received_at)
-    return requests.select(*REQUEST)
+    risks = _risks(spark, n_requests, seed + 1)
+    return risks.selectExpr("*", "id AS request_id", "id DIV 10 AS batch_id", received_at).select(*REQUEST)
 
 
 def _risks(spark: SparkSession, n_rows: int, seed: int) -> DataFrame:

@@ -1,18 +1,27 @@
-"""Source tables: ``<folder>/<name>.parquet``, each one Parquet file or a folder of them."""
+"""Source tables: ``<folder>/<name>.parquet``, each one Parquet file or a folder of them.
+
+A warehouse that delivered files were loaded into can serve as a source too: its raw tables then
+stand in for ``policies`` and ``claims``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.errors import MissingInputError
 from ratewright.sources.filesystem import Location
 from ratewright.sources.schemas import SOURCE_TABLES, ddl
+from ratewright.sources.warehouse import Warehouse
+
+_LOADED_AS = {"policies": "raw_freq", "claims": "raw_sev"}
 
 
-def locate(spark: SparkSession, folder: str, name: str) -> Location:
+def locate(spark: SparkSession, folder: str, name: str, or_loaded: bool = True) -> Location:
     """Where a source table lies; raises ``MissingInputError`` if it isn't there."""
     location = Location(spark, f"{folder}/{name}.parquet")
-    if not location.exists():
-        raise MissingInputError(f"Source table '{name}' is missing: nothing at {location.path}.")
-    return location
+    if location.exists():
+        return location
+    if or_loaded and name in _LOADED_AS and (loaded := Location(spark, f"{folder}/{_LOADED_AS[name]}")).exists():
+        return loaded
+    raise MissingInputError(f"Source table '{name}' is missing: nothing at {location.path}.")
 
 
 def describe_sources(spark: SparkSession, folder: str, *names: str) -> dict:
@@ -23,12 +32,15 @@ def describe_sources(spark: SparkSession, folder: str, *names: str) -> dict:
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a source table against its declared schema."""
-    return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(locate(spark, folder, name).path)
+    path = locate(spark, folder, name).path
+    if path.endswith(".parquet"):
+        return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(path)
+    return Warehouse(spark, folder)[_LOADED_AS[name]].read().drop("file_name", "line_no")
 
 
 def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a source table as files are added to it."""
-    locate(spark, folder, name)
+    locate(spark, folder, name, or_loaded=False)
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

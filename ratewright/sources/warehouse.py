@@ -23,6 +23,7 @@ from ratewright.sources.filesystem import Location
 from ratewright.sources.scratch import new_scratch_path
 
 MAX_UNMERGED_UPSERTS = 8
+_SHARE_WORTH_A_REWRITE = 0.2
 
 
 class Document:
@@ -103,12 +104,16 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> "Table":
         """Insert rows, or replace the stored ones with the same key, which must be unique and not null.
 
-        Only the given rows are written; readers lay them over the older ones. After several
-        upserts the table is rewritten in one piece, to keep reading cheap.
+        Only the given rows are written; readers lay them over the older ones. To keep reading cheap,
+        several upserts are merged into one, and into the whole table once they are a sizeable part of it.
         """
         commit = self._write(self._last_commit() | {"key": list(key), "notes": notes}, rows)
-        if len(commit["folders"]) > 1 + MAX_UNMERGED_UPSERTS:
-            commit = self._write(commit | {"folders": []}, self._rows(commit))
+        base, *upserts = commit["folders"]
+        if len(upserts) > MAX_UNMERGED_UPSERTS:
+            base_bytes, *upsert_bytes = (Location(self.spark, self._folder(n)).n_bytes() for n in commit["folders"])
+            kept = [base] if sum(upsert_bytes) < _SHARE_WORTH_A_REWRITE * base_bytes else []
+            merged = self._rows(commit | {"folders": commit["folders"][len(kept) :]})
+            commit = self._write(commit | {"folders": kept}, merged)
         return self._publish(commit)
 
     def _folder(self, name: str) -> str:

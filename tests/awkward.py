@@ -152,7 +152,8 @@ def _odd_policies() -> list[dict]:
     changes = [{name: value} for name, values in oddities.items() for value in values]
     odd = [policy(90_000 + number, **change) for number, change in enumerate(changes * 3)]
     alike = [policy(5_000_000_000 + number) for number in range(200)]
-    return [*odd, *alike, policy(-4, claimnb=None), policy(7, claimnb=-1), policy(8, exposure=0.0), policy(9, claimnb=2)]
+    unreliable = [policy(-4, claimnb=None), policy(7, claimnb=-1), policy(8, exposure=0.0), policy(9, claimnb=2)]
+    return odd + alike + unreliable
 
 
 def _odd_claims() -> list[dict]:
@@ -164,7 +165,8 @@ def _odd_claims() -> list[dict]:
 
 def _policy_lines() -> list[dict]:
     names = POLICY_HEADER.split(",")
-    numbers = ["", "NA", '"NA"', " 7 ", "7.0", "7.5", "5e+07", "5.00001e+07", "+3", "1e19", "0x10", "NaN", "1d", " ", "."]
+    numbers = ["", "NA", '"NA"', " 7 ", "7.0", "7.5", "5e+07", "5.00001e+07", "+3"]
+    numbers += ["1e19", "0x10", "NaN", "1d", " ", "."]
     return [
         *lines(
             "a.csv",
@@ -197,7 +199,8 @@ def _policy_lines() -> list[dict]:
 
 
 def _claim_lines() -> list[dict]:
-    odd = ["24500,10", "24500,10", "24501,2e5", ",30", "60000,", "60000,-1", "9,0", "1.5,3", "7,12 EUR", "7", "7,1,2", ""]
+    odd = ["24500,10", "24500,10", "24501,2e5", ",30", "60000,", "60000,-1", "9,0"]
+    odd += ["1.5,3", "7,12 EUR", "7", "7,1,2", ""]
     return [
         *lines("a.csv", CLAIM_HEADER, *odd, CLAIM_HEADER, "60000, 250.5 ", "888888,9e5"),
         *lines("b.csv", '\ufeff"ClaimAmount","IDpol"\r', '99.5,"61000"\r', "NA,NA\r", "80000,2.46e4\r"),

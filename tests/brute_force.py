@@ -60,6 +60,15 @@ class Glm:
         return np.exp(design(policies, self.terms) @ self.coefficients)
 
 
+def stump(left: np.ndarray, residual: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
+    """The gain of a split and each row's step, with L1 and L2 penalty 0.1 and steps bounded at 0.7."""
+    pull, mass = (np.array([values[left].sum(), values[~left].sum()]) for values in (residual, weight))
+    pull, mass = np.sign(pull) * np.maximum(np.abs(pull) - 0.1, 0), mass + 0.1
+    step = np.clip(pull / mass, -0.7, 0.7)
+    shared = (pull.sum() - mass @ step) / mass.sum()
+    return np.sum(pull * step - mass * step**2 / 2), np.where(left, *step) + shared
+
+
 def coded(row: dict, codes: dict) -> dict:
     return row | {name: codes[name].get(row[name], -1) for name in CATEGORICAL}
 

@@ -53,6 +53,19 @@ def test_retraining_resumes_and_quotes_with_the_saved_winner(spark, awkward_sour
     assert_same_rows(*unseen)
 
 
+def test_csv_files_reach_a_saved_model_with_the_warehouse_as_the_only_source(spark, tmp_path, warehouse):
+    tables, headers = awkward.portfolio(600), {"policies": awkward.POLICY_HEADER, "claims": awkward.CLAIM_HEADER}
+    for name, content in tables.items():
+        records = (",".join(map(str, row.values())) for row in content)
+        (tmp_path / f"{name}.csv").write_text("\n".join([headers[name], *records]), "utf-8")
+    JOBS["load_csv_files"](spark, str(tmp_path / "policies.csv"), str(tmp_path / "claims.csv"), warehouse)
+    built = JOBS["build_feature_marts"](spark, warehouse, warehouse)
+    assert_same_rows(rows(built), stated(write_tables(tmp_path, **tables), "build_feature_marts"))
+    assert all("int_policy_claims" in path for path in JOBS["one_way_experience"](spark, warehouse).inputFiles())
+    (trained,) = rows(JOBS["train_frequency_models"](spark, warehouse, warehouse))
+    assert trained["n_train"] + trained["n_val"] == 600
+
+
 def test_the_models_recover_the_effects_planted_in_trial_data(spark, tmp_path):
     make_trial_data(spark, str(tmp_path), n_policies=60_000)
     fitted = by(rows(glm_confidence_intervals(spark, str(tmp_path))), "model", "feature", "category")

@@ -44,8 +44,8 @@ def test_whole_numbers_are_read_strictly_and_exactly(apply):
 
 
 def test_decimals_are_read_strictly(apply):
-    expected = {"0.27": 0.27, " .5 ": 0.5, "-5.": -5.0, "1E+2": 100.0}
-    expected |= dict.fromkeys(["1e999", "inf", "Infinity", "NaN", "1d", "2f", "0x1p3", "0,75", "12 EUR", "\t1", "", "."])
+    expected = {"0.27": 0.27, " .5 ": 0.5, "-5.": -5.0, "1E+2": 100.0, "": None, ".": None}
+    expected |= dict.fromkeys(["1e999", "inf", "Infinity", "NaN", "1d", "2f", "0x1p3", "0,75", "12 EUR", "\t1"])
     assert apply(read_number("x", "double"), "string", expected) == expected
 
 

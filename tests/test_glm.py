@@ -8,7 +8,7 @@ import pytest
 
 from ratewright.errors import NoDataError, TooLargeError
 from ratewright.functions.features import CATEGORICAL, FEATURES, NUMERIC
-from ratewright.models import glm
+from ratewright.models import design
 from ratewright.models.tariff import TARGETS
 from ratewright.plans.training import linear
 from ratewright.plans.training.encoding import one_hot_design, ordinal_encoding
@@ -60,8 +60,9 @@ def test_coefficients_are_the_maximum_likelihood_ones_and_are_saved(spark, sourc
 
 def test_fit_summary(spark, source, policies, expected):
     for target, row in by(rows(linear.glm_fit_summary(spark, source)), "model").items():
-        assert (row["n_rows"], row["n_params"]) == (len(training_rows(policies, target)), len(expected[target].terms))
-        assert (row["deviance"], row["aic"]) == pytest.approx((expected[target].deviance, expected[target].aic), rel=1e-8)
+        fit = expected[target]
+        assert (row["n_rows"], row["n_params"]) == (len(training_rows(policies, target)), len(fit.terms))
+        assert (row["deviance"], row["aic"]) == pytest.approx((fit.deviance, fit.aic), rel=1e-8)
         assert row["converged"] and 0 < row["iterations"] < 12
 
 
@@ -135,7 +136,8 @@ def test_terms_that_the_data_cannot_pin_down_have_no_standard_error(spark, tmp_p
     tables["policies"] += [awkward.policy(70_000 + number, vehbrand="SAFE") for number in range(10)]
     for row in tables["policies"]:
         row["region"] = row["area"]
-    found = by(rows(linear.glm_confidence_intervals(spark, write_tables(tmp_path, **tables))), "model", "feature", "category")
+    source = write_tables(tmp_path, **tables)
+    found = by(rows(linear.glm_confidence_intervals(spark, source)), "model", "feature", "category")
     assert found["frequency", "veh_brand", "SAFE"]["std_error"] is None
     assert found["frequency", "region", "B"]["std_error"] is None
     assert found["frequency", "veh_brand", "K2"]["std_error"] > 0
@@ -144,7 +146,7 @@ def test_terms_that_the_data_cannot_pin_down_have_no_standard_error(spark, tmp_p
 def test_fits_refuse_no_rows_and_too_many_levels(spark, empty_source, source, monkeypatch):
     with pytest.raises(NoDataError):
         linear.glm_frequency_fit(spark, empty_source)
-    monkeypatch.setattr(glm, "MAX_TERMS", 20)
+    monkeypatch.setattr(design, "MAX_TERMS", 20)
     with pytest.raises(TooLargeError, match="20 terms"):
         linear.glm_frequency_fit(spark, source)
 

@@ -10,7 +10,7 @@ from ratewright.plans.ingest.updates import policy_claims_refresh, policy_delive
 from ratewright.sources.csv_files import read_lines
 from ratewright.sources.warehouse import Table, Warehouse
 from tests.awkward import CLAIM_HEADER, POLICY_HEADER, claim, policy, policy_line
-from tests.helpers import Stopped, assert_same_rows, by, lines, rows, settings, stated, stopping, write_tables
+from tests.helpers import Stopped, assert_same_rows, lines, rows, settings, stated, stopping, write_tables
 
 
 def test_counts_are_zeroed_and_flagged_up_to_the_threshold(spark, tmp_path):
@@ -79,7 +79,8 @@ def test_deliveries_can_be_applied_in_any_order_twice_and_after_a_stop(spark, tm
     for _ in range(2):
         merged = policy_delivery_upsert(spark, source, warehouse)
         assert_same_rows(rows(merged), stated(source, "policy_delivery_upsert"))
-    assert [row.problem for row in Warehouse(spark, warehouse)["policy_deliveries"].quarantine().collect()] == ["no idpol"]
+    (rejected,) = Warehouse(spark, warehouse)["policy_deliveries"].quarantine().collect()
+    assert rejected.problem == "no idpol"
 
 
 def test_late_claims_count_once_and_rewrite_only_the_policies_they_change(spark, tmp_path, warehouse):

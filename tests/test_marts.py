@@ -51,7 +51,8 @@ def test_a_claim_exactly_at_the_cap_is_not_large(spark, tmp_path):
     source = write_tables(tmp_path, claims=[claim(1, float(amount)) for amount in range(-3, 102)])
     cleaned = by(rows(stg_claims(spark, source)), "claim_amount_raw")
     assert len(cleaned) == 101
-    assert [(cleaned[raw]["claim_amount"], cleaned[raw]["is_large_claim"]) for raw in (100, 101)] == [(100, 0), (100, 1)]
+    assert (cleaned[100]["claim_amount"], cleaned[100]["is_large_claim"]) == (100, 0)
+    assert (cleaned[101]["claim_amount"], cleaned[101]["is_large_claim"]) == (100, 1)
 
 
 def test_only_unreliable_counts_are_taken_from_the_claim_records(spark, tmp_path):

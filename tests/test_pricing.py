@@ -64,8 +64,8 @@ def test_trees_without_splits_explain_nothing_and_fill_one_bin(spark, tmp_path):
     models = awkward.saved_models()
     models["saved_trees"] = [tree for tree in models["saved_trees"] if tree["tree_no"] == 1]
     source = write_tables(tmp_path, policies=[awkward.policy(idpol) for idpol in range(30)], claims=[], **models)
-    ranking = rows(explanations.boost_importance(spark, source))
-    assert {(row["model"], row["importance"], row["relative_importance"]) for row in ranking} == {("frequency", 0, None)}
+    ranking = explanations.boost_importance(spark, source).select("model", "importance", "relative_importance")
+    assert set(ranking.collect()) == {("frequency", 0, None)}
     assert_same_rows(rows(premium_histogram(spark, source)), stated(source, "premium_histogram"))
 
 
@@ -80,7 +80,8 @@ def test_a_missing_model_is_named(spark, tmp_path):
     source = write_tables(tmp_path, policies=[awkward.policy(1)])
     with pytest.raises(MissingModelError, match="saved_levels"):
         score_frequency(spark, source)
-    write_tables(tmp_path, **{n: [r for r in t if r["model"] == "frequency"] for n, t in awkward.saved_models().items()})
+    for name, content in awkward.saved_models().items():
+        write_tables(tmp_path, **{name: [row for row in content if row["model"] == "frequency"]})
     assert score_frequency(spark, source).count() == 1
     with pytest.raises(MissingModelError, match="severity GLM, severity GBM"):
         score_severity(spark, source)
@@ -113,7 +114,8 @@ def test_sketched_premiums_are_close_in_rank(spark, request, source):
     sketched = by(rows(premium_quantiles_approx(spark, folder)), "region")
     assert set(sketched) == set(premiums)
     for region, row in sketched.items():
-        assert (row["n_policies"], row["mean_premium"]) == pytest.approx((len(premiums[region]), np.mean(premiums[region])))
+        assert row["n_policies"] == len(premiums[region])
+        assert row["mean_premium"] == pytest.approx(np.mean(premiums[region]))
         for percent in (25, 50, 75, 99):
             assert_within_rank(row[f"p{percent}"], premiums[region], percent / 100, 0.002)
 
@@ -130,4 +132,5 @@ def test_the_bootstrap_agrees_with_plain_resampling(spark, awkward_source):
         assert row["mse_gap"] == pytest.approx(gaps.mean(), rel=1e-9)
         assert row["gap_std_error"] == pytest.approx(means.std(), rel=0.15)
         assert row["win_share"] == pytest.approx(np.mean(means < 0), abs=0.06)
-        assert [row["gap_low"], row["gap_high"]] == pytest.approx(np.quantile(means, [0.025, 0.975]), abs=means.std() / 2)
+        limits = np.quantile(means, [0.025, 0.975]).tolist()
+        assert [row["gap_low"], row["gap_high"]] == pytest.approx(limits, abs=means.std() / 2)

@@ -75,7 +75,8 @@ def test_single_calls_are_parsed_strictly_and_priced_like_requests(spark, tmp_pa
     for number, text in enumerate(bodies):
         assert answers[number]["status"] == ("quoted" if text in VALID else "invalid"), text
         assert {name: answers[number][name] for name in QUOTE} == quotes.get(text, dict.fromkeys(QUOTE)), text
-    problems = dict(Warehouse(spark, warehouse)["single_responses"].quarantine().select("evidence", "problem").collect())
+    kept = Warehouse(spark, warehouse)["single_responses"].quarantine()
+    problems = dict(kept.select("evidence", "problem").collect())
     assert (problems[body(veh_power="7.5")], problems[PLAIN[:-1]]) == ("veh_power", "not a JSON object")
 
 
