@@ -17,7 +17,9 @@ _ONLY_PLAIN_QUOTING = r"""r'^(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'"""
 
 def strip(value: str) -> str:
     """Remove outer Unicode white space; ``trim`` removes plain spaces only."""
-    return f"btrim({value}, {text(WHITE_SPACE)})"
+    # Most values begin and end with a visible ASCII character, and seeing that is much cheaper than trimming.
+    is_bare = f"{value} >= '!' AND {value} < '~' AND substr({value}, -1) >= '!' AND substr({value}, -1) < '~'"
+    return f"IF({is_bare}, {value}, btrim({value}, {text(WHITE_SPACE)}))"
 
 
 def without_carriage_return(line: str) -> str:

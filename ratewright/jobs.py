@@ -77,6 +77,7 @@ TOPICS = {
         evaluation.severity_model_comparison,
         evaluation.frequency_lift_deciles,
         evaluation.frequency_claim_ranking,
+        evaluation.claim_count_calibration,
         evaluation.saved_trees_early_stop,
         selection.select_premium_model,
         selection.premium_histogram,
@@ -94,6 +95,7 @@ TOPICS = {
         portfolio.tier_migration,
         explanations.boost_contributions,
         explanations.boost_importance,
+        explanations.boost_relativities,
         explanations.glm_importance,
         explanations.risk_driver_groups,
     ),

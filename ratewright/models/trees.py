@@ -152,10 +152,10 @@ class TreeModel:
         """A column that is computed batch by batch from the coded features."""
         codes = self.codes
 
-        def tree_model(features: pa.Array) -> pa.Array:
-            return compute(coded_features(pa.RecordBatch.from_struct_array(features), codes))
+        def tree_model(*features: pa.Array) -> pa.Array:
+            return compute(coded_features(pa.record_batch(list(features), FEATURES), codes))
 
-        return F.arrow_udf(tree_model, data_type)(F.expr(f"struct({', '.join(FEATURES)})"))
+        return F.arrow_udf(tree_model, data_type)(*FEATURES)
 
 
 def coded_features(batch: pa.RecordBatch, codes: Codes) -> dict[str, np.ndarray]:

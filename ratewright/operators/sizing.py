@@ -1,10 +1,11 @@
-"""Decisions that depend on how much data a plan reads."""
+"""Fitting the number of tasks to very small and very large inputs."""
 
 from pyspark.sql import DataFrame
 
 # Spark's default for spark.sql.files.openCostInBytes: it splits no scan more finely than this.
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 400 << 10
+_MAX_PARTIAL_RESULTS = 10_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -22,3 +23,11 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 2 + n_bytes // _BYTES_WORTH_A_TASK)
     n_splits = 1 + n_bytes // _SMALLEST_SCAN_SPLIT
     return rows.repartition(n_tasks, unique_key) if n_tasks >= 2 * n_splits else rows
+
+
+def limit_tasks(rows: DataFrame) -> DataFrame:
+    """Let a huge input be read by fewer, longer tasks, without a shuffle.
+
+    Use it before a sketch or a top list: every task sends one on, and a single task merges them all.
+    """
+    return rows.coalesce(_MAX_PARTIAL_RESULTS)

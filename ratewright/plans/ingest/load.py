@@ -10,6 +10,7 @@ from ratewright.functions.numbers import finite
 from ratewright.functions.sql import exprs
 from ratewright.operators.concurrency import side_by_side
 from ratewright.operators.csv_lines import parse_lines
+from ratewright.operators.joins import lookup_join
 from ratewright.operators.small import small_frame, totals
 from ratewright.plans.marts.profiles import value_range
 from ratewright.plans.marts.staging import UNRELIABLE_UP_TO, flag_unreliable_counts
@@ -77,17 +78,16 @@ def load_csv_files(
 def duplicate_policy_ids(spark: SparkSession, source: str) -> DataFrame:
     """Policy ids that were delivered more than once, with the number of conflicting versions."""
     deliveries = ingest_policy_files(spark, source).where("idpol IS NOT NULL")
+    repeated = deliveries.groupBy("idpol").agg(*exprs("count(*) > 1 AS is_repeated")).where("is_repeated")
     # Distinct counts are shuffled by id and value together, which spreads an id with very many rows.
-    per_id = deliveries.groupBy("idpol").agg(
-        *exprs(
-            "count(*) AS n_rows",
-            "count(DISTINCT file_name) AS n_files",
-            f"count(DISTINCT struct({', '.join(POLICY)})) AS n_versions",
-            "min(file_name) AS first_file",
-            "max(file_name) AS last_file",
-        )
+    figures = exprs(
+        "count(*) AS n_rows",
+        "count(DISTINCT file_name) AS n_files",
+        f"count(DISTINCT struct({', '.join(POLICY)})) AS n_versions",
+        "min(file_name) AS first_file",
+        "max(file_name) AS last_file",
     )
-    return per_id.where("n_rows > 1")
+    return lookup_join(deliveries, repeated, ["idpol"]).where("is_repeated").groupBy("idpol").agg(*figures)
 
 
 def _load_and_report(policies: DataFrame, claims: DataFrame, store: Warehouse, unreliable_up_to: int) -> DataFrame:

@@ -74,6 +74,7 @@ def policy_claims_refresh(spark: SparkSession, source: str, warehouse: str | Non
 
     New lines are first booked in ``late_claims``. They move the claim cap, so besides their own
     policies, those with a claim above the old or the new cap are recomputed. All others stay.
+    The source's policies and booked claims must be those that the table started from.
     """
     policies, claims = stg_policies(spark, source), read_source(spark, source, "claims")
     lines, store = read_source(spark, source, "claim_lines"), Warehouse(spark, warehouse)

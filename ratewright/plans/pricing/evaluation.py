@@ -1,5 +1,6 @@
 """How well the saved frequency and severity models do on held-out policies."""
 
+import math
 from collections.abc import Iterator
 from itertools import chain
 
@@ -22,6 +23,9 @@ from ratewright.plans.pricing.scoring import with_scores
 from ratewright.plans.training.samples import held_out, modelling_rows
 from ratewright.sources.model_store import load_models
 
+# Claim counts from here on are too rare to be looked at one by one.
+POOLED_FROM = 3
+
 
 def frequency_model_comparison(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """RMSE and Poisson deviance of the linear and the tree frequency model."""
@@ -87,6 +91,21 @@ def frequency_claim_ranking(spark: SparkSession, source: str, models: str | None
     return ordered.union(every_method).groupBy("method").agg(*figures).selectExpr("*", "2 * auc - 1 AS gini")
 
 
+def claim_count_calibration(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
+    """How many policies have 0, 1, 2 or more claims against the Poisson expectation, to spot excess zeros."""
+    chances = [f"exp(-mean) * pow(mean, {count}) / {math.factorial(count)}" for count in range(POOLED_FROM)]
+    classes = [(f"'{count}'", f"claim_nb = {count}", chance) for count, chance in enumerate(chances)]
+    classes.append((f"'{POOLED_FROM}+'", f"claim_nb >= {POOLED_FROM}", " - ".join(["1", *chances])))
+    return (
+        _predictions(spark, source, models, "frequency")
+        .selectExpr("method", "claim_nb", "prediction * exposure AS mean")
+        .selectExpr("method", stack("n_claims, is_observed, chance", classes))
+        .groupBy("method", "n_claims")
+        .agg(*exprs("count_if(is_observed) AS n_policies", "sum(chance) AS expected_policies"))
+        .selectExpr("*", "try_divide(n_policies, expected_policies) AS ratio")
+    )
+
+
 def saved_trees_early_stop(
     spark: SparkSession, source: str, models: str | None = None, patience: int = PATIENCE
 ) -> DataFrame:

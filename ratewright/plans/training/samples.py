@@ -12,6 +12,7 @@ from ratewright.models.families import Gamma, Poisson
 from ratewright.models.tariff import TARGETS
 from ratewright.models.training_set import TrainingSet, training_set
 from ratewright.operators.joins import lookup_join
+from ratewright.operators.sizing import limit_tasks
 from ratewright.plans.marts.layers import count_claim_records, policies_with_claims, policies_with_counts
 from ratewright.plans.marts.staging import stg_policies
 from ratewright.sources.tables import read_source
@@ -70,7 +71,7 @@ def explain_sample(spark: SparkSession, source: str, size: int = SAMPLE_SIZE) ->
     def sample(target: str) -> DataFrame:
         candidates = policies_to_explain(spark, source, target)
         drawn = candidates.selectExpr(f"{text(target)} AS model", "policy_id", "md5(string(policy_id)) AS lot")
-        return drawn.orderBy(*exprs("lot", "policy_id")).limit(size)
+        return limit_tasks(drawn).orderBy(*exprs("lot", "policy_id")).limit(size)
 
     return reduce(DataFrame.union, map(sample, TARGETS)).selectExpr(
         "model", "policy_id", "row_number() OVER (PARTITION BY model ORDER BY lot, policy_id) AS sample_rank"

@@ -4,16 +4,9 @@ import os
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Claim totals are far smaller than the policies they join, which then need not be sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Accepted and quarantined rows go to two folders; with both files open no sort is needed.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With one class loader and room for it, generated code is compiled once for all jobs of a run.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -25,11 +18,28 @@ LOCAL_SETTINGS = {
     # A fit makes many short passes, and each would otherwise wait on a TCP connection to its worker.
     "spark.python.unix.domain.socket.enabled": "true",
 }
+QUERY_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Claim totals are far smaller than the policies they join, which then need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Accepted and quarantined rows go to two folders; with both files open no sort is needed.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    chosen = dict(RECOMMENDED_SETTINGS)
+    chosen = dict(STARTUP_SETTINGS)
     if master:
         chosen |= {"spark.master": master} | (LOCAL_SETTINGS if master.startswith("local") else {})
-    return SparkSession.builder.appName("ratewright").config(map=chosen | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("ratewright").config(map=chosen | (settings or {})).getOrCreate()
+    fill_in(spark, QUERY_DEFAULTS)
+    return spark
+
+
+def fill_in(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves open, and return their names."""
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    return left_open

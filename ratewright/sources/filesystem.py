@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +24,8 @@ class Location:
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._root).getModificationTime()
 
-    def count(self, pattern: str) -> int:
-        """The number of entries in this folder whose name matches a glob pattern."""
-        return len(self._files.globStatus(self._child(pattern)) or ())
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -45,7 +45,7 @@ class Location:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def make_temporary_folder(self, prefix: str):
+    def make_temporary_folder(self, prefix: str) -> tuple[str, Callable[[], object]]:
         """Make a new folder in this one. Returns its path and a function that removes it."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         folder = self._child(name)

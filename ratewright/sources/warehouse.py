@@ -10,6 +10,7 @@ are stored apart as the table's quarantine, in the same pass and the same commit
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 
@@ -34,17 +35,20 @@ class Document:
         self._folder = Location(spark, path)
 
     def version(self) -> int:
-        """The number of finished writes."""
-        return self._folder.count("*.json")
+        """The number of finished writes. A stream leaves too many to list them, so the last is searched for."""
+        limit = 1
+        while self._folder.has(_file_of(limit)):
+            limit *= 2
+        return bisect_left(range(1, limit), True, limit // 2, key=lambda number: not self._folder.has(_file_of(number)))
 
     def read(self) -> dict:
         """The last value written; empty if there is none."""
         version = self.version()
-        return json.loads(self._folder.read_text(f"{version:08d}.json")) if version else {}
+        return json.loads(self._folder.read_text(_file_of(version))) if version else {}
 
     def write(self, value: dict, version: int | None = None) -> None:
         """Publish a value. Naming the new ``version`` makes the write fail if another job was faster."""
-        self._folder.publish_text(f"{version or self.version() + 1:08d}.json", json.dumps(value))
+        self._folder.publish_text(_file_of(version or self.version() + 1), json.dumps(value))
 
 
 class Table:
@@ -168,3 +172,7 @@ class Warehouse:
     def document(self, name: str) -> Document:
         """A JSON output, such as ``models/tariff``."""
         return Document(self.spark, f"{self.root}/{name}")
+
+
+def _file_of(version: int) -> str:
+    return f"{version:08d}.json"

@@ -6,11 +6,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ratewright.session import fill_in
 from ratewright.sources.filesystem import Location
 from ratewright.sources.warehouse import Table, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_FOR_LARGE_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the keys would cost a second lookup for every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run(writer: DataStreamWriter, store: Warehouse, name: str, follow: bool, large_state: bool = False) -> None:
@@ -22,15 +27,13 @@ def run(writer: DataStreamWriter, store: Warehouse, name: str, follow: bool, lar
     writer = writer.option("checkpointLocation", _checkpoint(store, name))
     if not follow:
         writer = writer.trigger(availableNow=True)
-    settings = store.spark.conf
-    choose_store = large_state and settings.get(_STATE_STORE, None) is None
-    if choose_store:
-        settings.set(_STATE_STORE, _ON_DISK)
+    # A stream copies the session's settings when it starts, so they can be put back right after.
+    borrowed = fill_in(store.spark, _FOR_LARGE_STATE if large_state else {})
     try:
         query = writer.start()
     finally:
-        if choose_store:
-            settings.unset(_STATE_STORE)
+        for setting in borrowed:
+            store.spark.conf.unset(setting)
     try:
         query.awaitTermination()
     finally:

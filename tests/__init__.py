@@ -1,0 +1,4 @@
+import os
+
+# The brute-force fits solve many tiny systems, on which numpy's threads only get in each other's way.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -1,4 +1,4 @@
-"""The row-level rules, at their boundaries."""
+"""The row-level rules, at their boundaries. The garbled numbers and lines are made up for the tests."""
 
 import csv
 import math
@@ -75,6 +75,7 @@ def test_the_mean_of_cents_is_exact_before_rounding(spark, amounts, mean):
 
 
 def test_literals_survive_any_value(apply):
+    # Made up for the test: text that would do harm if it were read as SQL.
     words = ["", "it's", "a\\b", "${env:HOME}", "'); --", "\n", "不明", "{x}"]
     found = apply(lookup("x", {word: at for at, word in enumerate(words)}, -1), "string", [*words, "other"])
     assert list(found.values()) == [*range(len(words)), -1]

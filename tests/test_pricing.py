@@ -60,6 +60,19 @@ def test_importance_is_the_mean_size_of_the_contributions(spark, awkward_source,
             assert (row["importance"], row["share"]) == pytest.approx((weight, weight / sum(weights.values())))
 
 
+def test_tree_relativities_average_the_contributions_within_each_band(spark, awkward_source, explained):
+    bands = defaultdict(list)
+    for policy in stated(awkward_source, "held_out_policies"):
+        for name in FEATURES:
+            width = explanations.BAND_WIDTHS.get(name)
+            category = str(int(policy[name] // width * width) if width else policy[name])
+            bands[policy["model"], name, category].append(explained[policy["model"]][policy["policy_id"]][name])
+    found = by(rows(explanations.boost_relativities(spark, awkward_source)), "model", "feature", "category")
+    assert set(found) == set(bands)
+    for band, row in found.items():
+        assert (row["n_policies"], row["relativity"]) == pytest.approx((len(bands[band]), np.exp(np.mean(bands[band]))))
+
+
 def test_trees_without_splits_explain_nothing_and_fill_one_bin(spark, tmp_path):
     models = awkward.saved_models()
     models["saved_trees"] = [tree for tree in models["saved_trees"] if tree["tree_no"] == 1]
