@@ -14,6 +14,30 @@ from ratewright.errors import PricingError
 from ratewright.jobs import JOBS, TOPICS
 from ratewright.session import build_session
 
+OPTION_HELP = {
+    "source": "folder with the input tables, or a warehouse that files were loaded into",
+    "warehouse": "folder for tables, models and reports; without it nothing is kept",
+    "models": "warehouse or folder with the saved models; by default the source",
+    "combination": "frequency and severity method, such as 'GLM x GBM'; by default the one that quotes use",
+    "unreliable_up_to": "highest policy id whose claim count is taken from the claim records",
+    "policy_files": "policy CSV file, folder or glob",
+    "claim_files": "claim CSV file, folder or glob",
+    "strict": "exit with an error if a data test fails",
+    "tuned": "use the settings that boost_parameter_search left in the warehouse",
+    "files_per_batch": "most input files per micro-batch",
+    "follow": "keep running and wait for new files",
+    "max_inline_levels": "number of levels from which codes are joined instead of looked up",
+    "patience": "trees without a lower loss after which the search ends",
+    "size": "policies per model",
+    "n": "policies per region",
+    "n_resamples": "number of resamples",
+    "n_policies": "number of policies, and of requests",
+    "seed": "seed of the random draws",
+    "target": "new folder to write the tables to",
+    "name": "name of the table",
+    "quarantine": "show the rejected rows instead",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. Returns the exit status."""
@@ -52,14 +76,14 @@ def _parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        option = "--" + parameter.name.replace("_", "-")
+        option, description = "--" + parameter.name.replace("_", "-"), OPTION_HELP[parameter.name]
         value_type, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
         if parameter.default is parameter.empty:
-            command.add_argument(option, type=value_type, required=True)
+            command.add_argument(option, type=value_type, required=True, help=description.split(";")[0])
         elif value_type is bool:
             # A scheduler sees only the exit status, so failed data tests fail the command unless waived.
             default = parameter.default or parameter.name == "strict"
-            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default, help=description)
         else:
-            note = None if parameter.default is None else f"default: {parameter.default}"
-            command.add_argument(option, type=value_type, default=parameter.default, help=note)
+            note = "" if parameter.default is None else f" (default: {parameter.default})"
+            command.add_argument(option, type=value_type, default=parameter.default, help=description + note)

@@ -22,7 +22,7 @@ def ordinal_encoding(
 ) -> DataFrame:
     """Number the training levels in code point order and code every rated policy; unseen levels get -1.
 
-    Few levels are saved as ``models/ordinal_levels`` and become part of the plan. Many are ranked
+    Few levels are saved as ``encodings/ordinal_levels`` and become part of the plan. Many are ranked
     on the cluster, saved as the table ``ordinal_levels`` and joined.
     """
     policies, store = stg_policies(spark, source), Warehouse(spark, warehouse)
@@ -37,13 +37,13 @@ def ordinal_encoding(
             coded = coded.join(own, name, "left")
         columns = {f"{name}_code": f"coalesce({name}_known, {UNKNOWN_CODE})" for name in CATEGORICAL}
     else:
-        store.document("models/ordinal_levels").write({name: list(codes[name]) for name in CATEGORICAL})
+        store.document("encodings/ordinal_levels").write({name: list(codes[name]) for name in CATEGORICAL})
         columns = {f"{name}_code": lookup(name, codes[name], UNKNOWN_CODE) for name in CATEGORICAL}
     return coded.selectExpr("policy_id", "split", *named(columns))
 
 
 def one_hot_design(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The linear models' design row of every rated policy; its names are saved as ``models/design_columns``."""
+    """The linear models' design row of every rated policy; its names are saved as ``encodings/design_columns``."""
     policies = stg_policies(spark, source)
     codes = _collect_codes(_training_levels(policies), MAX_TERMS)
     names, parts = ["intercept", *NUMERIC], [f"array(1D, {', '.join(NUMERIC)})"]
@@ -54,7 +54,7 @@ def one_hot_design(spark: SparkSession, source: str, warehouse: str | None = Non
         zeros = f"array_repeat(0D, {len(indicators)})"
         start = f"{len(indicators) + 2} - {lookup(name, codes[name], 0)}"
         parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {len(indicators)})")
-    Warehouse(spark, warehouse).document("models/design_columns").write({"columns": names})
+    Warehouse(spark, warehouse).document("encodings/design_columns").write({"columns": names})
     return rated(policies).selectExpr("policy_id", "split", f"concat({', '.join(parts)}) AS design")
 
 

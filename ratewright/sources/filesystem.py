@@ -27,6 +27,10 @@ class Location:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """What this folder holds; nothing if it doesn't exist."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)] if self.exists() else []
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -7,6 +7,7 @@ the trees. Every job that scores takes a folder with either form.
 
 import json
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.errors import MissingInputError, MissingModelError, TooLargeError
 from ratewright.functions.features import CATEGORICAL, NUMERIC
 from ratewright.models.linear import LinearModel
-from ratewright.models.tariff import ALL_SCORES, DEFAULT_COMBINATION, SCORE_COLUMNS, TARGETS, Tariff, scores_of
+from ratewright.models.tariff import ALL_SCORES, DEFAULT_COMBINATION, SCORE_COLUMNS, Tariff, scores_of
 from ratewright.models.trees import Node, TreeModel
 from ratewright.operators.small import small_frame
+from ratewright.sources.filesystem import Location
 from ratewright.sources.schemas import SOURCE_TABLES, ddl
 from ratewright.sources.tables import locate, read_source
 from ratewright.sources.warehouse import Warehouse
@@ -28,7 +30,7 @@ _TABLES = {"GLM": ("saved_terms",), "GBM": ("saved_levels", "saved_trees")}
 
 def save_models(store: Warehouse, name: str, tariff: Tariff) -> Tariff:
     """Save models as ``models/<name>``, and return them as read back from there."""
-    store.document(f"models/{name}").write(tariff.to_json())
+    store.document(f"models/{name}").write(tariff.to_json() | {"saved_at": datetime.now(UTC).isoformat()})
     return read_models(store, name)
 
 
@@ -84,8 +86,11 @@ def model_tables(spark: SparkSession, tariff: Tariff) -> dict[str, DataFrame]:
 
 
 def _trained_models(spark: SparkSession, folder: str) -> dict[str, LinearModel | TreeModel]:
-    saved = filter(None, (read_models(Warehouse(spark, folder), name) for name in (BUNDLE, *TARGETS)))
-    return {column: model for tariff in saved for column, model in tariff.models.items()}
+    """For each score column, the model that any job saved last."""
+    store, names = Warehouse(spark, folder), Location(spark, f"{folder}/models").names()
+    bundles = filter(None, (store.document(f"models/{name}").read() for name in names))
+    tariffs = map(Tariff.from_json, sorted(bundles, key=lambda bundle: bundle["saved_at"]))
+    return {column: model for tariff in tariffs for column, model in tariff.models.items()}
 
 
 def _read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[dict]:

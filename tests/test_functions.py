@@ -3,6 +3,7 @@
 import csv
 import math
 import random
+from decimal import Decimal, InvalidOperation
 
 import pytest
 
@@ -43,6 +44,22 @@ def test_whole_numbers_are_read_strictly_and_exactly(apply):
     }
 
 
+def test_random_number_texts_are_read_like_exact_decimals(apply):
+    draw = random.Random(0)
+    texts = {"".join(draw.choices("000159..e+- ", k=draw.randint(1, 7))) for _ in range(8000)}
+
+    def expected(number: str) -> tuple:
+        try:
+            value = Decimal(number)
+        except InvalidOperation:
+            return None, None
+        fits = abs(value) < 2**63 and value == value.to_integral_value()
+        return int(value) if fits else None, float(value) if math.isfinite(value) else None
+
+    both = f"struct({read_number('x', 'bigint')}, {read_number('x', 'double')})"
+    assert apply(both, "string", texts) == {number: expected(number) for number in texts}
+
+
 def test_decimals_are_read_strictly(apply):
     expected = {"0.27": 0.27, " .5 ": 0.5, "-5.": -5.0, "1E+2": 100.0, "": None, ".": None}
     expected |= dict.fromkeys(["1e999", "inf", "Infinity", "NaN", "1d", "2f", "0x1p3", "0,75", "12 EUR", "\t1"])

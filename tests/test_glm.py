@@ -160,4 +160,4 @@ def test_many_levels_are_coded_by_joins_with_the_same_result(spark, awkward_sour
 def test_the_design_columns_are_saved_in_order(spark, source, expected, warehouse):
     one_hot_design(spark, source, warehouse)
     names = ["=".join(filter(None, term)) for term in expected["frequency"].terms]
-    assert Warehouse(spark, warehouse).document("models/design_columns").read() == {"columns": names}
+    assert Warehouse(spark, warehouse).document("encodings/design_columns").read() == {"columns": names}

@@ -7,13 +7,14 @@ import pytest
 
 from ratewright.errors import MissingModelError, PricingError
 from ratewright.functions.features import FEATURES
-from ratewright.models.tariff import ALL_LINEAR, SCORE_COLUMNS, TARGETS
+from ratewright.models.linear import LinearModel
+from ratewright.models.tariff import ALL_LINEAR, SCORE_COLUMNS, TARGETS, Tariff
 from ratewright.plans.housekeeping import export_models, model_info
 from ratewright.plans.pricing import explanations
 from ratewright.plans.pricing.portfolio import premium_quantiles_approx
 from ratewright.plans.pricing.scoring import score_frequency, score_severity
 from ratewright.plans.pricing.selection import premium_histogram, premium_rmse_bootstrap, select_premium_model
-from ratewright.sources.model_store import load_models, load_tariff
+from ratewright.sources.model_store import load_models, load_tariff, save_models
 from ratewright.sources.warehouse import Warehouse
 from tests import awkward, brute_force
 from tests.helpers import assert_same_rows, assert_within_rank, by, rows, stated, write_tables
@@ -102,6 +103,15 @@ def test_a_missing_model_is_named(spark, tmp_path):
         load_tariff(spark, source, "GLM x ???")
 
 
+def test_scoring_takes_the_newest_model_but_quotes_stay_with_the_selected_tariff(spark, warehouse):
+    store, (old, newer, newest) = Warehouse(spark, warehouse), (LinearModel(value, {}, {}) for value in (1, 2, 3))
+    save_models(store, "tariff", Tariff({"glm_rate": old, "glm_cost": old}, ALL_LINEAR))
+    save_models(store, "frequency_glm", Tariff({"glm_rate": newer}))
+    save_models(store, "frequency", Tariff({"glm_rate": newest}))
+    assert load_models(spark, warehouse, ["glm_rate", "glm_cost"]).models == {"glm_rate": newest, "glm_cost": old}
+    assert load_tariff(spark, warehouse).models["glm_rate"] == old
+
+
 def test_selection_saves_one_bundle_that_can_be_exported_unchanged(spark, awkward_source, warehouse, tmp_path):
     (best,) = (row for row in rows(select_premium_model(spark, awkward_source, warehouse)) if row["is_best"])
     original, bundle = load_models(spark, awkward_source), load_tariff(spark, warehouse)
