@@ -65,6 +65,11 @@ def test_csv_files_reach_a_saved_model_with_the_warehouse_as_the_only_source(spa
     (trained,) = rows(JOBS["train_frequency_models"](spark, warehouse, warehouse))
     assert trained["n_train"] + trained["n_val"] == 600
 
+    mart = Warehouse(spark, warehouse)["mart_freq_features"]
+    mart.append(mart.read().limit(1))
+    (failed,) = JOBS["data_quality_suite"](spark, warehouse).where("NOT passed").collect()
+    assert failed[:4] == ("mart_freq_features", "policy_id", "unique", 1)
+
 
 def test_the_models_recover_the_effects_planted_in_trial_data(spark, tmp_path):
     make_trial_data(spark, str(tmp_path), n_policies=60_000)
