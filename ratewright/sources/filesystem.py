@@ -15,6 +15,10 @@ class Location:
         self._root = self._as_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The full address, for readers that don't share Spark's default file system and working folder."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
