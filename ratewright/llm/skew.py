@@ -1,0 +1,43 @@
+"""Left joins in which one key may hold a large share of all rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratewright.sources.scratch import materialize
+
+MAX_HOT_KEYS = 20_000
+MAX_BROADCAST_GROUPS = 100_000
+_MIN_ROWS_PER_SLICE = 100
+
+
+def group_key(column: str) -> str:
+    """A select item ``group_key`` of fixed width, under which null is a group like any other."""
+    return f"md5(to_json(array({column}))) AS group_key"
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join ``table``, whose rows with equal keys must be copies. ``rows`` is read three times.
+
+    A key with more than 1 / ``MAX_HOT_KEYS`` of the rows is cut into slices of that size by a hash of
+    ``spread``, and its table row is repeated for each slice. There cannot be more than
+    ``MAX_HOT_KEYS`` such keys, so their list is broadcast. Null keys match nothing and are spread too.
+    """
+    per_slice = max(_MIN_ROWS_PER_SLICE, -(-rows.count() // MAX_HOT_KEYS))
+    sizes = rows.groupBy(key).count().where(f"count > {per_slice}")
+    listed = sizes.selectExpr(f"{key} AS hot_key", f"int(ceil(count / {per_slice})) AS n_slices").toArrow()
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, F.expr(f"{key} <=> hot_key"), "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+    dealt = salted(rows, f"pmod(hash({spread}), coalesce(n_slices, 1))")
+    repeated = salted(table, "explode(sequence(0, coalesce(n_slices, 1) - 1))").dropDuplicates([key, "salt"])
+    return dealt.join(repeated, [key, "salt"], "left").drop("salt")
+
+
+def join_group_figures(rows: DataFrame, figures: DataFrame, spread: str) -> DataFrame:
+    """Left join a few numbers per ``group_key``: by broadcast if the groups are counted as few, else salted."""
+    figures = materialize(figures)
+    if figures.count() <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(figures), "group_key", "left")
+    return salted_join(rows, figures, "group_key", spread)
