@@ -8,6 +8,9 @@ import math
 
 import numpy as np
 
+# Trees take Poisson steps as if the curvature were this many times larger, the usual guard against rare huge rates.
+_POISSON_DAMPING = math.exp(0.7)
+
 
 class Poisson:
     """Claim counts."""
@@ -21,6 +24,11 @@ class Poisson:
         """The second derivative of the negative log-likelihood in the score."""
         return mean
 
+    @staticmethod
+    def leaf_curvature(actual: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """The curvature that a tree assumes for a group of rows, from its sums."""
+        return _POISSON_DAMPING * expected
+
     @staticmethod
     def deviance(outcome: np.ndarray, mean: np.ndarray) -> float:
         claiming = np.flatnonzero(outcome > 0)
@@ -53,6 +61,10 @@ class Gamma:
     def curvature(outcome: np.ndarray, mean: np.ndarray) -> np.ndarray:
         return outcome / mean
 
+    @staticmethod
+    def leaf_curvature(actual: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return actual
+
     @staticmethod
     def deviance(outcome: np.ndarray, mean: np.ndarray) -> float:
         ratio = outcome / mean

@@ -1,6 +1,5 @@
 """The rows that a model learns from, held on the executors while it is fitted."""
 
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,34 +8,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratewright.errors import NoDataError, TooLargeError
-from ratewright.functions.features import CATEGORICAL, FEATURES, NUMERIC
+from ratewright.errors import NoDataError
+from ratewright.functions.features import CATEGORICAL, FEATURES
 from ratewright.functions.split import FOLD, N_FOLDS
 from ratewright.models.families import Family
 from ratewright.models.trees import Codes, recode
 from ratewright.operators.blocks import Block, Blocks, add_up
-from ratewright.operators.sizing import spread
+from ratewright.operators.sizing import limit_tasks, spread
 
-MAX_LEVELS = 100_000
 # Training rows carry their cross-validation fold; validation rows carry this number instead.
 HELD_OUT = N_FOLDS
-_ROWS_WORTH_A_TASK = 8_000
-_LARGEST_HALF_FLOAT = float(np.finfo(np.float16).max)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Blocks with the coded features, ``outcome``, ``exposure`` and ``fold``, and what is known about them.
 
-    ``codes`` numbers the training levels in code point order. ``value_counts`` holds each
-    feature's training values; numbers are rounded to half precision, which bounds their count.
-    ``totals`` sums rows, outcome, exposure and their ratio, for "train" and for "validation".
+    ``codes`` numbers the training levels in code point order. ``totals`` sums rows, outcome,
+    exposure and their ratio, for "train" and for "validation".
     """
 
     blocks: Blocks
     family: Family
     codes: Codes
-    value_counts: dict[str, Counter]
     totals: dict[str, dict[str, float]]
 
 
@@ -49,18 +43,17 @@ def training_set(rows: DataFrame, family: Family, outcome: str, exposure: str =
         f"double({exposure}) AS exposure",
         f"tinyint(IF(split = 'validation', {HELD_OUT}, {FOLD})) AS fold",
     )
-    with Blocks.pack(columns, _to_block) as packed:
+    with Blocks.pack(limit_tasks(columns), _to_block) as packed:
         summary = packed.total(_summarise, _merge_summaries)
         if not summary or not summary["totals"]["train"]["n_rows"]:
             raise NoDataError("There are no training rows to fit a model on.")
-        counts, totals = summary["counts"], summary["totals"]
-        codes = {name: {level: code for code, level in enumerate(sorted(counts[name]))} for name in CATEGORICAL}
+        levels, totals = summary["levels"], summary["totals"]
+        codes = {name: {level: code for code, level in enumerate(sorted(levels[name]))} for name in CATEGORICAL}
 
         def with_codes(block: Block) -> Block:
             return block | {name: recode(*block[name], codes[name]) for name in CATEGORICAL}
 
-        n_tasks = 2 + totals["train"]["n_rows"] // _ROWS_WORTH_A_TASK
-        yield TrainingSet(packed.coalesce(n_tasks).map(with_codes), family, codes, counts, totals)
+        yield TrainingSet(packed.map(with_codes), family, codes, totals)
 
 
 def _to_block(batch: pa.RecordBatch) -> Block:
@@ -79,29 +72,18 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 
 def _summarise(block: Block) -> dict:
     training = block["fold"] != HELD_OUT
-    counts = {}
+    levels = {}
     for name in CATEGORICAL:
-        positions, levels = block[name]
-        counts[name] = Counter({levels[at]: n for at, n in _tally(positions[training]).items()})
-    for name in NUMERIC:
-        within_range = block[name][training].astype(float).clip(-_LARGEST_HALF_FLOAT, _LARGEST_HALF_FLOAT)
-        counts[name] = _tally(within_range.astype(np.float16).astype(np.float32))
+        positions, names = block[name]
+        levels[name] = {names[at] for at in np.unique(positions[training])}
     amounts = {"outcome": block["outcome"], "exposure": block["exposure"], "rate": block["outcome"] / block["exposure"]}
     totals = {
         part: {"n_rows": int(rows.sum())} | {name: float(values[rows].sum()) for name, values in amounts.items()}
         for part, rows in (("train", training), ("validation", ~training))
     }
-    return {"counts": counts, "totals": totals}
-
-
-def _tally(values: np.ndarray) -> Counter:
-    distinct, repeats = np.unique(values, return_counts=True)
-    return Counter(dict(zip(distinct.tolist(), repeats.tolist(), strict=True)))
+    return {"levels": levels, "totals": totals}
 
 
 def _merge_summaries(left: dict, right: dict) -> dict:
-    for name, counts in left["counts"].items():
-        counts.update(right["counts"][name])
-        if len(counts) > MAX_LEVELS:
-            raise TooLargeError(f"'{name}' has more than {MAX_LEVELS:,} levels; it is not a rating factor.")
-    return left | {"totals": add_up(left["totals"], right["totals"])}
+    levels = {name: found | right["levels"][name] for name, found in left["levels"].items()}
+    return {"levels": levels, "totals": add_up(left["totals"], right["totals"])}

@@ -1,18 +1,19 @@
 """Rows as numpy blocks on the executors, for fits that pass over the same rows many times.
 
-This is the one place that uses an RDD. A fit makes dozens of passes that each boil every
+This is the one place that uses an RDD. A fit makes up to thousands of passes that each boil every
 partition down to a few arrays. Over cached blocks such a pass needs no planning and no
-conversion of rows, and ``treeAggregate`` adds the arrays up in stages however many tasks there
+conversion of rows, and the executors add the arrays up in stages however many tasks there
 are. Tasks keep no state of their own, so Spark recomputes a lost block from its lineage.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 ROWS_PER_BLOCK = 40_000
@@ -33,9 +34,9 @@ def add_up(left, right):
 class Blocks:
     """Distributed blocks of rows. They are cached for the length of a ``with`` statement."""
 
-    def __init__(self, rdd: RDD):
+    def __init__(self, rdd: RDD, shared: Broadcast | None = None):
         self._rdd = rdd
-        self._replaced: list[RDD] = []
+        self._shared = shared
 
     @classmethod
     def pack(cls, rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block]) -> "Blocks":
@@ -53,38 +54,31 @@ class Blocks:
 
     def __exit__(self, *error) -> None:
         self._rdd.unpersist()
-        self._drop_replaced()
+        if self._shared:
+            self._shared.destroy()
 
     def map(self, change: Callable[[Block], Block]) -> "Blocks":
-        """Convert each block."""
-        return Blocks(self._rdd.map(change))
-
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace the cached blocks. The old ones stay until the next pass has made the new ones."""
-        self._replaced.append(self._rdd)
-        self._rdd = self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def coalesce(self, n_partitions: int) -> "Blocks":
-        """Use at most this many tasks per pass."""
-        return Blocks(self._rdd.coalesce(n_partitions)) if n_partitions < self._rdd.getNumPartitions() else self
+        """Convert each block. The function may hold a whole model, so it is sent once and not with every pass."""
+        shared = self._rdd.context.broadcast(cloudpickle.dumps(change))
+        return Blocks(self._rdd.mapPartitions(lambda blocks: map(pickle.loads(shared.value), blocks)), shared)
 
     def total(self, measure: Callable[[Block], Any], add: Callable = add_up):
         """One pass: measure every block and add up the results. None if there are no rows."""
-        n_partitions = self._rdd.getNumPartitions()
-        if not n_partitions:
-            return None
 
-        def merge(left, right):
-            return right if left is None else left if right is None else add(left, right)
+        def merge(results: Iterable) -> list:
+            results = iter(results)
+            return [reduce(add, results, first) for first in results]
 
-        depth = max(1, math.ceil(math.log(n_partitions, _RESULTS_PER_MERGE)))
-        result = self._rdd.treeAggregate(None, lambda sums, block: merge(sums, measure(block)), merge, depth)
-        self._drop_replaced()
-        return result
+        sums, n_results = self._rdd.mapPartitions(lambda blocks: merge(map(measure, blocks))), self._n_partitions
+        while n_results > _RESULTS_PER_MERGE:
+            n_results = math.ceil(n_results / _RESULTS_PER_MERGE)
+            keyed = sums.mapPartitionsWithIndex(lambda number, results: ((number, result) for result in results))
+            sums = keyed.partitionBy(n_results, int).values().mapPartitions(merge)
+        return next(iter(merge(sums.collect())), None)
 
-    def _drop_replaced(self) -> None:
-        while self._replaced:
-            self._replaced.pop().unpersist()
+    @cached_property
+    def _n_partitions(self) -> int:
+        return self._rdd.getNumPartitions()
 
 
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from ratewright.functions.features import CATEGORICAL, NUMERIC
+from ratewright.functions.features import CATEGORICAL, FEATURES, NUMERIC
 
 
 def terms_of(policies: list[dict], without: str | None = None) -> list[tuple[str, str]]:
@@ -60,13 +60,35 @@ class Glm:
         return np.exp(design(policies, self.terms) @ self.coefficients)
 
 
-def stump(left: np.ndarray, residual: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
-    """The gain of a split and each row's step, with L1 and L2 penalty 0.1 and steps bounded at 0.7."""
-    pull, mass = (np.array([values[left].sum(), values[~left].sum()]) for values in (residual, weight))
-    pull, mass = np.sign(pull) * np.maximum(np.abs(pull) - 0.1, 0), mass + 0.1
-    step = np.clip(pull / mass, -0.7, 0.7)
-    shared = (pull.sum() - mass @ step) / mass.sum()
-    return np.sum(pull * step - mass * step**2 / 2), np.where(left, *step) + shared
+def boosted_means(policies: list[dict], codes: dict, target: str, n_trees: int, min_rows: int) -> np.ndarray:
+    """Textbook Newton boosting with the usual settings: one tree after the other, trying every cut of every leaf."""
+    columns = np.array([[coded(row, codes)[name] for name in FEATURES] for row in policies], float).T
+    y, draw = np.divide(*outcomes(policies, target)), np.random.default_rng(42)
+    mean = np.full(len(y), y.mean())
+
+    def step_and_gain(rows: np.ndarray) -> tuple[float, float]:
+        if target == "frequency":
+            slope, curvature = np.sum(y[rows] - mean[rows]), np.sum(mean[rows] * math.exp(0.7))
+        else:
+            slope, curvature = np.sum(y[rows] / mean[rows] - 1), np.sum(y[rows] / mean[rows])
+        slope = math.copysign(max(abs(slope) - 0.1, 0), slope)
+        return slope / (curvature + 0.1), slope**2 / (curvature + 0.1)
+
+    def best_split(rows: np.ndarray, features: np.ndarray) -> tuple:
+        sides = (column[rows] <= value for column in features for value in np.unique(column[rows]))
+        halves = [(rows[left], rows[~left]) for left in sides if min_rows <= left.sum() <= len(rows) - min_rows]
+        gains = [np.float32(step_and_gain(a)[1] + step_and_gain(b)[1] - step_and_gain(rows)[1]) for a, b in halves]
+        return (max(gains), halves[np.argmax(gains)]) if gains and max(gains) > 0 else (0, (rows,))
+
+    for _ in range(n_trees):
+        features, leaves = columns[np.sort(draw.permutation(15)[:12])], [np.arange(len(y))]
+        for _ in range(4):
+            offers = sorted(((*best_split(rows, features), rows) for rows in leaves), key=lambda offer: -offer[0])
+            room = 15 - len(leaves)
+            leaves = [half for _, halves, _ in offers[:room] for half in halves] + [rows for *_, rows in offers[room:]]
+        for rows in leaves:
+            mean[rows] *= math.exp(0.05 * step_and_gain(rows)[0])
+    return mean
 
 
 def coded(row: dict, codes: dict) -> dict:
