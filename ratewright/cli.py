@@ -19,14 +19,19 @@ OPTION_HELP = {
     "warehouse": "folder for tables, models and reports; without it nothing is kept",
     "models": "warehouse or folder with the saved models; by default the source",
     "combination": "frequency and severity method, such as 'GLM x GBM'; by default the one that quotes use",
-    "unreliable_up_to": "highest policy id whose claim count is taken from the claim records",
+    "unreliable_up_to": "highest policy id whose claim count is taken from the claim records; a warehouse keeps its own",
     "policy_files": "policy CSV file, folder or glob",
     "claim_files": "claim CSV file, folder or glob",
     "strict": "exit with an error if a data test fails",
     "tuned": "use the settings that boost_parameter_search left in the warehouse",
     "files_per_batch": "most input files per micro-batch",
     "follow": "keep running and wait for new files",
-    "max_inline_levels": "number of levels from which codes are joined instead of looked up",
+    "mode": "'strict' to refuse claims of unknown policies, 'quarantine' to set them aside",
+    "thresholds": "values of unreliable-up-to to compare",
+    "low_share": "share of the portfolio in the tier LOW",
+    "high_share": "share of the portfolio below the tier HIGH",
+    "low_limit": "premium at which LOW ends, instead of a share",
+    "high_limit": "premium at which HIGH begins, instead of a share",
     "patience": "trees without a lower loss after which the search ends",
     "size": "policies per model",
     "n": "policies per region",
@@ -86,4 +91,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, action=argparse.BooleanOptionalAction, default=default, help=description)
         else:
             note = "" if parameter.default is None else f" (default: {parameter.default})"
-            command.add_argument(option, type=value_type, default=parameter.default, help=description + note)
+            nargs = "+" if isinstance(parameter.default, tuple) else None
+            command.add_argument(option, type=value_type, nargs=nargs, default=parameter.default, help=description + note)

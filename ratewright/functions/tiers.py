@@ -1,14 +1,18 @@
 """Risk tiers."""
 
-# The premium in euros at which each tier ends; the top tier has no limit.
+from collections.abc import Mapping
+
+from ratewright.functions.sql import double
+
+# The premium in euros at which each tier ends, unless a tariff has limits of its own; the top tier has no limit.
 TIER_LIMITS = {"LOW": 100.0, "MEDIUM": 200.0}
 TOP_TIER = "HIGH"
 TIER_COUNT_COLUMNS = {tier: f"n_{tier.lower()}_risk" for tier in (*TIER_LIMITS, TOP_TIER)}
 
 
-def risk_tier(premium: str) -> str:
+def risk_tier(premium: str, limits: Mapping[str, float] = TIER_LIMITS) -> str:
     """The tier of an unrounded premium; null if there is no premium."""
-    bounded = " ".join(f"WHEN {premium} < {limit}D THEN '{tier}'" for tier, limit in TIER_LIMITS.items())
+    bounded = " ".join(f"WHEN {premium} < {double(limit)} THEN '{tier}'" for tier, limit in limits.items())
     return f"CASE {bounded} WHEN {premium} IS NOT NULL THEN '{TOP_TIER}' END"
 
 

@@ -2,9 +2,9 @@
 
 from ratewright.plans import cycles, housekeeping
 from ratewright.plans.ingest import load, updates
-from ratewright.plans.marts import audits, experience, layers, profiles, quality, staging
+from ratewright.plans.marts import audits, experience, layers, profiles, quality, release, staging
 from ratewright.plans.pricing import evaluation, explanations, lift, portfolio, scoring, selection
-from ratewright.plans.quoting import calls, requests, traffic
+from ratewright.plans.quoting import calls, requests, tiers, traffic
 from ratewright.plans.training import boosted, contest, encoding, linear, samples
 from ratewright.streaming import claims, deliveries, quotes
 
@@ -12,12 +12,15 @@ TOPICS = {
     "Whole runs": (
         cycles.files_to_checked_marts,
         cycles.retrain_and_quote,
+        updates.deliveries_to_premiums,
+        cycles.repair_threshold_study,
     ),
     "Loading": (
         load.ingest_policy_files,
         load.ingest_claim_files,
         load.load_raw_tables,
         load.load_csv_files,
+        load.stored_raw_rows,
         load.duplicate_policy_ids,
         updates.policy_delivery_upsert,
         updates.policy_claims_refresh,
@@ -30,6 +33,8 @@ TOPICS = {
         layers.mart_sev_features,
         layers.build_feature_marts,
         quality.data_quality_suite,
+        release.release_marts,
+        release.release_checked_marts,
     ),
     "Data reports": (
         profiles.profile_policies,
@@ -104,6 +109,7 @@ TOPICS = {
         requests.quote_features,
         requests.quote_batch,
         requests.quote_batch_summary,
+        tiers.reset_tiers_and_quote,
         calls.quote_single_calls,
         calls.quote_batch_calls,
         traffic.quote_unseen_levels,

@@ -1,12 +1,13 @@
 """A tariff: frequency and severity models, and the pairing of them that quotes use."""
 
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
 from ratewright.errors import MissingModelError, PricingError
 from ratewright.functions.features import CATEGORICAL, FEATURES
+from ratewright.functions.tiers import TIER_LIMITS
 from ratewright.models.linear import LinearModel
 from ratewright.models.trees import Node, TreeModel
 
@@ -46,10 +47,15 @@ def annual_premium(combination: str) -> str:
 
 @dataclass(frozen=True)
 class Tariff:
-    """Some or all of the four models, by score column."""
+    """Some or all of the four models, by score column, and the premiums at which the risk tiers end."""
 
     models: dict[str, LinearModel | TreeModel]
     combination: str = DEFAULT_COMBINATION
+    tier_limits: dict[str, float] = field(default_factory=TIER_LIMITS.copy)
+
+    def __post_init__(self):
+        if not self.tier_limits["LOW"] <= self.tier_limits["MEDIUM"]:
+            raise PricingError(f"Tier limits must not fall: {self.tier_limits}.")
 
     def require(self, scores: Iterable[str]) -> "Tariff":
         """Raise ``MissingModelError`` unless the models of these columns are here."""
@@ -72,6 +78,7 @@ class Tariff:
         }
         return {
             "combination": self.combination,
+            "tier_limits": self.tier_limits,
             "features": FEATURES,
             "categorical_features": CATEGORICAL,
             "node_fields": Node._fields,
@@ -87,4 +94,5 @@ class Tariff:
                 return LinearModel(**model)
             return TreeModel([[Node(*node) for node in tree] for tree in model["trees"]], model["codes"])
 
-        return cls({name: restore(model) for name, model in saved["models"].items()}, saved["combination"])
+        models = {name: restore(model) for name, model in saved["models"].items()}
+        return cls(models, saved["combination"], saved.get("tier_limits", TIER_LIMITS))

@@ -1,6 +1,6 @@
 """Typed rows from the lines of CSV files that each have their own column order."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,17 +14,19 @@ IS_HEADER = "line_no = 1"
 MISSING_VALUES = ("", "NA")
 
 
-def parse_lines(lines: DataFrame, columns: Mapping[str, str], headers: DataFrame | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, columns: Mapping[str, str], headers: DataFrame | None = None, required: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-empty data line: file_name, line_no, the declared columns, problem, evidence.
 
-    ``problem`` says why a line cannot be used, and ``evidence`` then holds the line. Columns are found
-    by the names in line 1 of the file, which is looked up in ``headers`` if given. The lines are
-    not grouped by file, so a large file is parsed by as many tasks as read it.
+    ``problem`` says why a line cannot be used, such as a missing ``required`` value, and ``evidence`` then
+    holds the line. Columns are found by the names in line 1 of the file, which is looked up in ``headers``
+    if given. The lines are not grouped by file, so a large file is parsed by as many tasks as read it.
     """
     layouts = _layouts((lines if headers is None else headers).where(IS_HEADER), columns)
     data = lines.where(rf"NOT {IS_HEADER} AND line_text NOT IN ('', '\r')")
     data = data.selectExpr("file_name", "line_no", f"{without_carriage_return('line_text')} AS line")
-    split = lookup_join(data, layouts, ["file_name"]).selectExpr("*", f"{csv_fields('line')} AS fields")
+    split = lookup_join(data, layouts, "file_name", "line_no").selectExpr("*", f"{csv_fields('line')} AS fields")
 
     fields = {name: f"get(fields, at_{name})" for name in columns}
     texts = {name: f"IF({field} IN {MISSING_VALUES}, NULL, {field})" for name, field in fields.items()}
@@ -36,6 +38,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], headers: DataFrame
         WHEN n_fields IS NULL THEN 'no usable header'
         WHEN size(fields) != n_fields THEN 'wrong number of fields'
         {" ".join(unreadable)}
+        {" ".join(f"WHEN {name} IS NULL THEN 'no {name}'" for name in required)}
     END"""
     checked = typed.selectExpr("file_name", "line_no", *columns, f"{problem} AS problem", "line")
     return checked.selectExpr("* EXCEPT (line)", "IF(problem IS NULL, NULL, line) AS evidence")

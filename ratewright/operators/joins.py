@@ -1,33 +1,39 @@
-"""Left joins that stay cheap when one side is small or one key holds a large share of the rows."""
-
-from collections.abc import Sequence
+"""Left joins in which one key may hold a large share of all rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ratewright.operators.sizing import input_bytes
-from ratewright.sources.scratch import materialize
-
-# Spark's default for spark.sql.autoBroadcastJoinThreshold.
-_KNOWN_TO_BE_SMALL = 10 << 20
+MAX_BROADCAST_BYTES = 8 << 20
+_SLICES_PER_PARTITION = 8
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left join a derived table that has at most one row per key.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join a table with one row per key that is usually small, such as file headers or levels.
 
-    Unless the lookup side is known to be small, it is written out first, for two reasons. Spark
-    then checks its true size against the broadcast threshold, so ``rows`` is not shuffled at all
-    when the lookup turns out small. And when it is large, both sides reach the join as plain
-    shuffles, the only shape in which adaptive execution splits a hot key over many tasks.
+    It is broadcast once it is measured and found small, so ``rows`` is not shuffled. Otherwise
+    ``salted_join`` gives the same result.
     """
-    if input_bytes(lookup) > _KNOWN_TO_BE_SMALL:
-        lookup = materialize(lookup)
-    return rows.join(lookup, list(key), "left")
+    n_bytes = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if n_bytes > MAX_BROADCAST_BYTES:
+        return salted_join(rows, lookup, key, spread)
+    return rows.join(F.broadcast(lookup), key, "left")
 
 
-def join_changes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left join a large table to a batch of changes; both have at most one row per key.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join ``table``, whose rows with equal keys must be copies. ``rows`` is read three times.
 
-    Spark cannot broadcast the left side of a left join. Narrowing the table to the changed keys
-    first lets it use a small batch as a filter in the scan, instead of shuffling the whole table.
+    A key with more than an eighth of a shuffle partition's rows is cut into slices of that size by a hash
+    of ``spread``, and its table row is repeated for each slice. There cannot be more than eight such keys
+    per partition, so their list is broadcast. Null keys match nothing and are spread too.
     """
-    return changes.join(stored.join(changes.select(*key), list(key), "left_semi"), list(key), "left")
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_slice = 1 + rows.count() // (_SLICES_PER_PARTITION * n_partitions)
+    sizes = rows.groupBy(F.col(key).alias("hot_key")).count().where(f"count > {per_slice}")
+    hot = F.broadcast(sizes.selectExpr("hot_key", f"int(ceil(count / {per_slice})) AS n_slices"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, F.expr(f"{key} <=> hot_key"), "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+    dealt = salted(rows, f"pmod(hash({spread}), coalesce(n_slices, 1))")
+    repeated = salted(table, "explode(sequence(0, coalesce(n_slices, 1) - 1))").dropDuplicates([key, "salt"])
+    return dealt.join(repeated, [key, "salt"], "left").drop("salt")

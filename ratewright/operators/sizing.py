@@ -1,33 +1,21 @@
-"""Fitting the number of tasks to very small and very large inputs."""
+"""Fitting the number of tasks to the work."""
 
 from pyspark.sql import DataFrame
 
-# Spark's default for spark.sql.files.openCostInBytes: it splits no scan more finely than this.
-_SMALLEST_SCAN_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 400 << 10
-_MAX_PARTIAL_RESULTS = 10_000
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that the plan reads, known without running it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(at).computeStats().sizeInBytes())) for at in range(inputs.size()))
+_TASKS_PER_CORE = 16
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal the rows out before very heavy work, if their scan would leave most cores idle.
-
-    An input of more than a few megabytes per core is never shuffled for this.
-    """
-    n_bytes = input_bytes(rows)
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 2 + n_bytes // _BYTES_WORTH_A_TASK)
-    n_splits = 1 + n_bytes // _SMALLEST_SCAN_SPLIT
-    return rows.repartition(n_tasks, unique_key) if n_tasks >= 2 * n_splits else rows
+    """Deal narrow rows out evenly before very heavy work. Adaptive execution sizes the partitions."""
+    return rows.hint("rebalance", unique_key)
 
 
 def limit_tasks(rows: DataFrame) -> DataFrame:
-    """Let a huge input be read by fewer, longer tasks, without a shuffle.
+    """Let a huge input be read by a few tasks per core, without a shuffle.
 
     Use it before a sketch or a top list: every task sends one on, and a single task merges them all.
     """
-    return rows.coalesce(_MAX_PARTIAL_RESULTS)
+    spark = rows.sparkSession
+    # A cluster that grows on demand has few cores at first, but its shuffle setting shows its full size.
+    n_cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.coalesce(_TASKS_PER_CORE * n_cores)

@@ -1,9 +1,13 @@
 """Loading delivered files into the raw tables ``raw_freq`` and ``raw_sev``.
 
 Nothing is cleaned here. Every non-empty data line ends up either in the table or in its
-quarantine, with file, line number and problem.
+quarantine, with file, line number and problem. Beside the delivered columns, a stored row has
+``load_no``, the table version that added it after the first load, and a policy has ``claimnb_reported``,
+its count before an unreliable one was zeroed, and ``origin``: 'kept' until a correction is merged.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.numbers import finite
@@ -13,46 +17,86 @@ from ratewright.operators.csv_lines import parse_lines
 from ratewright.operators.joins import lookup_join
 from ratewright.operators.small import small_frame, totals
 from ratewright.plans.marts.profiles import value_range
-from ratewright.plans.marts.staging import UNRELIABLE_UP_TO, flag_unreliable_counts
+from ratewright.plans.marts.staging import UNRELIABLE_UP_TO, flag_unreliable_counts, repair_threshold
 from ratewright.sources.csv_files import read_lines
 from ratewright.sources.reports import report
 from ratewright.sources.schemas import CLAIM, POLICY
 from ratewright.sources.tables import read_source
 from ratewright.sources.warehouse import Table, Warehouse
 
+DELIVERED_POLICY = ("file_name", "line_no", *POLICY, "claimnb_corrupted")
 _LOAD_REPORT = (
     "table_name string, n_files bigint, n_written bigint, n_quarantined bigint, n_policies bigint, n_flagged bigint"
 )
 
 
 def parse_policies(
-    lines: DataFrame, unreliable_up_to: int = UNRELIABLE_UP_TO, headers: DataFrame | None = None
+    lines: DataFrame,
+    unreliable_up_to: int = UNRELIABLE_UP_TO,
+    load_no: int = 0,
+    headers: DataFrame | None = None,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Typed policies with unreliable counts flagged, and the unusable lines with their ``problem``."""
-    return flag_unreliable_counts(parse_lines(lines, POLICY, headers), unreliable_up_to)
+    """Rows for ``raw_freq``: typed policies with unreliable counts flagged, and unusable lines with their problem."""
+    return _as_raw_policies(parse_lines(lines, POLICY, headers, required), unreliable_up_to, load_no)
+
+
+def parse_claims(lines: DataFrame, load_no: int = 0) -> DataFrame:
+    """Rows for ``raw_sev``: typed claims, and unusable lines with their problem."""
+    return parse_lines(lines, CLAIM).selectExpr("*", f"{load_no} AS load_no")
+
+
+def file_names(lines: DataFrame) -> DataFrame:
+    """The files that the lines belong to."""
+    return lines.select("file_name").distinct()
+
+
+def replace_raw_policies(lines: DataFrame, store: Warehouse, unreliable_up_to: int) -> Table:
+    """Replace ``raw_freq`` with the content of policy lines. Later jobs on it use the same id threshold."""
+    rows = parse_policies(lines, unreliable_up_to)
+    return store["raw_freq"].replace(rows, files=file_names(lines), unreliable_up_to=unreliable_up_to)
+
+
+def replace_raw_claims(lines: DataFrame, store: Warehouse) -> Table:
+    """Replace ``raw_sev`` with the content of claim lines."""
+    return store["raw_sev"].replace(parse_claims(lines), files=file_names(lines))
 
 
 def replace_raw_tables(policies: DataFrame, claims: DataFrame, store: Warehouse, unreliable_up_to: int) -> None:
     """Replace both raw tables with the content of policy lines and claim lines."""
     side_by_side(
-        store.spark,
-        lambda: store["raw_freq"].replace(parse_policies(policies, unreliable_up_to)),
-        lambda: store["raw_sev"].replace(parse_lines(claims, CLAIM)),
+        store.spark, lambda: replace_raw_policies(policies, store, unreliable_up_to), lambda: replace_raw_claims(claims, store)
     )
 
 
+def start_raw_policies(source: str, store: Warehouse, unreliable_up_to: int | None, anew: bool = False) -> None:
+    """Fill ``raw_freq`` from the source's table of policies, if the warehouse lacks it or with ``anew``."""
+    if store["raw_freq"].version() and not anew:
+        repair_threshold(store.spark, store.root, unreliable_up_to)
+        return
+    threshold = unreliable_up_to if anew else repair_threshold(store.spark, source, unreliable_up_to)
+    rows = _as_raw_policies(_without_lines(read_source(store.spark, source, "policies")), threshold, 0)
+    store["raw_freq"].replace(rows, ["idpol"], unreliable_up_to=threshold)
+
+
+def start_raw_claims(source: str, store: Warehouse, anew: bool = False) -> None:
+    """Fill ``raw_sev`` from the source's table of claims, if the warehouse lacks it or with ``anew``."""
+    if anew or not store["raw_sev"].version():
+        store["raw_sev"].replace(_without_lines(read_source(store.spark, source, "claims")).selectExpr("*", "0 AS load_no"))
+
+
 def ingest_policy_files(
     spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int = UNRELIABLE_UP_TO
 ) -> DataFrame:
     """Replace the raw policy table with the delivered policy files, flagging unreliable claim counts."""
-    parsed = parse_policies(read_source(spark, source, "policy_lines"), unreliable_up_to)
-    return Warehouse(spark, warehouse)["raw_freq"].replace(parsed).read()
+    lines = read_source(spark, source, "policy_lines")
+    return replace_raw_policies(lines, Warehouse(spark, warehouse), unreliable_up_to).read().select(*DELIVERED_POLICY)
 
 
 def ingest_claim_files(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the raw claim table with the delivered claim files."""
-    parsed = parse_lines(read_source(spark, source, "claim_lines"), CLAIM)
-    return Warehouse(spark, warehouse)["raw_sev"].replace(parsed).read()
+    lines = read_source(spark, source, "claim_lines")
+    return replace_raw_claims(lines, Warehouse(spark, warehouse)).read().drop("load_no")
 
 
 def load_raw_tables(
@@ -75,6 +119,16 @@ def load_csv_files(
     return _load_and_report(policies, claims, Warehouse(spark, warehouse), unreliable_up_to)
 
 
+def stored_raw_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Both raw tables of a warehouse as one, each row with its table and the name of the file it came from."""
+    store = Warehouse(spark, warehouse)
+    # Files on disk are stored by their address, in which a plus sign is no space.
+    file_name = "coalesce(try_url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B')), file_name) AS file_name"
+    policies = store["raw_freq"].read().selectExpr("'raw_freq' AS table_name", file_name, *POLICY, "claimnb_corrupted")
+    claims = store["raw_sev"].read().selectExpr("'raw_sev' AS table_name", file_name, *CLAIM)
+    return policies.unionByName(claims, allowMissingColumns=True)
+
+
 def duplicate_policy_ids(spark: SparkSession, source: str) -> DataFrame:
     """Policy ids that were delivered more than once, with the number of conflicting versions."""
     deliveries = ingest_policy_files(spark, source).where("idpol IS NOT NULL")
@@ -87,7 +141,17 @@ def duplicate_policy_ids(spark: SparkSession, source: str) -> DataFrame:
         "min(file_name) AS first_file",
         "max(file_name) AS last_file",
     )
-    return lookup_join(deliveries, repeated, ["idpol"]).where("is_repeated").groupBy("idpol").agg(*figures)
+    return lookup_join(deliveries, repeated, "idpol", "line_no").where("is_repeated").groupBy("idpol").agg(*figures)
+
+
+def _as_raw_policies(policies: DataFrame, unreliable_up_to: int, load_no: int) -> DataFrame:
+    marked = policies.selectExpr("*", "claimnb AS claimnb_reported", "'kept' AS origin", f"{load_no} AS load_no")
+    return flag_unreliable_counts(marked, unreliable_up_to)
+
+
+def _without_lines(rows: DataFrame) -> DataFrame:
+    no_line = "string(NULL) AS file_name", "bigint(NULL) AS line_no"
+    return rows.selectExpr(*no_line, "*", "string(NULL) AS problem", "string(NULL) AS evidence")
 
 
 def _load_and_report(policies: DataFrame, claims: DataFrame, store: Warehouse, unreliable_up_to: int) -> DataFrame:
@@ -100,8 +164,8 @@ def _load_and_report(policies: DataFrame, claims: DataFrame, store: Warehouse, u
     claim_figures = ("0 AS n_flagged", *value_range(_if_written("claimamount"), "amount"))
     profiles = side_by_side(
         store.spark,
-        lambda: {"table_name": "raw_freq"} | _profile(policies, store["raw_freq"], *policy_figures),
-        lambda: {"table_name": "raw_sev"} | _profile(claims, store["raw_sev"], *claim_figures),
+        lambda: {"table_name": "raw_freq"} | _profile(store["raw_freq"], *policy_figures),
+        lambda: {"table_name": "raw_sev"} | _profile(store["raw_sev"], *claim_figures),
     )
     report(store, "load", {"tables": profiles})
     return small_frame(store.spark, profiles, _LOAD_REPORT)
@@ -111,7 +175,7 @@ def _if_written(value: str) -> str:
     return f"IF(problem IS NULL, {value}, NULL)"
 
 
-def _profile(lines: DataFrame, table: Table, *figures: str) -> dict:
+def _profile(table: Table, *figures: str) -> dict:
     counts = (
         "count_if(problem IS NULL) AS n_written",
         "count(problem) AS n_quarantined",
@@ -119,7 +183,7 @@ def _profile(lines: DataFrame, table: Table, *figures: str) -> dict:
     )
     files, rows = side_by_side(
         table.spark,
-        lambda: totals(lines, "count(DISTINCT file_name) AS n_files"),
+        lambda: totals(table.files(), "count(*) AS n_files"),
         lambda: totals(table.read_all(), *counts, *figures),
     )
     return files | rows

@@ -1,20 +1,25 @@
-"""Later deliveries, merged into stored tables without rebuilding them.
+"""Later deliveries, merged into a warehouse's raw tables and the layers above them.
 
-Both jobs write only the rows that change. They build their starting table on the first run in a
-warehouse, and can be run again at any time: what has been applied is not applied twice.
+A raw table that the warehouse lacks is first filled from the source. After that, the work follows the
+size of the change: files that were applied are not parsed again, and only touched policies are recomputed.
 """
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.sql import double
+from ratewright.functions.sql import double, exprs
+from ratewright.models.tariff import Tariff, annual_premium, scores_of
+from ratewright.operators.caching import cached
 from ratewright.operators.concurrency import side_by_side
-from ratewright.operators.csv_lines import parse_lines
-from ratewright.operators.joins import join_changes
+from ratewright.operators.joins import lookup_join
 from ratewright.operators.ranking import top_per_group
-from ratewright.plans.ingest.load import parse_policies
-from ratewright.plans.marts.layers import attach_claims, claim_totals, policy_claim_columns
-from ratewright.plans.marts.staging import UNRELIABLE_UP_TO, claim_cap, clean_claims, raw_policies, stg_policies
-from ratewright.sources.schemas import CLAIM, POLICY
+from ratewright.plans.ingest.load import file_names, parse_claims, parse_policies, start_raw_claims, start_raw_policies
+from ratewright.plans.marts.layers import Inputs, count_claim_records, stage_marts
+from ratewright.plans.training.samples import rated
+from ratewright.sources.model_store import load_tariff
+from ratewright.sources.schemas import POLICY
 from ratewright.sources.tables import read_source
 from ratewright.sources.warehouse import Table, Warehouse
 
@@ -27,85 +32,133 @@ _CLAIM_FIGURES = (
     "avg_claim_amount",
     "max_claim_amount",
     "n_large_claims",
-    "n_new_claims",
 )
 
 
 def policy_delivery_upsert(
-    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int = UNRELIABLE_UP_TO
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
 ) -> DataFrame:
     """Merge delivered corrections and new policies into the raw policies; the last delivery wins.
 
-    The table ``current_policies`` remembers the file and line behind each row, so files may be
-    applied in any order. Bad lines and lines without an id stay in the quarantine of ``policy_deliveries``.
+    ``raw_freq`` remembers the file and line behind each row, so files may be applied in any order.
+    Bad lines and lines without an id go to its quarantine.
     """
-    policies, lines = raw_policies(spark, source, unreliable_up_to), read_source(spark, source, "policy_lines")
-    store = Warehouse(spark, warehouse)
-    current, deliveries = store["current_policies"], store["policy_deliveries"]
-
-    def start() -> None:
-        if not current.version():
-            provenance = ("'kept' AS origin", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
-            current.replace(policies.selectExpr("*", *provenance))
-
-    def receive() -> None:
-        problem = "coalesce(problem, IF(idpol IS NULL, 'no idpol', NULL)) AS problem"
-        deliveries.replace(parse_policies(lines, unreliable_up_to).selectExpr("* EXCEPT (problem)", problem))
-
-    side_by_side(spark, start, receive)
-    latest = top_per_group(deliveries.read(), ["idpol"], "file_name DESC, line_no DESC")
-    stored = current.read().selectExpr("idpol", "origin", "struct(file_name, line_no) AS applied")
-    changes = (
-        join_changes(latest, stored, ["idpol"])
-        .where("applied.file_name IS NULL OR struct(file_name, line_no) > applied")
-        .selectExpr(
-            *POLICY,
-            "claimnb_corrupted",
-            "IF(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin",
-            "file_name",
-            "line_no",
+    lines, store = read_source(spark, source, "policy_lines"), Warehouse(spark, warehouse)
+    start_raw_policies(source, store, unreliable_up_to)
+    apply_policy_files(lines, store)
+    return store["raw_freq"].read().select(*POLICY, "claimnb_corrupted", "origin")
+
+
+def policy_claims_refresh(
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
+) -> DataFrame:
+    """Book late claim files and bring the stored policy-claims table up to date, as a rebuild would."""
+    lines, store = read_source(spark, source, "claim_lines"), Warehouse(spark, warehouse)
+    side_by_side(spark, lambda: start_raw_policies(source, store, unreliable_up_to), lambda: start_raw_claims(source, store))
+    refresh_policy_claims(store)
+    apply_claim_files(lines, store)
+    refresh_policy_claims(store)
+    late = count_claim_records(store["raw_sev"].read().where("load_no > 0"))
+    figures = store["int_policy_claims"].read().join(late, "policy_id", "left")
+    return figures.selectExpr(*_CLAIM_FIGURES, "coalesce(n_claim_records, 0) AS n_new_claims")
+
+
+def deliveries_to_premiums(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    models: str | None = None,
+    unreliable_up_to: int | None = None,
+) -> DataFrame:
+    """Carry new policy and claim files through the raw tables and marts to a repriced portfolio.
+
+    The table ``premiums`` shows each policy's premium beside the one it had before this job's first delivery.
+    """
+    tariff, store = load_tariff(spark, models or source), Warehouse(spark, warehouse)
+    policy_lines, claim_lines = read_source(spark, source, "policy_lines"), read_source(spark, source, "claim_lines")
+    side_by_side(spark, lambda: start_raw_policies(source, store, unreliable_up_to), lambda: start_raw_claims(source, store))
+    opening, premiums = store["opening_premiums"], store["premiums"]
+    loads = [store[name].state()[0] for name in ("raw_freq", "raw_sev")]
+    if opening.notes().get("loads") != loads:
+        refresh_marts(store)
+        opening.replace(_annual_premiums(store, tariff, "previous_premium"), loads=loads)
+
+    side_by_side(spark, lambda: apply_policy_files(policy_lines, store), lambda: apply_claim_files(claim_lines, store))
+    notes = {"built_from": refresh_marts(store), "tariff": hashlib.sha256(json.dumps(tariff.to_json()).encode()).hexdigest()}
+    if premiums.notes() != notes:
+        rows = store["mart_freq_features"].read().select("policy_id", "claim_nb", "exposure")
+        costs = store["mart_sev_features"].read().select("policy_id", "avg_claim_amount")
+        for more in (costs, _annual_premiums(store, tariff, "annual_premium"), opening.read()):
+            rows = rows.join(more, "policy_id", "left")
+        premiums.replace(rows, **notes)
+    return premiums.read()
+
+
+def apply_policy_files(lines: DataFrame, store: Warehouse) -> None:
+    """Merge the files that ``raw_freq`` hasn't had yet into it."""
+    table = store["raw_freq"]
+    if (lines := _not_applied(lines, table)).isEmpty():
+        return
+    parsed = parse_policies(lines, table.notes()["unreliable_up_to"], table.version() + 1, required=["idpol"])
+    with cached(parsed):
+        usable = parsed.where("problem IS NULL")
+        stored = table.matching(usable.select("idpol")).groupBy("idpol")
+        stored = stored.agg(*exprs("max(origin) AS earlier", "max(IF(load_no > 0, (file_name, line_no), NULL)) AS applied"))
+        changes = (
+            top_per_group(usable, ["idpol"], "file_name DESC, line_no DESC")
+            .join(stored, "idpol", "left")
+            .where("applied IS NULL OR (file_name, line_no) > applied")
+            .selectExpr("* EXCEPT (origin)", "IF(earlier IN ('kept', 'updated'), 'updated', 'inserted') AS origin")
         )
-    )
-    return current.upsert(changes, ["idpol"]).read().drop("file_name", "line_no")
+        rows = changes.select(parsed.columns).union(parsed.where("problem IS NOT NULL"))
+        table.upsert(rows, ["idpol"], files=file_names(lines))
+
 
+def apply_claim_files(lines: DataFrame, store: Warehouse) -> None:
+    """Add the claims of the files that ``raw_sev`` hasn't had yet."""
+    table = store["raw_sev"]
+    if not (lines := _not_applied(lines, table)).isEmpty():
+        table.append(parse_claims(lines, table.version() + 1), files=file_names(lines))
 
-def policy_claims_refresh(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the stored policy-claims table up to date with late claim files, as a rebuild would.
 
-    New lines are first booked in ``late_claims``. They move the claim cap, so besides their own
-    policies, those with a claim above the old or the new cap are recomputed. All others stay.
-    The source's policies and booked claims must be those that the table started from.
+def refresh_policy_claims(store: Warehouse) -> Inputs:
+    """Bring ``int_policy_claims`` up to date with the warehouse's raw tables, which are returned.
+
+    Unless a raw table was loaded anew, only touched policies are recomputed: those with a changed row or a
+    new claim and, since new claims move the cap, those with a claim above the old or the new one.
     """
-    policies, claims = stg_policies(spark, source), read_source(spark, source, "claims")
-    lines, store = read_source(spark, source, "claim_lines"), Warehouse(spark, warehouse)
-    table, ledger = store["current_policy_claims"], store["late_claims"]
-
-    def start() -> None:
-        if not table.version():
-            cap = claim_cap(claims)
-            rows = attach_claims(policies, clean_claims(claims, cap))
-            table.replace(rows.selectExpr("*", "0L AS n_new_claims"), cap=cap, merged_load=0)
-
-    def book() -> tuple[DataFrame, float]:
-        late = _book_new_lines(ledger, parse_lines(lines, CLAIM)).read().select(*CLAIM, "load_no")
-        together = claims.selectExpr("*", "0 AS load_no").union(late)
-        return together, claim_cap(together)
-
-    _, (all_claims, cap) = side_by_side(spark, start, book)
-    before = table.notes()
-    touched = f"last_load > {before['merged_load']}"
-    if cap != before["cap"]:
-        touched += f" OR raw_max > {double(min(cap, before['cap']))}"
-    new_totals = claim_totals(
-        clean_claims(all_claims, cap, "load_no"), "max(load_no) AS last_load", "count_if(load_no > 0) AS n_late"
-    )
-    changes = policy_claim_columns(table.read().join(new_totals.where(touched), "policy_id"), "n_late AS n_new_claims")
-    return table.upsert(changes, ["policy_id"], cap=cap, merged_load=ledger.version()).read().select(*_CLAIM_FIGURES)
-
-
-def _book_new_lines(ledger: Table, parsed: DataFrame) -> Table:
-    """Append the lines that the ledger doesn't hold yet, numbered by the load that brought them."""
-    n_loads, line = ledger.version(), ["file_name", "line_no"]
-    if n_loads:
-        parsed = parsed.join(ledger.read_all().select(*line), line, "left_anti")
-    return ledger.append(parsed.selectExpr("*", f"{n_loads + 1} AS load_no"))
+    inputs, table = Inputs.read(store.spark, store.root), store["int_policy_claims"]
+    before = table.notes().get("built_from")
+    if before == inputs.lineage:
+        return inputs
+    if not before or any(before[name][0] != inputs.lineage[name][0] for name in ("policies", "claims")):
+        table.replace(inputs.joined(), ["policy_id"], **inputs.notes())
+        return inputs
+    is_touching, old_cap = f"load_no > {before['claims'][1]}", table.notes()["cap"]
+    if inputs.cap != old_cap:
+        is_touching += f" OR claimamount > {double(min(inputs.cap, old_cap))}"
+    changed = store["raw_freq"].read().where(f"load_no > {before['policies'][1]}").select("idpol")
+    with cached(changed.union(store["raw_sev"].read().where(is_touching).select("idpol")).distinct()) as touched:
+        # Counting fills the cache, and so tells the joins how few the ids are.
+        touched.count()
+        table.upsert(inputs.joined(touched), ["policy_id"], replacing=touched.toDF("policy_id"), **inputs.notes())
+    return inputs
+
+
+def refresh_marts(store: Warehouse) -> dict:
+    """Bring all layers up to date with the warehouse's raw tables, and return what they now rest on."""
+    inputs = refresh_policy_claims(store)
+    if any(store[name].notes().get("built_from") != inputs.lineage for name in ("mart_freq_features", "mart_sev_features")):
+        for draft in stage_marts(store["int_policy_claims"].read(), inputs, store):
+            draft.publish()
+    return inputs.lineage
+
+
+def _not_applied(lines: DataFrame, table: Table) -> DataFrame:
+    applied = table.files().distinct().selectExpr("file_name", "true AS is_applied")
+    return lookup_join(lines, applied, "file_name", "line_no").where("is_applied IS NULL").drop("is_applied")
+
+
+def _annual_premiums(store: Warehouse, tariff: Tariff, name: str) -> DataFrame:
+    scored = tariff.score(rated(store["mart_freq_features"].read()), *scores_of(tariff.combination))
+    return scored.selectExpr("policy_id", f"{annual_premium(tariff.combination)} AS {name}")

@@ -6,13 +6,13 @@ from ratewright.functions.features import BONUS_MALUS_CAP, MAX_EXPOSURE, MIN_DEN
 from ratewright.functions.numbers import finite
 from ratewright.functions.sql import double, exprs, named, stack, text
 from ratewright.plans.marts.layers import count_claim_records
-from ratewright.plans.marts.staging import AT_RISK, HAS_COST, UNRELIABLE_UP_TO, claim_cap, stg_policies
+from ratewright.plans.marts.staging import AT_RISK, HAS_COST, claim_cap, repair_threshold, stg_policies
 from ratewright.sources.tables import read_source
 
 
-def claim_count_repair(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
+def claim_count_repair(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """The reported and the recomputed claim count of each policy in the unreliable id range."""
-    unreliable = f"idpol <= {int(unreliable_up_to)}"
+    unreliable = f"idpol <= {repair_threshold(spark, source, unreliable_up_to)}"
     policies = read_source(spark, source, "policies").where(f"{unreliable} AND {AT_RISK}")
     records = count_claim_records(read_source(spark, source, "claims").where(unreliable))
     return (
@@ -23,7 +23,7 @@ def claim_count_repair(spark: SparkSession, source: str, unreliable_up_to: int =
     )
 
 
-def claim_count_mismatches(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
+def claim_count_mismatches(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Policies outside the repaired id range whose claim count disagrees with their claim records."""
     policies = stg_policies(spark, source, unreliable_up_to)
     kind = """CASE
@@ -54,10 +54,10 @@ def orphan_claims(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def cleaning_impact(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
+def cleaning_impact(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """How many policies and claims each cleaning rule drops or changes."""
     policies, claims = read_source(spark, source, "policies"), read_source(spark, source, "claims")
-    unreliable = f"idpol <= {int(unreliable_up_to)}"
+    unreliable = f"idpol <= {repair_threshold(spark, source, unreliable_up_to)}"
     changes = {
         "exposure_raised": f"exposure < {double(MIN_EXPOSURE)}",
         "exposure_capped": f"exposure > {double(MAX_EXPOSURE)}",

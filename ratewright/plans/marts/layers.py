@@ -1,24 +1,29 @@
 """Policies joined with their claims, and the two modelling tables on top of that."""
 
-from functools import reduce
+import logging
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.errors import MissingInputError
 from ratewright.functions.features import CLEAN_FIELDS, model_features
 from ratewright.functions.sql import exprs, flag, text
 from ratewright.operators.concurrency import side_by_side
-from ratewright.operators.joins import lookup_join
 from ratewright.plans.marts.staging import (
     HAS_COST,
-    UNRELIABLE_UP_TO,
+    agreed_threshold,
+    claim_cap,
     clean_claims,
     clean_policies,
-    raw_policies,
-    stg_claims,
+    flag_unreliable_counts,
+    repair_threshold,
     stg_policies,
 )
-from ratewright.sources.tables import read_source
-from ratewright.sources.warehouse import Warehouse
+from ratewright.sources.tables import describe_sources, read_source
+from ratewright.sources.warehouse import Draft, Warehouse
+
+log = logging.getLogger(__name__)
 
 STORED_LAYERS = ("int_policy_claims", "mart_freq_features", "mart_sev_features")
 
@@ -30,7 +35,63 @@ _CONTROL_AMOUNTS = {
 }
 
 
-def claim_totals(claims: DataFrame, *more: str) -> DataFrame:
+@dataclass(frozen=True)
+class Inputs:
+    """The two raw tables, and their ``lineage``, with which every layer built from them is marked."""
+
+    raw_freq: DataFrame
+    raw_sev: DataFrame
+    lineage: dict
+
+    @classmethod
+    def read(cls, spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> "Inputs":
+        """The policies and claims of a source as they are now."""
+        built_from = lineage(spark, source, unreliable_up_to)
+        policies = flag_unreliable_counts(read_source(spark, source, "policies"), built_from["unreliable_up_to"])
+        return cls(policies, read_source(spark, source, "claims"), built_from)
+
+    @cached_property
+    def cap(self) -> float:
+        return claim_cap(self.raw_sev)
+
+    def notes(self) -> dict:
+        """What a stored layer remembers."""
+        return {"built_from": self.lineage, "cap": self.cap}
+
+    def staging(self) -> dict[str, DataFrame]:
+        """The two staging layers by name."""
+        return {"stg_policies": clean_policies(self.raw_freq), "stg_claims": clean_claims(self.raw_sev, self.cap)}
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The raw tables and the staging layers by name."""
+        return {"raw_freq": self.raw_freq, "raw_sev": self.raw_sev} | self.staging()
+
+    def joined(self, only: DataFrame | None = None) -> DataFrame:
+        """The policy-claims table, or its rows for a column ``idpol`` of ids."""
+        sides = self.staging().values()
+        if only is not None:
+            sides = (side.join(only, side.policy_id.eqNullSafe(only.idpol), "left_semi") for side in sides)
+        return attach_claims(*sides)
+
+
+def lineage(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> dict:
+    """The present state of a source's policies and claims, and the id threshold that applies to them."""
+    threshold = repair_threshold(spark, source, unreliable_up_to)
+    return describe_sources(spark, source, "policies", "claims") | {"unreliable_up_to": threshold}
+
+
+def current_layer(spark: SparkSession, source: str, name: str, unreliable_up_to: int | None = None) -> DataFrame | None:
+    """A layer stored in the source, unless there is none or the raw tables beside it have changed since."""
+    table = Warehouse(spark, source)[name]
+    if not (built_from := table.notes().get("built_from")):
+        return None
+    if built_from == _present_lineage(spark, source, unreliable_up_to, name):
+        return table.read()
+    log.warning("%s is older than its raw tables, so it is computed from them instead.", table.path)
+    return None
+
+
+def claim_totals(claims: DataFrame) -> DataFrame:
     """Cleaned claims per policy. Tasks add up their own rows first, so a fleet policy is no hot key."""
     aggregates = exprs(
         "count(*) AS n_claim_records",
@@ -38,12 +99,11 @@ def claim_totals(claims: DataFrame, *more: str) -> DataFrame:
         "sum(claim_amount_raw) AS raw_sum",
         "max(claim_amount_raw) AS raw_max",
         "sum(is_large_claim) AS n_large",
-        *more,
     )
     return claims.where("policy_id IS NOT NULL").groupBy("policy_id").agg(*aggregates)
 
 
-def policy_claim_columns(joined: DataFrame, *more: str) -> DataFrame:
+def policy_claim_columns(joined: DataFrame) -> DataFrame:
     """The policy-claims table, from cleaned policies joined with their ``claim_totals``."""
     return joined.selectExpr(
         "policy_id",
@@ -57,13 +117,12 @@ def policy_claim_columns(joined: DataFrame, *more: str) -> DataFrame:
         "coalesce(n_large, 0) AS n_large_claims",
         f"{flag('n_claim_records > 0')} AS has_claim",
         *CLEAN_FIELDS,
-        *more,
     )
 
 
 def attach_claims(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Give each cleaned policy the totals of its cleaned claims, and repair its count if flagged."""
-    return policy_claim_columns(lookup_join(policies, claim_totals(claims), ["policy_id"]))
+    return policy_claim_columns(policies.join(claim_totals(claims), "policy_id", "left"))
 
 
 def count_claim_records(raw_claims: DataFrame) -> DataFrame:
@@ -72,23 +131,23 @@ def count_claim_records(raw_claims: DataFrame) -> DataFrame:
     return counted.groupBy("policy_id").agg(*exprs("count(*) AS n_claim_records"))
 
 
-def policies_with_claims(spark: SparkSession, source: str) -> DataFrame:
-    """The policy-claims table: the stored one if the source is a warehouse that has it, else computed."""
-    if (stored := Warehouse(spark, source)["int_policy_claims"]).version():
-        return stored.read()
-    return attach_claims(stg_policies(spark, source), stg_claims(spark, source))
+def policies_with_claims(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
+    """The policy-claims table: the stored one if the source is a warehouse where it is current, else computed."""
+    stored = current_layer(spark, source, "int_policy_claims", unreliable_up_to)
+    return Inputs.read(spark, source, unreliable_up_to).joined() if stored is None else stored
 
 
-def policies_with_counts(spark: SparkSession, source: str) -> DataFrame:
+def policies_with_counts(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Cleaned policies with repaired counts, for jobs that need no amounts.
 
-    This needs no cap and only the claims of the unreliable id range, so the policies are not shuffled.
+    This needs no cap, and only the claims of the unreliable id range.
     """
-    if (stored := Warehouse(spark, source)["int_policy_claims"]).version():
-        return stored.read()
-    policies = stg_policies(spark, source)
-    records = count_claim_records(read_source(spark, source, "claims").where(f"idpol <= {UNRELIABLE_UP_TO}"))
-    joined = lookup_join(policies, records, ["policy_id"])
+    if (stored := current_layer(spark, source, "int_policy_claims", unreliable_up_to)) is not None:
+        return stored
+    threshold = repair_threshold(spark, source, unreliable_up_to)
+    policies = stg_policies(spark, source, threshold)
+    records = count_claim_records(read_source(spark, source, "claims").where(f"idpol <= {threshold}"))
+    joined = policies.join(records, "policy_id", "left")
     return joined.selectExpr("policy_id", "exposure", "claimnb_corrupted", _REPAIRED_COUNT, *CLEAN_FIELDS)
 
 
@@ -112,70 +171,93 @@ def severity_table(policy_claims: DataFrame) -> DataFrame:
     )
 
 
-def staging_layers(raw_freq: DataFrame, raw_sev: DataFrame) -> dict[str, DataFrame]:
-    """The two staging layers by name."""
-    return {"stg_policies": clean_policies(raw_freq), "stg_claims": clean_claims(raw_sev)}
-
-
-def derived_layers(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three layers above staging by name, computed without being stored."""
-    joined = attach_claims(staging["stg_policies"], staging["stg_claims"])
+def layers_above(joined: DataFrame) -> dict[str, DataFrame]:
+    """The policy-claims table and the two modelling tables on it, by name."""
     return dict(zip(STORED_LAYERS, (joined, frequency_table(joined), severity_table(joined)), strict=True))
 
 
-def write_layers(staging: dict[str, DataFrame], store: Warehouse) -> None:
-    """Expose the staging layers as session views, and write the layers above them in dependency order."""
-    for name, view in staging.items():
-        view.createOrReplaceTempView(name)
-    joined = store["int_policy_claims"].replace(attach_claims(staging["stg_policies"], staging["stg_claims"])).read()
-    side_by_side(
+def stage_marts(joined: DataFrame, inputs: Inputs, store: Warehouse) -> list[Draft]:
+    """Write both modelling tables from the policy-claims table, without publishing them yet."""
+    return side_by_side(
         store.spark,
-        lambda: store["mart_freq_features"].replace(frequency_table(joined)),
-        lambda: store["mart_sev_features"].replace(severity_table(joined)),
+        lambda: store["mart_freq_features"].stage(frequency_table(joined), built_from=inputs.lineage),
+        lambda: store["mart_sev_features"].stage(severity_table(joined), built_from=inputs.lineage),
     )
 
 
+def stage_layers(inputs: Inputs, store: Warehouse) -> dict[str, Draft]:
+    """Write the three layers above staging in dependency order, without publishing them yet."""
+    joined = store["int_policy_claims"].stage(inputs.joined(), **inputs.notes())
+    return dict(zip(STORED_LAYERS, [joined, *stage_marts(joined.read(), inputs, store)], strict=True))
+
+
+def write_layers(inputs: Inputs, store: Warehouse) -> None:
+    """Expose the staging layers as session views, and replace the layers above them once all three are written."""
+    for name, view in inputs.staging().items():
+        view.createOrReplaceTempView(name)
+    for draft in stage_layers(inputs, store).values():
+        draft.publish()
+
+
 def stored_layers(store: Warehouse) -> dict[str, DataFrame]:
     """The three written layers by name."""
     return {name: store[name].read() for name in STORED_LAYERS}
 
 
-def int_policy_claims(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def int_policy_claims(
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
+) -> DataFrame:
     """Write every policy at risk with its claim totals and its repaired claim count."""
-    rows = attach_claims(stg_policies(spark, source), stg_claims(spark, source))
-    return Warehouse(spark, warehouse)["int_policy_claims"].replace(rows).read()
+    inputs = Inputs.read(spark, source, unreliable_up_to)
+    return Warehouse(spark, warehouse)["int_policy_claims"].replace(inputs.joined(), **inputs.notes()).read()
 
 
-def mart_freq_features(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def mart_freq_features(
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
+) -> DataFrame:
     """Write the frequency modelling table: claim count, exposure and 15 features of every policy."""
-    rows = frequency_table(policies_with_counts(spark, source))
-    return Warehouse(spark, warehouse)["mart_freq_features"].replace(rows).read()
+    rows = frequency_table(policies_with_counts(spark, source, unreliable_up_to))
+    built_from = _present_lineage(spark, source, unreliable_up_to)
+    return Warehouse(spark, warehouse)["mart_freq_features"].replace(rows, built_from=built_from).read()
 
 
-def mart_sev_features(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def mart_sev_features(
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
+) -> DataFrame:
     """Write the severity modelling table: mean claim cost and 15 features of policies with claims."""
-    rows = severity_table(policies_with_claims(spark, source))
-    return Warehouse(spark, warehouse)["mart_sev_features"].replace(rows).read()
+    rows = severity_table(policies_with_claims(spark, source, unreliable_up_to))
+    built_from = _present_lineage(spark, source, unreliable_up_to)
+    return Warehouse(spark, warehouse)["mart_sev_features"].replace(rows, built_from=built_from).read()
 
 
 def build_feature_marts(
-    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int = UNRELIABLE_UP_TO
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
 ) -> DataFrame:
     """Build all layers from policies and claims, and return control totals for each."""
-    staging = staging_layers(raw_policies(spark, source, unreliable_up_to), read_source(spark, source, "claims"))
-    store = Warehouse(spark, warehouse)
-    write_layers(staging, store)
-    layers = staging | stored_layers(store)
-    return reduce(DataFrame.union, (_control_totals(name, rows) for name, rows in layers.items()))
-
-
-def _control_totals(name: str, rows: DataFrame) -> DataFrame:
-    count = "coalesce(sum(claim_nb), 0)" if "claim_nb" in rows.columns else "NULL"
-    amount = f"coalesce(sum({_CONTROL_AMOUNTS[name]}), 0)" if name in _CONTROL_AMOUNTS else "NULL"
-    return rows.selectExpr(
-        f"{text(name)} AS table_name",
-        "count(*) AS n_rows",
-        "count(DISTINCT policy_id) AS n_policies",
-        f"bigint({count}) AS sum_claim_nb",
-        f"double({amount}) AS sum_amount",
-    )
+    inputs, store = Inputs.read(spark, source, unreliable_up_to), Warehouse(spark, warehouse)
+    write_layers(inputs, store)
+    return _control_totals(inputs.staging() | stored_layers(store))
+
+
+def _present_lineage(spark: SparkSession, source: str, threshold: int | None, layer: str = "int_policy_claims") -> dict:
+    """The source's lineage. A warehouse without raw tables has nothing newer than its layers, so theirs holds."""
+    try:
+        return lineage(spark, source, threshold)
+    except MissingInputError:
+        built_from = Warehouse(spark, source)[layer].notes()["built_from"]
+        agreed_threshold(built_from["unreliable_up_to"], threshold)
+        return built_from
+
+
+def _control_totals(layers: dict[str, DataFrame]) -> DataFrame:
+    """Rows, distinct policies, claims and amounts of each layer, in one aggregation for all of them."""
+    parts = []
+    for name, rows in layers.items():
+        count, amount = "claim_nb" if "claim_nb" in rows.columns else "NULL", _CONTROL_AMOUNTS.get(name, "NULL")
+        figures = f"{text(name)} AS table_name", "policy_id", f"bigint({count}) AS claims", f"double({amount}) AS amount"
+        # A row that adds nothing keeps an empty layer in the result.
+        nothing = "NULL AS policy_id", *(f"0 AS {column}" for column in (count, amount) if column != "NULL")
+        blank = rows.sparkSession.sql(f"SELECT {', '.join(nothing)}")
+        parts += [rows.selectExpr(*figures, "1 AS n"), blank.selectExpr(*figures, "0 AS n")]
+    totals = "sum(n) AS n_rows", "count(DISTINCT policy_id) AS n_policies", "sum(claims) AS sum_claim_nb"
+    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*exprs(*totals, "sum(amount) AS sum_amount"))

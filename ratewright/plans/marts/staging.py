@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.errors import PricingError
 from ratewright.functions.features import MAX_EXPOSURE, MIN_EXPOSURE, clean_fields
 from ratewright.functions.numbers import is_positive
 from ratewright.functions.sql import double, flag
 from ratewright.operators.quantiles import exact_quantiles
 from ratewright.sources.schemas import POLICY_FIELD_NAMES
-from ratewright.sources.tables import read_source
+from ratewright.sources.tables import loaded_table, read_source
 
 # Up to this policy id, the reported claim counts are known not to match the claim records.
 UNRELIABLE_UP_TO = 24500
@@ -25,10 +26,23 @@ def flag_unreliable_counts(policies: DataFrame, unreliable_up_to: int = UNRELIAB
     return policies.selectExpr(*kept, f"{flag(unreliable)} AS claimnb_corrupted")
 
 
-def raw_policies(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
-    """The source's policies, with unreliable counts flagged unless their load has done that."""
-    policies = read_source(spark, source, "policies")
-    return policies if "claimnb_corrupted" in policies.columns else flag_unreliable_counts(policies, unreliable_up_to)
+def agreed_threshold(stored: int | None, given: int | None) -> int:
+    """The id threshold that tables were made with, else the given or the usual one. A conflict is refused."""
+    if None not in (stored, given) and stored != given:
+        raise PricingError(f"These tables were made with unreliable ids up to {stored}; load them anew to use {given}.")
+    return next(threshold for threshold in (stored, given, UNRELIABLE_UP_TO) if threshold is not None)
+
+
+def repair_threshold(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> int:
+    """The highest unreliable policy id of a source. A warehouse keeps the one that it was loaded with."""
+    loaded = loaded_table(spark, source, "policies")
+    return agreed_threshold(loaded.notes()["unreliable_up_to"] if loaded else None, unreliable_up_to)
+
+
+def raw_policies(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
+    """The source's policies, with unreliable counts flagged."""
+    threshold = repair_threshold(spark, source, unreliable_up_to)
+    return flag_unreliable_counts(read_source(spark, source, "policies"), threshold)
 
 
 def clean_policies(raw_freq: DataFrame) -> DataFrame:
@@ -52,7 +66,7 @@ def claim_cap(claims: DataFrame) -> float:
     return quantiles["claimamount"][0] if quantiles else float("inf")
 
 
-def clean_claims(claims: DataFrame, cap: float | None = None, *keep: str) -> DataFrame:
+def clean_claims(claims: DataFrame, cap: float | None = None) -> DataFrame:
     """Keep the claims with a positive amount and cap them, by default at their own ``claim_cap``."""
     threshold = double(claim_cap(claims) if cap is None else cap)
     return claims.where(HAS_COST).selectExpr(
@@ -61,11 +75,10 @@ def clean_claims(claims: DataFrame, cap: float | None = None, *keep: str) -> Dat
         f"least(claimamount, {threshold}) AS claim_amount",
         f"{flag(f'claimamount > {threshold}')} AS is_large_claim",
         f"{threshold} AS p99_threshold",
-        *keep,
     )
 
 
-def stg_policies(spark: SparkSession, source: str, unreliable_up_to: int = UNRELIABLE_UP_TO) -> DataFrame:
+def stg_policies(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Clean the policies: keep those at risk, clip outliers, normalise codes, flag unreliable counts."""
     return clean_policies(raw_policies(spark, source, unreliable_up_to))
 

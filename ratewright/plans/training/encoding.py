@@ -2,67 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.errors import TooLargeError
 from ratewright.functions.features import CATEGORICAL, NUMERIC
-from ratewright.functions.sql import lookup, named, text
-from ratewright.models.design import MAX_TERMS
-from ratewright.models.trees import UNKNOWN_CODE, Codes
+from ratewright.functions.sql import lookup, text
+from ratewright.models.trees import UNKNOWN_CODE
+from ratewright.operators.joins import lookup_join
 from ratewright.operators.levels import by_level
 from ratewright.operators.ranking import running_total
-from ratewright.operators.small import collect_checked
+from ratewright.operators.small import small_frame
 from ratewright.plans.marts.staging import stg_policies
 from ratewright.plans.training.samples import rated, training
 from ratewright.sources.warehouse import Warehouse
 
-MAX_INLINE_LEVELS = 1000
+_CODES = [f"{name}_code" for name in CATEGORICAL]
 
 
-def ordinal_encoding(
-    spark: SparkSession, source: str, warehouse: str | None = None, max_inline_levels: int = MAX_INLINE_LEVELS
-) -> DataFrame:
-    """Number the training levels in code point order and code every rated policy; unseen levels get -1.
-
-    Few levels are saved as ``encodings/ordinal_levels`` and become part of the plan. Many are ranked
-    on the cluster, saved as the table ``ordinal_levels`` and joined.
-    """
-    policies, store = stg_policies(spark, source), Warehouse(spark, warehouse)
-    levels, coded = _training_levels(policies), rated(policies)
-    try:
-        codes = _collect_codes(levels, max_inline_levels)
-    except TooLargeError:
-        ranked = running_total(levels, "feature", ["category"]).selectExpr("feature", "category", "int(before) AS code")
-        table = store["ordinal_levels"].replace(ranked).read()
-        for name in CATEGORICAL:
-            own = table.where(f"feature = {text(name)}").selectExpr(f"category AS {name}", f"code AS {name}_known")
-            coded = coded.join(own, name, "left")
-        columns = {f"{name}_code": f"coalesce({name}_known, {UNKNOWN_CODE})" for name in CATEGORICAL}
-    else:
-        store.document("encodings/ordinal_levels").write({name: list(codes[name]) for name in CATEGORICAL})
-        columns = {f"{name}_code": lookup(name, codes[name], UNKNOWN_CODE) for name in CATEGORICAL}
-    return coded.selectExpr("policy_id", "split", *named(columns))
+def learn_levels(policies: DataFrame, store: Warehouse) -> DataFrame:
+    """Write ``ordinal_levels``: feature, category and code of the training levels, however many there are."""
+    levels = by_level(training(policies), CATEGORICAL, "count(*) AS n_policies")
+    ranked = running_total(levels, "feature", ["category"]).selectExpr("feature", "category", "int(before) AS code")
+    return store["ordinal_levels"].replace(ranked).read()
 
 
-def one_hot_design(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The linear models' design row of every rated policy; its names are saved as ``encodings/design_columns``."""
-    policies = stg_policies(spark, source)
-    codes = _collect_codes(_training_levels(policies), MAX_TERMS)
-    names, parts = ["intercept", *NUMERIC], [f"array(1D, {', '.join(NUMERIC)})"]
-    for name in CATEGORICAL:
-        indicators = list(codes[name])[1:]
-        names += [f"{name}={level}" for level in indicators]
-        # A window that slides over zeros with a single 1 in the middle; the base level's misses the 1.
-        zeros = f"array_repeat(0D, {len(indicators)})"
-        start = f"{len(indicators) + 2} - {lookup(name, codes[name], 0)}"
-        parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {len(indicators)})")
-    Warehouse(spark, warehouse).document("encodings/design_columns").write({"columns": names})
-    return rated(policies).selectExpr("policy_id", "split", f"concat({', '.join(parts)}) AS design")
+def with_codes(rows: DataFrame, levels: DataFrame, unique_key: str = "policy_id") -> DataFrame:
+    """Add NAME_code for each categorical feature from a table of levels; unlisted ones get -1."""
+    for name, code in zip(CATEGORICAL, _CODES, strict=True):
+        own = levels.where(f"feature = {text(name)}").selectExpr(f"category AS {name}", f"code AS {code}")
+        rows = lookup_join(rows, own, name, unique_key)
+    return rows.fillna(UNKNOWN_CODE, _CODES)
 
 
-def _training_levels(policies: DataFrame) -> DataFrame:
-    return by_level(training(policies), CATEGORICAL, "count(*) AS n_policies").select("feature", "category")
+def ordinal_encoding(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Number the training levels in code point order and code every rated policy; unseen levels get -1."""
+    policies = stg_policies(spark, source)
+    levels = learn_levels(policies, Warehouse(spark, warehouse))
+    return with_codes(rated(policies), levels).select("policy_id", "split", *_CODES)
 
 
-def _collect_codes(levels: DataFrame, max_levels: int) -> Codes:
-    found = collect_checked(levels, max_levels, "levels among the training policies")
-    ordered = {name: sorted(row["category"] for row in found if row["feature"] == name) for name in CATEGORICAL}
-    return {name: {level: code for code, level in enumerate(ordered[name])} for name in CATEGORICAL}
+def one_hot_design(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """The linear models' design row of every rated policy; the table ``design_columns`` names its positions."""
+    policies, store = stg_policies(spark, source), Warehouse(spark, warehouse)
+    levels = learn_levels(policies, store)
+    widths = dict(levels.groupBy("feature").max("code").collect())
+    parts, before, n_columns = [f"array(1D, {', '.join(NUMERIC)})"], {}, 1 + len(NUMERIC)
+    for name, code in zip(CATEGORICAL, _CODES, strict=True):
+        width, before[name] = widths.get(name, 0), n_columns - 1
+        # A window that slides over zeros with a single 1 in the middle; the base level's misses the 1.
+        zeros = f"array_repeat(0D, {width})"
+        parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {width + 2} - greatest({code}, 0), {width})")
+        n_columns += width
+    indicators = levels.where("code > 0").selectExpr(f"{lookup('feature', before, 0)} + code", "feature || '=' || category")
+    plain = small_frame(spark, enumerate(["intercept", *NUMERIC]), "position int, name string")
+    store["design_columns"].replace(plain.union(indicators))
+    return with_codes(rated(policies), levels).selectExpr("policy_id", "split", f"concat({', '.join(parts)}) AS design")

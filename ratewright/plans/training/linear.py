@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,28 +24,34 @@ from ratewright.sources.warehouse import Warehouse
 _NORMAL_97_5 = 1.959963984540054
 
 
-def glm_frequency_fit(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def glm_frequency_fit(
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
+) -> DataFrame:
     """Fit the Poisson claim frequency GLM with exposure offset, save it and return its coefficients."""
-    return _fit_and_save(spark, source, warehouse, "frequency")
+    return _fit_and_save(spark, source, warehouse, "frequency", unreliable_up_to)
 
 
-def glm_severity_fit(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def glm_severity_fit(
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
+) -> DataFrame:
     """Fit the Gamma claim severity GLM with log link, save it and return its coefficients."""
-    return _fit_and_save(spark, source, warehouse, "severity")
+    return _fit_and_save(spark, source, warehouse, "severity", unreliable_up_to)
 
 
-def glm_fit_summary(spark: SparkSession, source: str) -> DataFrame:
+def glm_fit_summary(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Convergence, deviance, AIC and number of parameters of both GLMs."""
     return small_frame(
         spark,
-        [{"model": target} | fit.summary() for target, fit in _fit_both(spark, source).items()],
+        [{"model": target} | fit.summary() for target, fit in _fit_both(spark, source, unreliable_up_to).items()],
         "model string, n_rows bigint, n_params int, deviance double, aic double, converged boolean, iterations int",
     )
 
 
-def glm_relativities(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def glm_relativities(
+    spark: SparkSession, source: str, warehouse: str | None = None, unreliable_up_to: int | None = None
+) -> DataFrame:
     """Write both GLMs as one table of multiplicative factors, the form that pricing committees read."""
-    frequency, severity = (fit.model for fit in _fit_both(spark, source).values())
+    frequency, severity = (fit.model for fit in _fit_both(spark, source, unreliable_up_to).values())
     terms = [*frequency.terms(), *((name, level, 0.0) for name, level in frequency.base_levels.items())]
     of_severity = {(feature, category): value for feature, category, value in severity.terms()}
     rows = [(*term, of_severity.get(term[:2], 0.0)) for term in terms]
@@ -60,14 +65,14 @@ def glm_relativities(spark: SparkSession, source: str, warehouse: str | None = N
     return Warehouse(spark, warehouse)["tariff_table"].replace(factors).read()
 
 
-def glm_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
+def glm_confidence_intervals(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Standard error, p-value and 95% interval of every relativity, to tell real effects from noise.
 
     They are null for a term that the data cannot pin down: one without claims, or one that repeats others.
     """
     rows = [
         (target, *term, error, math.erfc(abs(term[2]) / error / math.sqrt(2)) if error else None)
-        for target, fit in _fit_both(spark, source).items()
+        for target, fit in _fit_both(spark, source, unreliable_up_to).items()
         for term, error in zip(fit.model.terms(), fit.standard_errors, strict=True)
     ]
     schema = "model string, feature string, category string, coefficient double, std_error double, p_value double"
@@ -79,9 +84,9 @@ def glm_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def glm_pure_premium(spark: SparkSession, source: str) -> DataFrame:
+def glm_pure_premium(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Fit both GLMs and price every rated policy with them: the fully interpretable tariff."""
-    return _score_with_new_fits(spark, source, stg_policies).selectExpr(
+    return _score_with_new_fits(spark, source, stg_policies, unreliable_up_to).selectExpr(
         "policy_id",
         "split",
         "glm_rate AS annual_frequency",
@@ -91,10 +96,10 @@ def glm_pure_premium(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def glm_level_balance(spark: SparkSession, source: str) -> DataFrame:
+def glm_level_balance(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Actual against expected for both fitted GLMs, per factor level, on training and held-out policies."""
     return by_level(
-        _score_with_new_fits(spark, source, policies_with_claims),
+        _score_with_new_fits(spark, source, policies_with_claims, unreliable_up_to),
         CATEGORICAL,
         "count(*) AS n_policies",
         "sum(claim_nb) AS actual_claims",
@@ -105,11 +110,11 @@ def glm_level_balance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def glm_cross_validation(spark: SparkSession, source: str) -> DataFrame:
+def glm_cross_validation(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Five-fold cross-validation of both GLMs on the training policies; the folds share their passes."""
 
     def validate(target: str) -> list[dict]:
-        with _training_set(spark, source, target) as data:
+        with _training_set(spark, source, target, unreliable_up_to) as data:
             return cross_validate(data)
 
     rows = [{"model": target} | row for target, folds in for_each(spark, TARGETS, validate).items() for row in folds]
@@ -117,36 +122,42 @@ def glm_cross_validation(spark: SparkSession, source: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
-def glm_factor_drop_test(spark: SparkSession, source: str) -> DataFrame:
+def glm_factor_drop_test(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Refit the frequency GLM without each feature in turn, to show which ones earn their place."""
-    with _training_set(spark, source, "frequency") as data:
+    with _training_set(spark, source, "frequency", unreliable_up_to) as data:
         fits = fit_variants(data, [Variant(without_feature=feature) for feature in (None, *FEATURES)])
     rows = [{"dropped_feature": variant.without_feature or "none"} | fit.summary() for variant, fit in fits.items()]
     return small_frame(spark, rows, "dropped_feature string, n_params int, deviance double, aic double")
 
 
-def _training_set(spark: SparkSession, source: str, target: str) -> AbstractContextManager[TrainingSet]:
-    return learning_set(training(modelling_rows(spark, source, target)), target)
+def _training_set(
+    spark: SparkSession, source: str, target: str, threshold: int | None
+) -> AbstractContextManager[TrainingSet]:
+    return learning_set(training(modelling_rows(spark, source, target, threshold)), target)
 
 
-def _fit(spark: SparkSession, source: str, target: str) -> GlmFit:
-    with _training_set(spark, source, target) as data:
+def _fit(spark: SparkSession, source: str, target: str, threshold: int | None) -> GlmFit:
+    with _training_set(spark, source, target, threshold) as data:
         return fit_glm(data)
 
 
-def _fit_both(spark: SparkSession, source: str) -> dict[str, GlmFit]:
-    return for_each(spark, TARGETS, partial(_fit, spark, source))
+def _fit_both(spark: SparkSession, source: str, threshold: int | None) -> dict[str, GlmFit]:
+    return for_each(spark, TARGETS, lambda target: _fit(spark, source, target, threshold))
 
 
-def _fit_and_save(spark: SparkSession, source: str, warehouse: str | None, target: str) -> DataFrame:
-    fit, store, score = _fit(spark, source, target), Warehouse(spark, warehouse), SCORE_COLUMNS[target, "GLM"]
+def _fit_and_save(
+    spark: SparkSession, source: str, warehouse: str | None, target: str, threshold: int | None
+) -> DataFrame:
+    fit, store, score = _fit(spark, source, target, threshold), Warehouse(spark, warehouse), SCORE_COLUMNS[target, "GLM"]
     report(store, f"{target}_glm", fit.summary())
     terms = save_models(store, f"{target}_glm", Tariff({score: fit.model})).models[score].terms()
     coefficients = small_frame(spark, terms, "feature string, category string, coefficient double")
     return coefficients.selectExpr("*", "exp(coefficient) AS relativity")
 
 
-def _score_with_new_fits(spark: SparkSession, source: str, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    fits, policies = side_by_side(spark, partial(_fit_both, spark, source), lambda: rated(read(spark, source)))
+def _score_with_new_fits(spark: SparkSession, source: str, read: Callable, threshold: int | None) -> DataFrame:
+    fits, policies = side_by_side(
+        spark, lambda: _fit_both(spark, source, threshold), lambda: rated(read(spark, source, threshold))
+    )
     tariff = Tariff({SCORE_COLUMNS[target, "GLM"]: fit.model for target, fit in fits.items()})
     return tariff.score(policies, *tariff.models)

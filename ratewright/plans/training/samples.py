@@ -11,7 +11,6 @@ from ratewright.functions.sql import exprs, text
 from ratewright.models.families import Gamma, Poisson
 from ratewright.models.tariff import TARGETS
 from ratewright.models.training_set import TrainingSet, training_set
-from ratewright.operators.joins import lookup_join
 from ratewright.operators.sizing import limit_tasks
 from ratewright.plans.marts.layers import count_claim_records, policies_with_claims, policies_with_counts
 from ratewright.plans.marts.staging import stg_policies
@@ -37,11 +36,11 @@ def held_out(policies: DataFrame) -> DataFrame:
     return rated(policies.where(IS_VALIDATION))
 
 
-def modelling_rows(spark: SparkSession, source: str, target: str) -> DataFrame:
+def modelling_rows(spark: SparkSession, source: str, target: str, unreliable_up_to: int | None = None) -> DataFrame:
     """The policies that a model describes, with its outcome: all for frequency, claimants for severity."""
     if target == "frequency":
-        return policies_with_counts(spark, source)
-    return policies_with_claims(spark, source).where(IS_CLAIMANT)
+        return policies_with_counts(spark, source, unreliable_up_to)
+    return policies_with_claims(spark, source, unreliable_up_to).where(IS_CLAIMANT)
 
 
 def learning_set(policies: DataFrame, target: str) -> AbstractContextManager[TrainingSet]:
@@ -57,7 +56,7 @@ def policies_to_explain(spark: SparkSession, source: str, target: str) -> DataFr
     if target == "frequency":
         return policies
     records = count_claim_records(read_source(spark, source, "claims"))
-    return lookup_join(policies, records, ["policy_id"]).where("n_claim_records > 0")
+    return policies.join(records, "policy_id", "left_semi")
 
 
 def train_val_split(spark: SparkSession, source: str) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.errors import MissingInputError
 from ratewright.functions.sql import exprs
-from ratewright.operators.joins import lookup_join
 from ratewright.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row (file_name, line_no, line_text) per line of a file, a folder of files or a glob.
 
+    ``file_name`` is the file's full address, so that equal names in different folders stay apart.
     A large file is still read by many tasks. Each numbers the lines of its own block, and the
     line counts of the earlier blocks turn those numbers into positions in the file.
     """
@@ -38,5 +38,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS shift",
         )
     )
-    numbered = lookup_join(lines, blocks, ["file_name", "block"])
+    numbered = lines.join(blocks, ["file_name", "block"])
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")

@@ -31,9 +31,18 @@ class Location:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """What this folder holds; nothing if it doesn't exist."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)] if self.exists() else []
+    def names(self, folder: str = "") -> list[str]:
+        """What this folder, or one inside it, holds; nothing if it doesn't exist."""
+        entries = self._files.listStatus(self._child(folder)) if self.has(folder) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder inside this one, never over an existing one."""
+        target = self._child(new_name)
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -44,14 +53,13 @@ class Location:
 
     def publish_text(self, name: str, content: str) -> None:
         """Create a file that appears whole or not at all, and never over an existing one."""
-        draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.move(draft, name)
 
     def make_temporary_folder(self, prefix: str) -> tuple[str, Callable[[], object]]:
         """Make a new folder in this one. Returns its path and a function that removes it."""

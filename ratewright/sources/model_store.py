@@ -7,6 +7,7 @@ the trees. Every job that scores takes a folder with either form.
 
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -57,11 +58,16 @@ def load_tariff(spark: SparkSession, folder: str, combination: str | None = None
     """The tariff to quote with: the selected bundle if the folder has one, else its saved models."""
     if bundle := read_models(Warehouse(spark, folder), BUNDLE):
         combination = combination or bundle.combination
-        return Tariff(bundle.models, combination).require(scores_of(combination))
+        return replace(bundle, combination=combination).require(scores_of(combination))
     combination = combination or DEFAULT_COMBINATION
     return Tariff(load_models(spark, folder, scores_of(combination)).models, combination)
 
 
+def tier_limits(spark: SparkSession, folder: str) -> dict[str, float]:
+    """The tier limits of the tariff that quotes use."""
+    return (read_models(Warehouse(spark, folder), BUNDLE) or Tariff({})).tier_limits
+
+
 def known_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that the saved models have seen: model, feature, category and code."""
     trained = read_models(Warehouse(spark, folder), BUNDLE) or Tariff(_trained_models(spark, folder))

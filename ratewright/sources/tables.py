@@ -9,38 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.errors import MissingInputError
 from ratewright.sources.filesystem import Location
 from ratewright.sources.schemas import SOURCE_TABLES, ddl
-from ratewright.sources.warehouse import Warehouse
+from ratewright.sources.warehouse import Table, Warehouse
 
 _LOADED_AS = {"policies": "raw_freq", "claims": "raw_sev"}
 
 
-def locate(spark: SparkSession, folder: str, name: str, or_loaded: bool = True) -> Location:
-    """Where a source table lies; raises ``MissingInputError`` if it isn't there."""
+def locate(spark: SparkSession, folder: str, name: str) -> Location:
+    """Where a source table's Parquet files lie; raises ``MissingInputError`` if they aren't there."""
     location = Location(spark, f"{folder}/{name}.parquet")
-    if location.exists():
-        return location
-    if or_loaded and name in _LOADED_AS and (loaded := Location(spark, f"{folder}/{_LOADED_AS[name]}")).exists():
-        return loaded
-    raise MissingInputError(f"Source table '{name}' is missing: nothing at {location.path}.")
+    if not location.exists():
+        raise MissingInputError(f"Source table '{name}' is missing: nothing at {location.path}.")
+    return location
+
+
+def loaded_table(spark: SparkSession, folder: str, name: str) -> Table | None:
+    """The raw table that stands in for a source table, if the folder is a warehouse that has it."""
+    table = Warehouse(spark, folder)[_LOADED_AS[name]] if name in _LOADED_AS else None
+    return table if table and table.version() else None
 
 
 def describe_sources(spark: SparkSession, folder: str, *names: str) -> dict:
-    """Place, size and age of source tables: enough to tell whether they changed between two runs."""
-    locations = {name: locate(spark, folder, name) for name in names}
-    return {name: [place.path, place.n_bytes(), place.modified_at()] for name, place in locations.items()}
+    """Enough about source tables to tell whether they changed between two runs."""
+
+    def describe(name: str) -> list:
+        if table := loaded_table(spark, folder, name):
+            return table.state()
+        place = locate(spark, folder, name)
+        return [place.uri(), place.n_bytes(), place.modified_at()]
+
+    return {name: describe(name) for name in names}
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a source table against its declared schema."""
-    path = locate(spark, folder, name).path
-    if path.endswith(".parquet"):
-        return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(path)
-    return Warehouse(spark, folder)[_LOADED_AS[name]].read().drop("file_name", "line_no")
+    """Read a source table against its declared schema. Loaded policies show their claim counts as reported."""
+    if table := loaded_table(spark, folder, name):
+        return table.read().drop("claimnb").withColumnRenamed("claimnb_reported", "claimnb").select(*SOURCE_TABLES[name])
+    return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(locate(spark, folder, name).path)
 
 
 def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a source table as files are added to it."""
-    locate(spark, folder, name, or_loaded=False)
+    locate(spark, folder, name)
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

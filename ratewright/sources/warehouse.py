@@ -1,30 +1,32 @@
-"""Job outputs that a stopped job never leaves half-written.
+"""Job outputs as plain Parquet folders that a stopped job never leaves half-written.
 
-Every write goes to a new Parquet folder and then publishes a small numbered JSON file that
-lists the table's current folders. Readers follow the last such file, so they see a write
-completely or not at all. Nothing is overwritten or deleted.
+    NAME/             the table; any Parquet reader opens it
+    NAME_quarantine/  the rows that had a ``problem``, with the offending input as ``evidence``
+    NAME_files/       the delivered files that the table has taken in
+    _history/NAME/    a small record per write, and the folders that each write replaced
 
-Rows may carry a ``problem`` column, and the offending input as ``evidence``. Those with a problem
-are stored apart as the table's quarantine, in the same pass and the same commit.
+Rows are first written aside. A record then marks the write as done, and its folders are renamed into
+place; if the job stops in between, the next use of the table finishes that. Nothing is deleted.
 """
 
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratewright.errors import MissingInputError
-from ratewright.operators.ranking import top_per_group
+from ratewright.operators.caching import cached
 from ratewright.operators.small import small_frame
 from ratewright.sources.filesystem import Location
 from ratewright.sources.scratch import new_scratch_path
 
-MAX_UNMERGED_UPSERTS = 8
-_SHARE_WORTH_A_REWRITE = 0.2
+_ACCEPTED = "quarantined=false"
+# Where each part of a write lies at first, and the ending of the folder that it goes to.
+_PARTS = {_ACCEPTED: "", "quarantined=true": "_quarantine", "files": "_files"}
 
 
 class Document:
@@ -51,109 +53,176 @@ class Document:
         self._folder.publish_text(_file_of(version or self.version() + 1), json.dumps(value))
 
 
+class Draft(NamedTuple):
+    """Rows that are written, but not yet part of their table."""
+
+    table: "Table"
+    record: dict
+
+    def read(self) -> DataFrame:
+        """The accepted rows. They can be read this way only until they are published."""
+        return _accepted(self.table._rows(f"{self.record['folder']}/rows/{_ACCEPTED}", self.record))
+
+    def publish(self) -> "Table":
+        """Make the rows part of the table; fails if another write came first."""
+        self.table._records.write(self.record, self.record["version"])
+        self.table._move_into_place(self.record)
+        return self.table
+
+
 class Table:
-    """One output table, with one writer at a time.
+    """One output table, with one writer at a time. A table with a key lies in folders ``bucket=N`` by its hash.
 
-    Each write may leave ``notes``: JSON values that are committed together with the rows,
-    such as the micro-batch that made them. A restarted job reads them to see what is done.
+    Each write may leave ``notes``: JSON values that are committed together with the rows, such as the
+    micro-batch that made them, and ``files``, a column of file names. A restarted job reads them to see what is done.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._commits = Document(spark, f"{path}/commits")
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark, self.name, self.path = spark, name, f"{root}/{name}"
+        self._root, self._records = Location(spark, root), Document(spark, f"{root}/_history/{name}")
 
     def version(self) -> int:
         """The number of finished writes; 0 if the table doesn't exist."""
-        return self._commits.version()
+        return self._records.version()
 
-    def notes(self) -> dict:
-        """The notes of the last write."""
-        return self._last_commit()["notes"]
+    def state(self) -> list:
+        """A name for the present content: that of the write which last replaced it all, and the version."""
+        record = self._current()
+        return [record["base"], record["version"]]
 
-    def folders(self) -> list[str]:
-        """The folders in use. Any other folder under ``data`` belongs to an earlier or stopped write."""
-        return [self._folder(name) for name in self._last_commit()["folders"]]
+    def notes(self) -> dict:
+        """The notes since the table was last replaced."""
+        return self._current()["notes"]
 
     def read(self) -> DataFrame:
         """The accepted rows."""
-        rows = self.read_all()
-        return rows.where("problem IS NULL").drop("problem", "evidence") if "problem" in rows.columns else rows
+        return _accepted(self._rows(self.name, self._existing()))
 
     def quarantine(self) -> DataFrame:
         """The rows that were set aside, each with its problem."""
-        return self.read_all().where("problem IS NOT NULL")
+        return self._rows(f"{self.name}_quarantine", self._existing()).drop("bucket")
 
     def read_all(self) -> DataFrame:
         """Accepted and quarantined rows together."""
-        commit = self._last_commit()
-        if not commit["version"]:
-            raise MissingInputError(f"Table {self.path} is missing: run the job that writes it first.")
-        return self._rows(commit)
-
-    def create_if_missing(self, schema: StructType) -> None:
+        return self._rows(self.name, self._existing()).drop("bucket").union(self.quarantine())
+
+    def files(self) -> DataFrame:
+        """The ``file_name`` of every file taken in since the table was last replaced."""
+        self._existing()
+        return self._rows(f"{self.name}_files", {"schema": StructType.fromDDL("file_name string").jsonValue()})
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of these keys. If that is the table's key, only their buckets are read."""
+        record = self._existing()
+        stored = self._rows(self.name, record)
+        if record["key"] == keys.columns:
+            stored = stored.where(stored.bucket.isin(_buckets(keys, record)))
+        return _accepted(stored).join(keys, keys.columns, "left_semi")
+
+    def create_if_missing(self, schema: StructType, key: Sequence[str] = (), **notes) -> None:
         """Give readers an empty table until the first rows arrive."""
-        commit = self._last_commit()
-        if not commit["version"]:
-            self._publish(commit | {"schema": schema.jsonValue()})
+        if not self.version():
+            self.replace(small_frame(self.spark, [], schema), key, **notes)
 
-    def replace(self, rows: DataFrame, **notes) -> "Table":
+    def stage(self, rows: DataFrame, key: Sequence[str] = (), files: DataFrame | None = None, **notes) -> Draft:
+        """Write rows that become the table's whole content once they are published."""
+        record = self._next(_layout(self.spark, key) | {"replaced": [self.name + end for end in _PARTS.values()]})
+        return self._write(record | {"base": record["folder"], "notes": notes}, rows, files)
+
+    def replace(self, rows: DataFrame, key: Sequence[str] = (), files: DataFrame | None = None, **notes) -> "Table":
         """Make these rows the table's whole content."""
-        return self._publish(self._write(self._last_commit() | {"folders": [], "key": [], "notes": notes}, rows))
+        return self.stage(rows, key, files, **notes).publish()
 
-    def append(self, rows: DataFrame, **notes) -> "Table":
+    def append(self, rows: DataFrame, files: DataFrame | None = None, **notes) -> "Table":
         """Add rows."""
-        return self._publish(self._write(self._last_commit() | {"notes": notes}, rows))
+        return self._write(self._next({"replaced": []}, notes), rows, files).publish()
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None = None,
+        files: DataFrame | None = None,
+        **notes,
+    ) -> "Table":
+        """Put rows in the place of the stored ones with the same key; those with a problem join the quarantine.
+
+        ``replacing`` lists the keys to take out, if they are more than those of the rows. Only the buckets
+        of these keys are rewritten. A table without this key gets it, which rewrites it once.
+        """
+        self.create_if_missing(rows.schema, key)
+        record, key = self._existing(), list(key)
+        stored = self._rows(self.name, record)
+        with cached(rows):
+            keys = (_accepted(rows) if replacing is None else replacing).select(key)
+            if record["key"] == key:
+                touched = _buckets(keys, record)
+                stored = stored.where(stored.bucket.isin(touched))
+                changes = {"replaced": [f"{self.name}/bucket={number}" for number in touched]}
+            else:
+                changes = _layout(self.spark, key) | {"replaced": [self.name]}
+            gone = keys.toDF(*(f"gone_{name}" for name in key))
+            kept = stored.join(gone, [stored[name].eqNullSafe(gone[f"gone_{name}"]) for name in key], "left_anti")
+            return self._write(self._next(changes, notes), rows.unionByName(kept.drop("bucket")), files).publish()
+
+    def _current(self) -> dict:
+        if record := self._records.read():
+            self._move_into_place(record)
+        return record or {"version": 0, "base": None, "key": [], "notes": {}}
+
+    def _existing(self) -> dict:
+        if not (record := self._current())["version"]:
+            raise MissingInputError(f"Table {self.path} is missing: run the job that writes it first.")
+        return record
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> "Table":
-        """Insert rows, or replace the stored ones with the same key, which must be unique and not null.
+    def _next(self, changes: dict, notes: dict | None = None) -> dict:
+        last = self._current()
+        folder = f"_history/{self.name}/{last['version'] + 1:08d}-{uuid.uuid4().hex}"
+        return last | changes | {"version": last["version"] + 1, "folder": folder, "notes": last["notes"] | (notes or {})}
 
-        Only the given rows are written; readers lay them over the older ones. To keep reading cheap,
-        several upserts are merged into one, and into the whole table once they are a sizeable part of it.
-        """
-        commit = self._write(self._last_commit() | {"key": list(key), "notes": notes}, rows)
-        base, *upserts = commit["folders"]
-        if len(upserts) > MAX_UNMERGED_UPSERTS:
-            base_bytes, *upsert_bytes = (Location(self.spark, self._folder(n)).n_bytes() for n in commit["folders"])
-            kept = [base] if sum(upsert_bytes) < _SHARE_WORTH_A_REWRITE * base_bytes else []
-            merged = self._rows(commit | {"folders": commit["folders"][len(kept) :]})
-            commit = self._write(commit | {"folders": kept}, merged)
-        return self._publish(commit)
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
-    def _last_commit(self) -> dict:
-        return self._commits.read() or {"version": 0, "folders": [], "key": [], "notes": {}}
-
-    def _publish(self, commit: dict) -> "Table":
-        version = commit["version"] + 1
-        self._commits.write(commit | {"version": version}, version)
-        return self
-
-    def _write(self, commit: dict, rows: DataFrame) -> dict:
-        name, schema = f"{commit['version'] + 1:08d}-{uuid.uuid4().hex[:8]}", rows.schema
+    def _write(self, record: dict, rows: DataFrame, files: DataFrame | None) -> Draft:
+        schema, path, parts = rows.schema, f"{self._root.path}/{record['folder']}/rows", []
         if "problem" in schema.names:
-            writer = rows.selectExpr("*", "problem IS NOT NULL AS quarantined").write.partitionBy("quarantined")
-        else:
-            writer = rows.write
-        writer.parquet(self._folder(name))
-        return commit | {"folders": [*commit["folders"], name], "schema": schema.jsonValue()}
-
-    def _rows(self, commit: dict) -> DataFrame:
-        schema, key = StructType.fromJson(commit["schema"]), commit["key"]
-        folders = [self._folder(name) for name in commit["folders"]]
-        if not folders:
+            rows, parts = rows.selectExpr("*", "problem IS NOT NULL AS quarantined"), ["quarantined"]
+        if record["key"]:
+            rows, parts = rows.selectExpr("*", _bucket(record)).hint("rebalance", "bucket"), [*parts, "bucket"]
+        rows.write.partitionBy(parts).parquet(path if "quarantined" in parts else f"{path}/{_ACCEPTED}")
+        if files is not None:
+            files.write.parquet(f"{path}/files")
+        return Draft(self, record | {"schema": schema.jsonValue()})
+
+    def _move_into_place(self, record: dict) -> None:
+        """Can be repeated after a stop at any point."""
+        root, folder = self._root, record["folder"]
+        if root.has(f"{folder}/_in_place"):
+            return
+        if not root.has(f"{folder}/_made_room"):
+            for name in filter(root.has, record["replaced"]):
+                root.move(name, f"{folder}/replaced/{name}")
+            root.publish_text(f"{folder}/_made_room", "")
+        for part, end in _PARTS.items():
+            if root.has(f"{folder}/rows/{part}"):
+                self._merge(f"{folder}/rows/{part}", self.name + end, flatten=bool(end and record["key"]))
+        if all(name.startswith("_") for name in root.names(self.name)):
+            empty = small_frame(self.spark, [], StructType.fromJson(record["schema"]))
+            empty.write.mode("append").parquet(f"{self.path}/bucket=0" if record["key"] else self.path)
+        root.publish_text(f"{folder}/_in_place", "")
+
+    def _merge(self, source: str, target: str, flatten: bool) -> None:
+        """Move a folder's files into another. Only the table itself keeps its buckets apart."""
+        if not flatten and not self._root.has(target):
+            return self._root.move(source, target)
+        for name in self._root.names(source):
+            if name.startswith("bucket="):
+                self._merge(f"{source}/{name}", target if flatten else f"{target}/{name}", flatten)
+            elif not name.startswith("_"):
+                self._root.move(f"{source}/{name}", f"{target}/{uuid.uuid4().hex[:8]}-{name}")
+
+    def _rows(self, folder: str, record: dict) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        if not self._root.has(folder):
             return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        if not key or len(folders) == 1:
-            return reader.parquet(*folders)
-        base, *upserts = map(reader.parquet, folders)
-        changes = upserts[0]
-        if len(upserts) > 1:
-            numbered = (part.selectExpr("*", f"{number} AS write_no") for number, part in enumerate(upserts))
-            changes = top_per_group(reduce(DataFrame.union, numbered), key, "write_no DESC").drop("write_no", "place")
-        return changes.unionByName(base.join(changes, key, "left_anti"))
+        return self.spark.read.schema(schema).parquet(f"{self._root.path}/{folder}")
 
 
 class Warehouse:
@@ -167,7 +236,7 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else new_scratch_path(spark)
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        return Table(self.spark, self.root, name)
 
     def document(self, name: str) -> Document:
         """A JSON output, such as ``models/tariff``."""
@@ -176,3 +245,19 @@ class Warehouse:
 
 def _file_of(version: int) -> str:
     return f"{version:08d}.json"
+
+
+def _accepted(rows: DataFrame) -> DataFrame:
+    return (rows.where("problem IS NULL") if "problem" in rows.columns else rows).drop("problem", "evidence", "bucket")
+
+
+def _layout(spark: SparkSession, key: Sequence[str]) -> dict:
+    return {"key": list(key), "n_buckets": int(spark.conf.get("spark.sql.shuffle.partitions"))}
+
+
+def _bucket(record: dict) -> str:
+    return f"int(pmod(xxhash64({', '.join(record['key'])}), {record['n_buckets']})) AS bucket"
+
+
+def _buckets(keys: DataFrame, record: dict) -> list[int]:
+    return sorted(row.bucket for row in keys.selectExpr(_bucket(record)).distinct().collect())

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.sql import exprs
 from ratewright.operators.caching import cached
-from ratewright.operators.joins import join_changes
 from ratewright.plans.marts.staging import AT_RISK, HAS_COST
-from ratewright.sources.tables import read_source, stream_source
+from ratewright.sources.tables import describe_sources, read_source, stream_source
 from ratewright.sources.warehouse import Table, Warehouse
 from ratewright.streaming.running import once_per_batch, run
 
@@ -18,8 +17,11 @@ def claims_stream_totals(
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep ``claim_totals`` current: each policy's count and uncapped amounts, and whether it is at risk."""
-    at_risk = read_source(spark, source, "policies").where(AT_RISK).selectExpr("idpol AS policy_id", "true AS found")
+    """Keep ``claim_totals`` current: each policy's count and uncapped amounts, and whether it is at risk.
+
+    Only ids that claim for the first time are looked up, in the narrow keyed table ``policies_at_risk``.
+    """
+    policies = describe_sources(spark, source, "policies")
     claims = stream_source(spark, source, "claims", files_per_batch).where(f"idpol IS NOT NULL AND {HAS_COST}")
     totals = claims.groupBy(*exprs("idpol AS policy_id")).agg(
         *exprs(
@@ -30,14 +32,18 @@ def claims_stream_totals(
         )
     )
 
+    store, name = Warehouse(spark, warehouse), "claim_totals"
+    at_risk = store["policies_at_risk"]
+    if at_risk.notes() != policies:
+        ids = read_source(spark, source, "policies").where(AT_RISK).selectExpr("idpol AS policy_id")
+        at_risk.replace(ids, ["policy_id"], **policies)
+
     def upsert(table: Table, batch: DataFrame, notes: dict) -> None:
-        with cached(batch):
-            # Counting fills the cache, and so tells the join how large the batch is.
-            batch.count()
-            joined = join_changes(batch, at_risk, ["policy_id"])
-            table.upsert(joined.selectExpr(*batch.columns, "found IS TRUE AS at_risk"), ["policy_id"], **notes)
+        with cached(batch), cached(table.matching(batch.select("policy_id")).select("policy_id", "at_risk")) as known:
+            found = at_risk.matching(batch.select("policy_id").join(known, "policy_id", "left_anti")).distinct()
+            joined = batch.join(known.union(found.selectExpr("policy_id", "true")), "policy_id", "left")
+            table.upsert(joined.fillna({"at_risk": False}), ["policy_id"], **notes)
 
-    store, name = Warehouse(spark, warehouse), "claim_totals"
-    store[name].create_if_missing(totals.selectExpr("*", "false AS at_risk").schema)
+    store[name].create_if_missing(totals.selectExpr("*", "false AS at_risk").schema, ["policy_id"])
     run(once_per_batch(totals, store, name, upsert).outputMode("update"), store, name, follow, large_state=True)
     return store[name].read()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators.csv_lines import IS_HEADER
 from ratewright.operators.small import small_frame
-from ratewright.plans.ingest.load import parse_policies
-from ratewright.plans.marts.staging import UNRELIABLE_UP_TO
+from ratewright.plans.ingest.load import DELIVERED_POLICY, file_names, parse_policies
+from ratewright.plans.marts.staging import repair_threshold
 from ratewright.sources.tables import stream_source
 from ratewright.sources.warehouse import Table, Warehouse
 from ratewright.streaming.running import once_per_batch, run
@@ -15,22 +15,23 @@ def ingest_policy_stream(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    unreliable_up_to: int = UNRELIABLE_UP_TO,
+    unreliable_up_to: int | None = None,
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Append arriving policy lines to ``streamed_raw_freq`` or its quarantine, each exactly once.
+    """Append arriving policy lines to ``raw_freq`` or its quarantine, each exactly once.
 
     A file's lines may come long after its header, so headers are kept in ``policy_headers``.
     """
     lines = stream_source(spark, source, "policy_lines", files_per_batch)
-    store, name = Warehouse(spark, warehouse), "streamed_raw_freq"
+    store, name = Warehouse(spark, warehouse), "raw_freq"
+    threshold = repair_threshold(spark, store.root, unreliable_up_to)
+    no_rows = parse_policies(small_frame(spark, [], lines.schema))
+    store[name].create_if_missing(no_rows.schema, unreliable_up_to=threshold)
 
     def append(table: Table, batch: DataFrame, notes: dict) -> None:
         headers = store["policy_headers"].upsert(batch.where(IS_HEADER), ["file_name"]).read()
-        table.append(parse_policies(batch, unreliable_up_to, headers), **notes)
+        table.append(parse_policies(batch, threshold, table.version() + 1, headers), file_names(batch), **notes)
 
     run(once_per_batch(lines, store, name, append), store, name, follow)
-    if not store[name].version():
-        store[name].create_if_missing(parse_policies(small_frame(spark, [], lines.schema)).schema)
-    return store[name].read()
+    return store[name].read().select(*DELIVERED_POLICY)

@@ -88,7 +88,7 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _keep_current(
     totals: DataFrame, key: list[str], store: Warehouse, name: str, follow: bool, large_state: bool = False
 ) -> DataFrame:
-    store[name].create_if_missing(totals.schema)
+    store[name].create_if_missing(totals.schema, key)
     writer = once_per_batch(totals, store, name, lambda table, changed, notes: table.upsert(changed, key, **notes))
     run(writer.outputMode("update"), store, name, follow, large_state)
     return store[name].read()

@@ -53,7 +53,7 @@ def once_per_batch(
     def handle(batch: DataFrame, batch_no: int) -> None:
         stream = json.loads(Location(store.spark, _checkpoint(store, name)).read_text("metadata"))["id"]
         notes = {"stream": stream, "batch_no": batch_no}
-        if table.notes() != notes:
+        if not notes.items() <= table.notes().items():
             write(table, batch, notes)
         else:
             # Stateful operators save their state only if the batch is computed.

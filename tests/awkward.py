@@ -106,6 +106,37 @@ def saved_models(seed: int = 2) -> dict[str, list[dict]]:
     return {"saved_terms": terms, "saved_levels": levels, "saved_trees": trees}
 
 
+def plain_models() -> dict[str, list[dict]]:
+    """Models for working by hand.
+
+    The linear ones expect 1 claim a year, 2 in area F, and a cost of 400. For vehicle powers up to 4, 5, 6
+    and above, the trees expect 0.5, 0.5, 2 and 2 claims, and costs a hair over 50, 100, 200 and 800.
+    """
+
+    def steps(*values: float) -> list[dict]:
+        nodes = []
+        for number, value in enumerate(values):
+            children = {"left_child": len(nodes) + 1, "right_child": len(nodes) + 2, "cover": len(values) - number}
+            nodes += [{"feature": "veh_power", "threshold": 4 + number} | children] * (number + 1 < len(values))
+            nodes.append({"leaf_value": math.log(value) + 1e-13, "cover": 1})
+        return nodes
+
+    terms = [("frequency", "intercept", "", 1), ("frequency", "area", "F", 2), ("severity", "intercept", "", 400)]
+    trees = {"frequency": [steps(1), steps(0.5, 0.5, 2, 2)], "severity": [steps(50, 100, 200, 800)]}
+    return {
+        "saved_terms": [
+            {"model": model, "feature": feature, "category": category, "coefficient": math.log(factor)}
+            for model, feature, category, factor in terms
+        ],
+        "saved_levels": [],
+        "saved_trees": [
+            {"model": model, "tree_no": number, "nodes": nodes}
+            for model, grown in trees.items()
+            for number, nodes in enumerate(grown, 1)
+        ],
+    }
+
+
 def tables() -> dict[str, list[dict]]:
     ordinary = portfolio(900)
     return saved_models() | {

@@ -1,5 +1,8 @@
 """Whole runs, stopped and started again, and the command line."""
 
+import random
+
+import numpy as np
 import pytest
 
 from ratewright import cli
@@ -10,7 +13,7 @@ from ratewright.plans.quoting.requests import QUOTE, quote_batch
 from ratewright.plans.quoting.traffic import quote_unseen_levels
 from ratewright.plans.training.linear import glm_confidence_intervals
 from ratewright.sources.warehouse import Warehouse
-from tests import awkward
+from tests import awkward, brute_force
 from tests.helpers import Stopped, assert_same_rows, by, lines, rows, stated, stopping, write_tables
 
 
@@ -40,7 +43,7 @@ def test_retraining_resumes_and_quotes_with_the_saved_winner(spark, awkward_sour
     checked = stated(awkward_source, "quote_validation")
     assert set(quotes) == {row["request_id"] for row in checked if row["is_valid"]}
     assert store["quotes"].quarantine().count() == len(checked) - len(quotes)
-    assert all(row["expected_claim_freq"] > 0 and row["expected_claim_cost"] > 0 for row in quotes.values())
+    assert all(row["unrounded_premium"] > 0 and row["expected_claim_cost"] > 0 for row in rows(store["quotes"].read()))
 
     (winner,) = (row["combination"] for row in rows(store["premium_comparison"].read()) if row["is_best"])
     exported = str(tmp_path / "exported")
@@ -48,11 +51,52 @@ def test_retraining_resumes_and_quotes_with_the_saved_winner(spark, awkward_sour
     again = by(rows(quote_batch(spark, awkward_source, models=exported, combination=winner)), "request_id")
     for request_id, quote in quotes.items():
         assert quote["model_combination"] == winner
-        assert [quote[name] for name in QUOTE] == pytest.approx([again[request_id][name] for name in QUOTE], abs=0.011)
+        assert [quote[name] for name in QUOTE] == [again[request_id][name] for name in QUOTE]
     unseen = (rows(quote_unseen_levels(spark, awkward_source, models)) for models in (warehouse, exported))
     assert_same_rows(*unseen)
 
 
+def test_retrained_quotes_follow_the_glms(spark, tmp_path, warehouse):
+    risks = [awkward.request(number, **awkward.random_risk(random.Random(number))) for number in range(400)]
+    source = write_tables(tmp_path, quote_requests=[*risks, awkward.request(400, region="NEW")], **awkward.portfolio(3000))
+    winning = rows(cycles.retrain_and_quote(spark, source, warehouse))
+    linear = by(rows(quote_batch(spark, source, models=warehouse, combination="GLM x GLM")), "request_id")
+    policies, requests = stated(source, "rated_policies"), stated(source, "quote_features")
+    for target, column, rounding in (("frequency", "expected_claim_freq", 5e-7), ("severity", "expected_claim_cost", 5e-3)):
+        training = [row for row in policies if row["split"] == "train" and (target == "frequency" or row["has_claim"])]
+        expected = brute_force.Glm(training, target).predict(requests)
+        assert np.allclose([linear[row["request_id"]][column] for row in requests], expected, rtol=1e-4, atol=rounding)
+        assert np.mean([row[column] for row in winning]) == pytest.approx(expected.mean(), rel=0.15)
+
+
+def test_the_threshold_study_refits_under_each_threshold(spark, tmp_path, warehouse):
+    tables = awkward.portfolio(600)
+    records = {row["idpol"]: row["claimnb"] for row in tables["policies"]}
+    for row in tables["policies"]:
+        row["claimnb"] = {24_400: None, 24_401: -2}.get(row["idpol"], 1)
+    source = write_tables(tmp_path, **tables)
+    policies = [row for row in stated(source, "rated_policies") if row["split"] == "train"]
+    study = rows(cycles.repair_threshold_study(spark, source, warehouse, (24_699, 0)))
+    assert [tuple(row.values())[:3] for row in study] == [(0, 0, 0), (24_699, 300, 296)]
+    for row in study:
+        flagged = [idpol for idpol in records if idpol <= row["id_threshold"]]
+        counts = {idpol: int(idpol > 24_401) for idpol in records} | {idpol: records[idpol] for idpol in flagged}
+        fit = brute_force.Glm([policy | {"claim_nb": counts[policy["policy_id"]]} for policy in policies], "frequency")
+        assert tuple(row.values())[3:] == pytest.approx((
+            sum(records[idpol] for idpol in flagged),
+            sum(records[idpol] != 1 or idpol <= 24_401 for idpol in flagged),
+            sum(counts.values()),
+            sum(count for idpol, count in counts.items() if records[idpol]),
+            fit.deviance,
+            fit.predict(policies).mean(),
+        ))
+    assert JOBS["claim_count_repair"](spark, f"{warehouse}/threshold_24699").count() == 300
+
+
+def test_the_threshold_study_has_no_fit_without_policies(spark, empty_source):
+    assert cycles.repair_threshold_study(spark, empty_source, thresholds=(5,)).collect() == [(5, *[0] * 6, None, None)]
+
+
 def test_csv_files_reach_a_saved_model_with_the_warehouse_as_the_only_source(spark, tmp_path, warehouse):
     tables, headers = awkward.portfolio(600), {"policies": awkward.POLICY_HEADER, "claims": awkward.CLAIM_HEADER}
     for name, content in tables.items():

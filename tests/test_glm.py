@@ -6,12 +6,13 @@ import math
 import numpy as np
 import pytest
 
-from ratewright.errors import NoDataError, TooLargeError
+from ratewright.errors import NoDataError
 from ratewright.functions.features import CATEGORICAL, FEATURES, NUMERIC
-from ratewright.models import design
 from ratewright.models.tariff import TARGETS
+from ratewright.operators import joins
+from ratewright.plans.marts.staging import stg_policies
 from ratewright.plans.training import linear
-from ratewright.plans.training.encoding import one_hot_design, ordinal_encoding
+from ratewright.plans.training.encoding import one_hot_design, ordinal_encoding, with_codes
 from ratewright.sources.model_store import read_models
 from ratewright.sources.warehouse import Warehouse
 from tests import awkward, brute_force
@@ -143,21 +144,46 @@ def test_terms_that_the_data_cannot_pin_down_have_no_standard_error(spark, tmp_p
     assert found["frequency", "veh_brand", "K2"]["std_error"] > 0
 
 
-def test_fits_refuse_no_rows_and_too_many_levels(spark, empty_source, source, monkeypatch):
+def test_fits_refuse_no_rows(spark, empty_source):
     with pytest.raises(NoDataError):
         linear.glm_frequency_fit(spark, empty_source)
-    monkeypatch.setattr(design, "MAX_TERMS", 20)
-    with pytest.raises(TooLargeError, match="20 terms"):
-        linear.glm_frequency_fit(spark, source)
 
 
-def test_many_levels_are_coded_by_joins_with_the_same_result(spark, awkward_source, warehouse):
-    coded = ordinal_encoding(spark, awkward_source, warehouse, max_inline_levels=3)
-    assert_same_rows(rows(coded), stated(awkward_source, "ordinal_encoding"))
-    assert Warehouse(spark, warehouse)["ordinal_levels"].read().count() > 3
+@pytest.fixture(scope="module")
+def stray_codes(tmp_path_factory):
+    """A portfolio in which 5,000 regions and 2,000 brands occur only once."""
+    tables = awkward.portfolio(11_000)
+    in_training = [row for row in tables["policies"] if digest(row["idpol"]) < "cccccccc"]
+    for number, row in enumerate(in_training[:7000]):
+        row["region" if number < 5000 else "vehbrand"] = f"STRAY{number}"
+    return write_tables(tmp_path_factory.mktemp("stray"), **tables)
+
+
+def test_thousands_of_stray_codes_are_fitted_and_balance(spark, stray_codes):
+    balance = [row for row in rows(linear.glm_level_balance(spark, stray_codes)) if row["split"] == "train"]
+    assert len(balance) == 7012
+    assert all(row["expected_claims"] == pytest.approx(row["actual_claims"], rel=1e-6, abs=1e-6) for row in balance)
+    assert all(row["cost_ratio"] == pytest.approx(1, rel=1e-6) for row in balance if row["n_claimants"])
+    dropped = by(rows(linear.glm_factor_drop_test(spark, stray_codes)), "dropped_feature")
+    assert (dropped["none"]["n_params"], dropped["region"]["n_params"]) == (7020, 2018)
+    assert min(dropped.values(), key=lambda row: row["deviance"]) == dropped["none"]
+
+
+def test_thousands_of_stray_codes_are_encoded_and_the_saved_levels_recode(spark, source, stray_codes, warehouse):
+    ordinal_encoding(spark, source, warehouse)
+    coded = ordinal_encoding(spark, stray_codes, warehouse).drop("split")
+    levels = spark.read.parquet(f"{warehouse}/ordinal_levels")
+    assert levels.count() == 7012
+    assert_same_rows(rows(with_codes(stg_policies(spark, stray_codes), levels).select(coded.columns)), rows(coded))
+    assert one_hot_design(spark, stray_codes).selectExpr("size(design)").distinct().collect() == [(7020,)]
+
+
+def test_levels_too_many_to_broadcast_are_coded_the_same(spark, awkward_source, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 150)
+    assert_same_rows(rows(ordinal_encoding(spark, awkward_source)), stated(awkward_source, "ordinal_encoding"))
 
 
 def test_the_design_columns_are_saved_in_order(spark, source, expected, warehouse):
     one_hot_design(spark, source, warehouse)
     names = ["=".join(filter(None, term)) for term in expected["frequency"].terms]
-    assert Warehouse(spark, warehouse).document("encodings/design_columns").read() == {"columns": names}
+    assert sorted(spark.read.parquet(f"{warehouse}/design_columns").collect()) == list(enumerate(names))

@@ -1,15 +1,18 @@
 """Loading delivered files, and merging later ones. The files and their bad lines are made up."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from ratewright.errors import MissingInputError
-from ratewright.plans.ingest.load import ingest_policy_files, load_csv_files, load_raw_tables
-from ratewright.plans.ingest.updates import policy_claims_refresh, policy_delivery_upsert
+from ratewright.plans.ingest.load import ingest_policy_files, load_csv_files, load_raw_tables, stored_raw_rows
+from ratewright.plans.ingest.updates import deliveries_to_premiums, policy_claims_refresh, policy_delivery_upsert
+from ratewright.plans.marts import layers
 from ratewright.sources.csv_files import read_lines
 from ratewright.sources.warehouse import Table, Warehouse
-from tests.awkward import CLAIM_HEADER, POLICY_HEADER, claim, policy, policy_line
+from ratewright.streaming.deliveries import ingest_policy_stream
+from tests.awkward import CLAIM_HEADER, POLICY_HEADER, claim, policy, policy_line, saved_models
 from tests.helpers import Stopped, assert_same_rows, lines, rows, settings, stated, stopping, write_tables
 
 
@@ -49,7 +52,7 @@ def test_nothing_is_written_if_a_source_is_missing(spark, tmp_path, warehouse):
 
 
 def test_csv_files_load_the_same_each_time_and_report_their_ranges(spark, tmp_path, warehouse):
-    policies, claims = tmp_path / "policies.csv", tmp_path / "claims.csv"
+    policies, claims = tmp_path / "policies.csv", tmp_path / "claims 1+2 ü%.csv"
     policies.write_text("\r\n".join([POLICY_HEADER, policy_line(1, 2), policy_line(30_000, 4, 1.5), "x"]), "utf-8-sig")
     claims.write_text(f"{CLAIM_HEADER}\n1,10.5\n1,-2\n")
     for _ in range(2):
@@ -57,6 +60,13 @@ def test_csv_files_load_the_same_each_time_and_report_their_ranges(spark, tmp_pa
         assert loaded == [("raw_freq", 1, 2, 1, 2, 1), ("raw_sev", 1, 2, 0, 1, 0)]
     of_policies, of_claims = Warehouse(spark, warehouse).document("reports/load").read()["tables"]
     assert (of_policies["max_claimnb"], of_policies["max_exposure"], of_claims["min_amount"]) == (4, 1.5, -2)
+    stored = stored_raw_rows(spark, warehouse).select("table_name", "file_name", "idpol", "claimnb", "claimamount")
+    assert sorted(stored.collect()) == [
+        ("raw_freq", "policies.csv", 1, 0, None),
+        ("raw_freq", "policies.csv", 30_000, 4, None),
+        ("raw_sev", "claims 1+2 ü%.csv", 1, None, -2),
+        ("raw_sev", "claims 1+2 ü%.csv", 1, None, 10.5),
+    ]
 
 
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
@@ -79,8 +89,8 @@ def test_deliveries_can_be_applied_in_any_order_twice_and_after_a_stop(spark, tm
     for _ in range(2):
         merged = policy_delivery_upsert(spark, source, warehouse)
         assert_same_rows(rows(merged), stated(source, "policy_delivery_upsert"))
-    (rejected,) = Warehouse(spark, warehouse)["policy_deliveries"].quarantine().collect()
-    assert rejected.problem == "no idpol"
+    (rejected,) = Warehouse(spark, warehouse)["raw_freq"].quarantine().collect()
+    assert (rejected.problem, rejected.evidence) == ("no idpol", policy_line(""))
 
 
 def test_late_claims_count_once_and_rewrite_only_the_policies_they_change(spark, tmp_path, warehouse):
@@ -90,9 +100,15 @@ def test_late_claims_count_once_and_rewrite_only_the_policies_they_change(spark,
         claims=[claim(idpol, 10.0 * idpol) for idpol in range(1, 151)],
         claim_lines=lines("a.csv", CLAIM_HEADER, "160,9000", "160,9000", "bad"),
     )
-    policy_claims_refresh(spark, source, warehouse)
-    table = Warehouse(spark, warehouse)["current_policy_claims"]
-    assert sorted(row.policy_id for row in spark.read.parquet(table.folders()[-1]).collect()) == [149, 150, 160]
+    totals, aggregated = layers.claim_totals, []
+
+    def watched_totals(claims):
+        aggregated.append(sorted(row.policy_id for row in claims.collect()))
+        return totals(claims)
+
+    with mock.patch.object(layers, "claim_totals", watched_totals):
+        policy_claims_refresh(spark, source, warehouse)
+    assert aggregated[-1] == [149, 150, 160, 160]
 
     write_tables(tmp_path, claim_lines=lines("b.csv", CLAIM_HEADER, "3,5", *["999,1"] * 300))
     with stopping(Table, "upsert"), pytest.raises(Stopped):
@@ -100,3 +116,61 @@ def test_late_claims_count_once_and_rewrite_only_the_policies_they_change(spark,
     for _ in range(2):
         refreshed = policy_claims_refresh(spark, source, warehouse)
         assert_same_rows(rows(refreshed), stated(source, "policy_claims_refresh"))
+
+
+def test_corrections_streamed_files_and_late_claims_all_reach_the_marts(spark, tmp_path, warehouse):
+    correction = lines("a.csv", POLICY_HEADER, policy_line(30_000, 4))
+    late = lines("a.csv", CLAIM_HEADER, "5,70")
+    source = write_tables(tmp_path, policies=[policy(5), policy(30_000)], claims=[], policy_lines=correction, claim_lines=late)
+
+    def counts() -> dict:
+        return dict(layers.mart_freq_features(spark, warehouse).select("policy_id", "claim_nb").collect())
+
+    policy_claims_refresh(spark, source, warehouse)
+    assert counts() == {5: 1, 30_000: 0}
+    policy_delivery_upsert(spark, source, warehouse)
+    assert counts() == {5: 1, 30_000: 4}
+    streamed = write_tables(tmp_path / "streamed", policy_lines=lines("b.csv", POLICY_HEADER, policy_line(40_000, 2)))
+    ingest_policy_stream(spark, streamed, warehouse)
+    assert counts() == {5: 1, 30_000: 4, 40_000: 2}
+    assert dict(policy_claims_refresh(spark, source, warehouse).select("policy_id", "claim_nb").collect()) == counts()
+    ingest_policy_files(spark, streamed, warehouse)
+    assert counts() == {40_000: 2}
+
+
+def test_deliveries_reach_the_premiums_once_and_a_rerun_writes_nothing(spark, tmp_path, warehouse):
+    policies = [policy(5), policy(30_000), policy(30_001), policy(30_002, vehage=None)]
+    first = lines("a.csv", POLICY_HEADER, policy_line(30_000, 1, region="Z02"), policy_line(30_001, exposure=0))
+    tables = {"policies": policies, "claims": [claim(5, 100.0)], "policy_lines": first, "claim_lines": []}
+    source = write_tables(tmp_path / "source", **tables, **saved_models())
+    deliveries_to_premiums(spark, source, warehouse)
+    second = lines("b.csv", POLICY_HEADER, policy_line(30_002), policy_line(40_000, 1))
+    write_tables(source, policy_lines=second, claim_lines=lines("b.csv", CLAIM_HEADER, "40000,200"))
+    with stopping(Table, "append", after_the_call=True), pytest.raises(Stopped):
+        deliveries_to_premiums(spark, source, warehouse)
+    result = deliveries_to_premiums(spark, source, warehouse)
+    assert sorted(result.selectExpr("policy_id", "claim_nb", "avg_claim_amount", "annual_premium = previous_premium").collect()) == [
+        (5, 1, 100, True),
+        (30_000, 1, None, False),
+        (30_002, 0, None, None),
+        (40_000, 1, 199, None),
+    ]
+    assert_same_rows(rows(spark.read.parquet(f"{warehouse}/premiums")), rows(deliveries_to_premiums(spark, source)))
+    files = set(Path(warehouse).rglob("*"))
+    with mock.patch("ratewright.plans.ingest.load.parse_lines", side_effect=Stopped):
+        deliveries_to_premiums(spark, source, warehouse)
+    assert set(Path(warehouse).rglob("*")) == files
+
+
+def test_refreshed_premiums_equal_those_of_a_rebuild_on_odd_rows(spark, awkward_source, tmp_path):
+    merged = {"policies": "policy_delivery_upsert", "claims": "booked_and_late_claims"}
+    rebuilt = write_tables(tmp_path, **{name: stated(awkward_source, sql) for name, sql in merged.items()}, **saved_models())
+    costs = {row["policy_id"]: row["avg_claim_amount"] for row in stated(rebuilt, "mart_sev_features")}
+    new, old = ({row["policy_id"]: row["premium"] for row in stated(at, "scored_policies")} for at in (rebuilt, awkward_source))
+    added = {"avg_claim_amount": costs, "annual_premium": new, "previous_premium": old}
+    expected = [
+        {name: row[name] for name in ("policy_id", "claim_nb", "exposure")}
+        | {name: values.get(row["policy_id"]) for name, values in added.items()}
+        for row in stated(rebuilt, "mart_freq_features")
+    ]
+    assert_same_rows(rows(deliveries_to_premiums(spark, awkward_source)), expected)

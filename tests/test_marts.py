@@ -4,14 +4,17 @@ import math
 
 import pytest
 
-from ratewright.errors import FailedTestsError, MissingInputError
+from ratewright.errors import FailedTestsError, MissingInputError, PricingError
+from ratewright.plans.ingest.load import load_raw_tables
+from ratewright.plans.marts import release
+from ratewright.plans.marts.audits import claim_count_repair
 from ratewright.plans.marts.layers import build_feature_marts, int_policy_claims, mart_freq_features
 from ratewright.plans.marts.profiles import claim_quantiles_approx
 from ratewright.plans.marts.quality import data_quality_suite
-from ratewright.plans.marts.staging import stg_claims
+from ratewright.plans.marts.staging import stg_claims, stg_policies
 from ratewright.sources.warehouse import Warehouse
-from tests.awkward import claim, policy
-from tests.helpers import assert_same_rows, assert_within_rank, by, rows, stated, write_tables
+from tests.awkward import CLAIM_HEADER, POLICY_HEADER, claim, policy, policy_line
+from tests.helpers import Stopped, assert_same_rows, assert_within_rank, by, lines, rows, stated, stopping, write_tables
 
 CLEANING = [
     ({"exposure": 0.0001}, {"exposure": 0.001}),
@@ -67,6 +70,50 @@ def test_only_unreliable_counts_are_taken_from_the_claim_records(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("loaded", [False, True])
+@pytest.mark.parametrize(("threshold", "counts"), [(1000, [1, 5, 5, 5]), (30_000, [1, 0, 2, 5])])
+def test_one_threshold_governs_every_layer(spark, tmp_path, warehouse, loaded, threshold, counts):
+    ids, claimants = [1000, 1001, 30_000, 30_001], [1000, 30_000, 30_000, 30_001]
+    source = write_tables(
+        tmp_path,
+        policies=[policy(idpol, claimnb=5) for idpol in ids],
+        claims=[claim(idpol, 10.0) for idpol in claimants],
+        policy_lines=lines("a.csv", POLICY_HEADER, *(policy_line(idpol, 5) for idpol in ids)),
+        claim_lines=lines("a.csv", CLAIM_HEADER, *(f"{idpol},10" for idpol in claimants)),
+    )
+    options = {"unreliable_up_to": threshold}
+    if loaded:
+        load_raw_tables(spark, source, warehouse, **options)
+        source, options = warehouse, {}
+        with pytest.raises(PricingError, match=f"ids up to {threshold}"):
+            stg_policies(spark, source, 50_000)
+    for job in (int_policy_claims, mart_freq_features):
+        assert sorted(job(spark, source, **options).select("policy_id", "claim_nb").collect()) == list(zip(ids, counts))
+    repaired = [(idpol, 5, count, True) for idpol, count in zip(ids, counts) if idpol <= threshold]
+    assert sorted(claim_count_repair(spark, source, **options).collect()) == repaired
+
+
+def test_claims_of_unknown_policies_block_a_strict_release_or_are_set_aside(spark, tmp_path, warehouse):
+    policies = [policy(1), policy(2, exposure=0.0), policy(3)]
+    claims = [claim(1, 100.0), claim(1, 300.0), claim(2, 0.0), claim(None, None), *[claim(9, 9e6)] * 2, claim(8, None)]
+    source = write_tables(tmp_path, policies=policies, claims=claims)
+    assert release.release_checked_marts(spark, source, warehouse).collect() == [
+        ("strict", 7, 0, 3, False, None, None, None),
+        ("quarantine", 4, 3, 0, True, 2, 1, 398),
+    ]
+    set_aside = spark.read.parquet(f"{warehouse}/checked_claims_quarantine")
+    assert sorted(set_aside.select("idpol", "problem").collect()) == [(idpol, "unknown policy") for idpol in (8, 9, 9)]
+
+    write_tables(source, policies=[policy(9)])
+    with pytest.raises(FailedTestsError, match="1 claims refer to unknown policies"):
+        release.release_marts(spark, source, warehouse)
+    with stopping(release, "check_layers"), pytest.raises(Stopped):
+        release.release_marts(spark, source, warehouse, "quarantine")
+    assert spark.read.parquet(f"{warehouse}/mart_freq_features").count() == 2
+    write_tables(source, policies=[policy(8)])
+    assert release.release_marts(spark, source, warehouse).first()[:7] == ("strict", 7, 0, 0, True, 4, 2)
+
+
 def test_a_rebuild_replaces_the_tables_and_exposes_the_views(spark, awkward_source, warehouse):
     first, second = (rows(build_feature_marts(spark, awkward_source, warehouse)) for _ in range(2))
     assert_same_rows(first, second)

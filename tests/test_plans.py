@@ -5,11 +5,14 @@ import re
 import pytest
 
 from ratewright.jobs import JOBS
+from ratewright.models.splits import BoostSettings
 from ratewright.plans.ingest.load import parse_policies
+from ratewright.plans.marts import layers
 from ratewright.plans.quoting.requests import price_requests
+from ratewright.plans.training import boosted
 from ratewright.sources.model_store import load_tariff
 from ratewright.sources.tables import read_source
-from tests.helpers import settings
+from tests.helpers import rows, settings
 
 # The JVM leaves longer methods to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -34,7 +37,6 @@ def operators(plan: str) -> list[str]:
     [
         ("stg_policies", 0, 0),
         ("stg_claims", 0, 0),
-        ("ordinal_encoding", 0, 0),
         ("score_frequency", 0, 1),
         ("tier_migration", 1, 1),
         ("premium_quantiles_approx", 1, 1),
@@ -50,6 +52,31 @@ def test_jobs_shuffle_and_score_no_more_than_needed(spark, awkward_source, expla
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"} & set(steps)
 
 
+def test_few_levels_are_looked_up_without_a_shuffle(spark, awkward_source, explain):
+    steps = operators(explain(JOBS["ordinal_encoding"](spark, awkward_source)))
+    assert (steps.count("Exchange"), steps.count("ArrowEvalPython"), steps.count("BroadcastHashJoin")) == (0, 0, 4)
+
+
+@pytest.mark.parametrize("name", ["data_quality_suite", "train_frequency_models", "train_severity_models"])
+def test_the_join_of_policies_and_claims_is_computed_once(spark, awkward_source, name, monkeypatch):
+    n_joined = spark.sparkContext.accumulator(0)
+
+    def counted(per_policy):
+        def count(batches):
+            for batch in batches:
+                n_joined.add(batch["policy_id"].to_pylist().count(24_500))
+                yield batch
+
+        return lambda claims: per_policy(claims).mapInArrow(count, per_policy(claims).schema)
+
+    for side in ("claim_totals", "count_claim_records"):
+        monkeypatch.setattr(layers, side, counted(getattr(layers, side)))
+    for target in boosted.SETTINGS:
+        monkeypatch.setitem(boosted.SETTINGS, target, BoostSettings(max_trees=1))
+    rows(JOBS[name](spark, awkward_source))
+    assert n_joined.value == 1
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, awkward_source, explain):
     plan = explain(JOBS["portfolio_claim_rate"](spark, awkward_source))
     assert "ReadSchema: struct<idpol:bigint,claimnb:bigint,exposure:double>" in plan
