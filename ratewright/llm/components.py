@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import exprs
-from ratewright.llm.skew import salted_join
+from ratewright.operators.joins import salted_join
 from ratewright.sources.scratch import materialize
 
 LINKS_PER_CHUNK = 1 << 19

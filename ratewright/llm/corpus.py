@@ -42,6 +42,11 @@ def in_fold(fold: int, n_folds: int) -> str:
     return f"(crc32(string(doc_id)) % {n_folds} <=> {fold})"
 
 
+def group_key(column: str) -> str:
+    """A select item ``group_key`` to join on, under which null is a group like any other."""
+    return f"to_json(array({column})) AS group_key"
+
+
 def keep(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is ``kept`` in the verdicts.
 

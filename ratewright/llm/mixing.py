@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import double, exprs, lookup
+from ratewright.llm.corpus import group_key
 from ratewright.llm.distributions import poisson_quantile, uniform
-from ratewright.llm.skew import group_key, join_group_figures
+from ratewright.operators.joins import lookup_join
 from ratewright.operators.small import totals
 from ratewright.sources.scratch import materialize
 
@@ -64,7 +65,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     )
     count = poisson_quantile("rate", uniform("draw"))
     runs = (
-        join_group_figures(documents, rates.selectExpr(group_key("source"), "rate"), "draw")
+        lookup_join(documents, rates.selectExpr(group_key("source"), "rate"), "group_key", "draw")
         .where("rate > 0")
         .selectExpr("*", f"{count} AS n_copies")
         .selectExpr("*", f"explode(IF(n_copies > 0, sequence(0, n_copies - 1, {_COPIES_PER_RUN}), NULL)) AS first_copy")

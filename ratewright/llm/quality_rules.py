@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.sql import double, exprs, stack, text
-from ratewright.llm.corpus import ROW_KEY, TEXT, usable_labels
+from ratewright.llm.corpus import ROW_KEY, TEXT, group_key, usable_labels
 from ratewright.llm.distributions import binomial_quantile
-from ratewright.llm.skew import group_key, join_group_figures
+from ratewright.operators.joins import lookup_join
 from ratewright.operators.ranking import top_per_group
 from ratewright.sources.scratch import materialize
 
@@ -123,12 +123,14 @@ def choose_cutoffs(signals: DataFrame, labels: DataFrame, control: RiskControl =
         "sum(good) OVER (PARTITION BY stratum, rule) AS n_good",
         f"sum(good) OVER ({downwards}) AS good_rejected",
         f"sum(bad) OVER ({downwards}) AS bad_rejected",
-    ).selectExpr("*", f"bad_rejected - {double(control.rejection_cost)} * good_rejected AS gain")
-    allowed = (
-        candidates.where("gain > 0")
-        .selectExpr("*", f"{blocks} DIV {len(control.signals)} - 1 AS allowance")
-        .where("good_rejected <= allowance")
     )
+    # The bound is worked out on one row per rule, the lowest step, and handed to the others.
+    per_rule = f"max(IF(last_step IS NULL, {blocks}, NULL)) OVER (PARTITION BY stratum, rule)"
+    allowed = candidates.selectExpr(
+        "*",
+        f"bad_rejected - {double(control.rejection_cost)} * good_rejected AS gain",
+        f"{per_rule} DIV {len(control.signals)} - 1 AS allowance",
+    ).where("gain > 0 AND good_rejected <= allowance")
     best = top_per_group(allowed, ["stratum", "rule"], "gain DESC, last_step DESC")
     return best.selectExpr(
         "stratum", "rule", f"last_step / {_STEPS} AS cutoff", "n_good", "allowance", "good_rejected", "bad_rejected"
@@ -146,7 +148,7 @@ def apply_rules(
     ignored, and no rows give no rows. ``row_key`` lets ``corpus.keep`` apply the verdicts.
     """
     signals = materialize(count_signals(docs, stratum))
-    cutoffs = (
+    cutoffs = materialize(
         choose_cutoffs(signals, labels, control)
         .groupBy(F.expr(group_key("stratum")))
         .agg(*exprs("map_from_entries(collect_list(struct(rule, cutoff))) AS cutoffs"))
@@ -156,7 +158,7 @@ def apply_rules(
         for name, step in control.steps().items()
     )
     return (
-        join_group_figures(signals.selectExpr("*", group_key("stratum")), cutoffs, "row_key")
+        lookup_join(signals.selectExpr("*", group_key("stratum")), cutoffs, "group_key", "row_key")
         .selectExpr("*", f"concat_ws(',', {failures}) AS failed_rules")
         .selectExpr(
             "doc_id", *COUNTS, "base_failed", "NOT base_failed AND failed_rules = '' AS kept", "failed_rules", "row_key"

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import exprs, text
-from ratewright.llm.skew import salted_join
 from ratewright.llm.warc import canonical_url, header
+from ratewright.operators.joins import salted_join
 from ratewright.sources.scratch import materialize
 
 # The fields that a 304 may refresh (RFC 9110, 15.4.5). Those that describe the stored body never change.

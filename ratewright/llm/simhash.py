@@ -22,8 +22,8 @@ from ratewright.functions.sql import exprs
 from ratewright.llm import golay
 from ratewright.llm.components import connected_components
 from ratewright.llm.corpus import ROW_KEY, TEXT
-from ratewright.llm.skew import salted_join
 from ratewright.llm.tasks import map_texts
+from ratewright.operators.joins import salted_join
 from ratewright.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
