@@ -8,10 +8,11 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from ratewright.errors import PricingError
-from ratewright.jobs import JOBS, TOPICS
+from ratewright.jobs import TOPICS
 from ratewright.session import build_session
 
 OPTION_HELP = {
@@ -19,7 +20,7 @@ OPTION_HELP = {
     "warehouse": "folder for tables, models and reports; without it nothing is kept",
     "models": "warehouse or folder with the saved models; by default the source",
     "combination": "frequency and severity method, such as 'GLM x GBM'; by default the one that quotes use",
-    "unreliable_up_to": "highest policy id whose claim count is taken from the claim records; a warehouse keeps its own",
+    "unreliable_up_to": "highest policy id whose claims are recounted; by default 24500, or that of a loaded warehouse",
     "policy_files": "policy CSV file, folder or glob",
     "claim_files": "claim CSV file, folder or glob",
     "strict": "exit with an error if a data test fails",
@@ -44,14 +45,18 @@ OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show or save its result. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    topics: Mapping[str, Sequence[Callable]] = TOPICS,
+    option_help: Mapping[str, str] = OPTION_HELP,
+) -> int:
+    """Run one of the topics' jobs and show or save its result. Returns the exit status."""
+    options = vars(_parser(topics, option_help).parse_args(arguments))
     job, master, output, n_shown = (options.pop(name) for name in ("job", "master", "output", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
     try:
-        result = JOBS[job](build_session(master), **options)
+        result = job(build_session(master), **options)
     except PricingError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -62,26 +67,27 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Mapping[str, Sequence[Callable]], option_help: Mapping[str, str]) -> argparse.ArgumentParser:
     overview = "\n\n".join(
         f"{topic}:\n" + "\n".join(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)
-        for topic, jobs in TOPICS.items()
+        for topic, jobs in topics.items()
     )
     parser = argparse.ArgumentParser("ratewright", epilog=overview, formatter_class=argparse.RawTextHelpFormatter)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="one of the jobs below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job).replace("``", ""))
-        _add_parameters(command, job)
+    commands = parser.add_subparsers(required=True, metavar="JOB", help="one of the jobs below")
+    for job in chain(*topics.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job).replace("``", ""))
+        command.set_defaults(job=job)
+        _add_parameters(command, job, option_help)
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=30, help="rows to show (default: 30)")
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_parameters(command: argparse.ArgumentParser, job: Callable, option_help: Mapping[str, str]) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        option, description = "--" + parameter.name.replace("_", "-"), OPTION_HELP[parameter.name]
+        option, description = "--" + parameter.name.replace("_", "-"), option_help[parameter.name]
         value_type, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
         if parameter.default is parameter.empty:
             command.add_argument(option, type=value_type, required=True, help=description.split(";")[0])
@@ -92,4 +98,6 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         else:
             note = "" if parameter.default is None else f" (default: {parameter.default})"
             nargs = "+" if isinstance(parameter.default, tuple) else None
-            command.add_argument(option, type=value_type, nargs=nargs, default=parameter.default, help=description + note)
+            command.add_argument(
+                option, type=value_type, nargs=nargs, default=parameter.default, help=description + note
+            )

@@ -6,10 +6,11 @@ conversion of rows, and the executors add the arrays up in stages however many t
 are. Tasks keep no state of their own, so Spark recomputes a lost block from its lineage.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -76,6 +77,18 @@ class Blocks:
             sums = keyed.partitionBy(n_results, int).values().mapPartitions(merge)
         return next(iter(merge(sums.collect())), None)
 
+    def passes(self, measure: Callable[[Block, Any], Any]) -> Callable[[Any], Any]:
+        """For very many short passes: a function that gives the ``total`` of ``measure(block, its argument)``."""
+        code = cloudpickle.dumps(measure)
+
+        def run(argument, block: Block):
+            # A worker collects garbage after every task. Unless its modules are exempt, that outlasts the task.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return pickle.loads(code)(block, argument)
+
+        return lambda argument: self.total(partial(run, argument))
+
     @cached_property
     def _n_partitions(self) -> int:
         return self._rdd.getNumPartitions()

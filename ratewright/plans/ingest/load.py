@@ -65,7 +65,9 @@ def replace_raw_claims(lines: DataFrame, store: Warehouse) -> Table:
 def replace_raw_tables(policies: DataFrame, claims: DataFrame, store: Warehouse, unreliable_up_to: int) -> None:
     """Replace both raw tables with the content of policy lines and claim lines."""
     side_by_side(
-        store.spark, lambda: replace_raw_policies(policies, store, unreliable_up_to), lambda: replace_raw_claims(claims, store)
+        store.spark,
+        lambda: replace_raw_policies(policies, store, unreliable_up_to),
+        lambda: replace_raw_claims(claims, store),
     )
 
 
@@ -82,7 +84,8 @@ def start_raw_policies(source: str, store: Warehouse, unreliable_up_to: int | No
 def start_raw_claims(source: str, store: Warehouse, anew: bool = False) -> None:
     """Fill ``raw_sev`` from the source's table of claims, if the warehouse lacks it or with ``anew``."""
     if anew or not store["raw_sev"].version():
-        store["raw_sev"].replace(_without_lines(read_source(store.spark, source, "claims")).selectExpr("*", "0 AS load_no"))
+        claims = _without_lines(read_source(store.spark, source, "claims"))
+        store["raw_sev"].replace(claims.selectExpr("*", "0 AS load_no"))
 
 
 def ingest_policy_files(
@@ -123,7 +126,8 @@ def stored_raw_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     """Both raw tables of a warehouse as one, each row with its table and the name of the file it came from."""
     store = Warehouse(spark, warehouse)
     # Files on disk are stored by their address, in which a plus sign is no space.
-    file_name = "coalesce(try_url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B')), file_name) AS file_name"
+    decoded = "try_url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B'))"
+    file_name = f"coalesce({decoded}, file_name) AS file_name"
     policies = store["raw_freq"].read().selectExpr("'raw_freq' AS table_name", file_name, *POLICY, "claimnb_corrupted")
     claims = store["raw_sev"].read().selectExpr("'raw_sev' AS table_name", file_name, *CLAIM)
     return policies.unionByName(claims, allowMissingColumns=True)

@@ -6,6 +6,7 @@ size of the change: files that were applied are not parsed again, and only touch
 
 import hashlib
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +55,7 @@ def policy_claims_refresh(
 ) -> DataFrame:
     """Book late claim files and bring the stored policy-claims table up to date, as a rebuild would."""
     lines, store = read_source(spark, source, "claim_lines"), Warehouse(spark, warehouse)
-    side_by_side(spark, lambda: start_raw_policies(source, store, unreliable_up_to), lambda: start_raw_claims(source, store))
+    _start_raw_tables(source, store, unreliable_up_to)
     refresh_policy_claims(store)
     apply_claim_files(lines, store)
     refresh_policy_claims(store)
@@ -76,7 +77,7 @@ def deliveries_to_premiums(
     """
     tariff, store = load_tariff(spark, models or source), Warehouse(spark, warehouse)
     policy_lines, claim_lines = read_source(spark, source, "policy_lines"), read_source(spark, source, "claim_lines")
-    side_by_side(spark, lambda: start_raw_policies(source, store, unreliable_up_to), lambda: start_raw_claims(source, store))
+    _start_raw_tables(source, store, unreliable_up_to)
     opening, premiums = store["opening_premiums"], store["premiums"]
     loads = [store[name].state()[0] for name in ("raw_freq", "raw_sev")]
     if opening.notes().get("loads") != loads:
@@ -84,7 +85,8 @@ def deliveries_to_premiums(
         opening.replace(_annual_premiums(store, tariff, "previous_premium"), loads=loads)
 
     side_by_side(spark, lambda: apply_policy_files(policy_lines, store), lambda: apply_claim_files(claim_lines, store))
-    notes = {"built_from": refresh_marts(store), "tariff": hashlib.sha256(json.dumps(tariff.to_json()).encode()).hexdigest()}
+    tariff_digest = hashlib.sha256(json.dumps(tariff.to_json(), sort_keys=True).encode()).hexdigest()
+    notes = {"built_from": refresh_marts(store), "tariff": tariff_digest}
     if premiums.notes() != notes:
         rows = store["mart_freq_features"].read().select("policy_id", "claim_nb", "exposure")
         costs = store["mart_sev_features"].read().select("policy_id", "avg_claim_amount")
@@ -103,7 +105,8 @@ def apply_policy_files(lines: DataFrame, store: Warehouse) -> None:
     with cached(parsed):
         usable = parsed.where("problem IS NULL")
         stored = table.matching(usable.select("idpol")).groupBy("idpol")
-        stored = stored.agg(*exprs("max(origin) AS earlier", "max(IF(load_no > 0, (file_name, line_no), NULL)) AS applied"))
+        applied = "max(IF(load_no > 0, (file_name, line_no), NULL)) AS applied"
+        stored = stored.agg(*exprs("max(origin) AS earlier", applied))
         changes = (
             top_per_group(usable, ["idpol"], "file_name DESC, line_no DESC")
             .join(stored, "idpol", "left")
@@ -148,12 +151,18 @@ def refresh_policy_claims(store: Warehouse) -> Inputs:
 def refresh_marts(store: Warehouse) -> dict:
     """Bring all layers up to date with the warehouse's raw tables, and return what they now rest on."""
     inputs = refresh_policy_claims(store)
-    if any(store[name].notes().get("built_from") != inputs.lineage for name in ("mart_freq_features", "mart_sev_features")):
+    marts = store["mart_freq_features"], store["mart_sev_features"]
+    if any(mart.notes().get("built_from") != inputs.lineage for mart in marts):
         for draft in stage_marts(store["int_policy_claims"].read(), inputs, store):
             draft.publish()
     return inputs.lineage
 
 
+def _start_raw_tables(source: str, store: Warehouse, threshold: int | None) -> None:
+    steps = partial(start_raw_policies, source, store, threshold), partial(start_raw_claims, source, store)
+    side_by_side(store.spark, *steps)
+
+
 def _not_applied(lines: DataFrame, table: Table) -> DataFrame:
     applied = table.files().distinct().selectExpr("file_name", "true AS is_applied")
     return lookup_join(lines, applied, "file_name", "line_no").where("is_applied IS NULL").drop("is_applied")

@@ -254,10 +254,10 @@ def _control_totals(layers: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, rows in layers.items():
         count, amount = "claim_nb" if "claim_nb" in rows.columns else "NULL", _CONTROL_AMOUNTS.get(name, "NULL")
-        figures = f"{text(name)} AS table_name", "policy_id", f"bigint({count}) AS claims", f"double({amount}) AS amount"
+        figures = f"{text(name)} AS table_name", "policy_id", f"bigint({count}) AS claims", f"double({amount}) AS cost"
         # A row that adds nothing keeps an empty layer in the result.
         nothing = "NULL AS policy_id", *(f"0 AS {column}" for column in (count, amount) if column != "NULL")
         blank = rows.sparkSession.sql(f"SELECT {', '.join(nothing)}")
         parts += [rows.selectExpr(*figures, "1 AS n"), blank.selectExpr(*figures, "0 AS n")]
     totals = "sum(n) AS n_rows", "count(DISTINCT policy_id) AS n_policies", "sum(claims) AS sum_claim_nb"
-    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*exprs(*totals, "sum(amount) AS sum_amount"))
+    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*exprs(*totals, "sum(cost) AS sum_amount"))

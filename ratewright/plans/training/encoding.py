@@ -50,7 +50,8 @@ def one_hot_design(spark: SparkSession, source: str, warehouse: str | None = Non
         zeros = f"array_repeat(0D, {width})"
         parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {width + 2} - greatest({code}, 0), {width})")
         n_columns += width
-    indicators = levels.where("code > 0").selectExpr(f"{lookup('feature', before, 0)} + code", "feature || '=' || category")
+    position = f"{lookup('feature', before, 0)} + code"
+    indicators = levels.where("code > 0").selectExpr(position, "feature || '=' || category")
     plain = small_frame(spark, enumerate(["intercept", *NUMERIC]), "position int, name string")
     store["design_columns"].replace(plain.union(indicators))
     return with_codes(rated(policies), levels).selectExpr("policy_id", "split", f"concat({', '.join(parts)}) AS design")

@@ -148,7 +148,8 @@ def _fit_both(spark: SparkSession, source: str, threshold: int | None) -> dict[s
 def _fit_and_save(
     spark: SparkSession, source: str, warehouse: str | None, target: str, threshold: int | None
 ) -> DataFrame:
-    fit, store, score = _fit(spark, source, target, threshold), Warehouse(spark, warehouse), SCORE_COLUMNS[target, "GLM"]
+    fit = _fit(spark, source, target, threshold)
+    store, score = Warehouse(spark, warehouse), SCORE_COLUMNS[target, "GLM"]
     report(store, f"{target}_glm", fit.summary())
     terms = save_models(store, f"{target}_glm", Tariff({score: fit.model})).models[score].terms()
     coefficients = small_frame(spark, terms, "feature string, category string, coefficient double")

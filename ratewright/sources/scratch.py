@@ -4,6 +4,8 @@ import atexit
 import contextlib
 import tempfile
 import uuid
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from ratewright.errors import PricingError
 from ratewright.sources.filesystem import Location
 
 _own_folders: dict[str, str] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,11 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused path in this process's own folder, which is removed when the process ends."""
-    parent = shared_folder(spark)
-    if parent not in _own_folders:
-        _own_folders[parent], remove = Location(spark, parent).make_temporary_folder("ratewright")
-        atexit.register(_clean_up, remove)
-    return f"{_own_folders[parent]}/{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,9 +37,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives lost executors and tells the optimizer its true size.
     """
-    path = new_scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder, remove = Location(spark, _own_folder(spark)).make_temporary_folder("copy")
+    rows.write.parquet(f"{folder}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _removers[copy] = remove
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Free the space of a copy from ``materialize`` that nothing will read again. Other rows are left alone."""
+    if remove := _removers.pop(copy, None):
+        remove()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _own_folders:
+        _own_folders[parent], remove = Location(spark, parent).make_temporary_folder("ratewright")
+        atexit.register(_clean_up, remove)
+    return _own_folders[parent]
 
 
 def _clean_up(remove) -> None:

@@ -43,7 +43,8 @@ def describe_sources(spark: SparkSession, folder: str, *names: str) -> dict:
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a source table against its declared schema. Loaded policies show their claim counts as reported."""
     if table := loaded_table(spark, folder, name):
-        return table.read().drop("claimnb").withColumnRenamed("claimnb_reported", "claimnb").select(*SOURCE_TABLES[name])
+        as_reported = table.read().drop("claimnb").withColumnRenamed("claimnb_reported", "claimnb")
+        return as_reported.select(*SOURCE_TABLES[name])
     return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(locate(spark, folder, name).path)
 
 

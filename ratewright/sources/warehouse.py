@@ -177,8 +177,9 @@ class Table:
 
     def _next(self, changes: dict, notes: dict | None = None) -> dict:
         last = self._current()
-        folder = f"_history/{self.name}/{last['version'] + 1:08d}-{uuid.uuid4().hex}"
-        return last | changes | {"version": last["version"] + 1, "folder": folder, "notes": last["notes"] | (notes or {})}
+        version = last["version"] + 1
+        folder = f"_history/{self.name}/{version:08d}-{uuid.uuid4().hex}"
+        return last | changes | {"version": version, "folder": folder, "notes": last["notes"] | (notes or {})}
 
     def _write(self, record: dict, rows: DataFrame, files: DataFrame | None) -> Draft:
         schema, path, parts = rows.schema, f"{self._root.path}/{record['folder']}/rows", []

@@ -58,11 +58,13 @@ def test_retraining_resumes_and_quotes_with_the_saved_winner(spark, awkward_sour
 
 def test_retrained_quotes_follow_the_glms(spark, tmp_path, warehouse):
     risks = [awkward.request(number, **awkward.random_risk(random.Random(number))) for number in range(400)]
-    source = write_tables(tmp_path, quote_requests=[*risks, awkward.request(400, region="NEW")], **awkward.portfolio(3000))
+    risks.append(awkward.request(400, region="NEW"))
+    source = write_tables(tmp_path, quote_requests=risks, **awkward.portfolio(3000))
     winning = rows(cycles.retrain_and_quote(spark, source, warehouse))
     linear = by(rows(quote_batch(spark, source, models=warehouse, combination="GLM x GLM")), "request_id")
     policies, requests = stated(source, "rated_policies"), stated(source, "quote_features")
-    for target, column, rounding in (("frequency", "expected_claim_freq", 5e-7), ("severity", "expected_claim_cost", 5e-3)):
+    sides = ("frequency", "expected_claim_freq", 5e-7), ("severity", "expected_claim_cost", 5e-3)
+    for target, column, rounding in sides:
         training = [row for row in policies if row["split"] == "train" and (target == "frequency" or row["has_claim"])]
         expected = brute_force.Glm(training, target).predict(requests)
         assert np.allclose([linear[row["request_id"]][column] for row in requests], expected, rtol=1e-4, atol=rounding)

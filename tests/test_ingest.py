@@ -121,7 +121,8 @@ def test_late_claims_count_once_and_rewrite_only_the_policies_they_change(spark,
 def test_corrections_streamed_files_and_late_claims_all_reach_the_marts(spark, tmp_path, warehouse):
     correction = lines("a.csv", POLICY_HEADER, policy_line(30_000, 4))
     late = lines("a.csv", CLAIM_HEADER, "5,70")
-    source = write_tables(tmp_path, policies=[policy(5), policy(30_000)], claims=[], policy_lines=correction, claim_lines=late)
+    policies = [policy(5), policy(30_000)]
+    source = write_tables(tmp_path, policies=policies, claims=[], policy_lines=correction, claim_lines=late)
 
     def counts() -> dict:
         return dict(layers.mart_freq_features(spark, warehouse).select("policy_id", "claim_nb").collect())
@@ -149,7 +150,8 @@ def test_deliveries_reach_the_premiums_once_and_a_rerun_writes_nothing(spark, tm
     with stopping(Table, "append", after_the_call=True), pytest.raises(Stopped):
         deliveries_to_premiums(spark, source, warehouse)
     result = deliveries_to_premiums(spark, source, warehouse)
-    assert sorted(result.selectExpr("policy_id", "claim_nb", "avg_claim_amount", "annual_premium = previous_premium").collect()) == [
+    figures = result.selectExpr("policy_id", "claim_nb", "avg_claim_amount", "annual_premium = previous_premium")
+    assert sorted(figures.collect()) == [
         (5, 1, 100, True),
         (30_000, 1, None, False),
         (30_002, 0, None, None),
@@ -164,9 +166,11 @@ def test_deliveries_reach_the_premiums_once_and_a_rerun_writes_nothing(spark, tm
 
 def test_refreshed_premiums_equal_those_of_a_rebuild_on_odd_rows(spark, awkward_source, tmp_path):
     merged = {"policies": "policy_delivery_upsert", "claims": "booked_and_late_claims"}
-    rebuilt = write_tables(tmp_path, **{name: stated(awkward_source, sql) for name, sql in merged.items()}, **saved_models())
+    tables = {name: stated(awkward_source, statement) for name, statement in merged.items()}
+    rebuilt = write_tables(tmp_path, **tables, **saved_models())
     costs = {row["policy_id"]: row["avg_claim_amount"] for row in stated(rebuilt, "mart_sev_features")}
-    new, old = ({row["policy_id"]: row["premium"] for row in stated(at, "scored_policies")} for at in (rebuilt, awkward_source))
+    scored = (stated(folder, "scored_policies") for folder in (rebuilt, awkward_source))
+    new, old = ({row["policy_id"]: row["premium"] for row in policies} for policies in scored)
     added = {"avg_claim_amount": costs, "annual_premium": new, "previous_premium": old}
     expected = [
         {name: row[name] for name in ("policy_id", "claim_nb", "exposure")}
