@@ -14,7 +14,8 @@ FROM (
         SELECT doc_id, count(DISTINCT place - back) AS n_covered FROM repeated, range(5) AS steps(back) GROUP BY doc_id
     )
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n_covered, 0) AS n_repeat_words
     FROM texts LEFT JOIN covered USING (doc_id)
 )

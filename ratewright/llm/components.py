@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import exprs
 from ratewright.operators.joins import salted_join
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import discard, materialize
 
 LINKS_PER_CHUNK = 1 << 19
 
@@ -43,7 +43,9 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     links = materialize(contract(links, links_per_chunk))
     while not (unsettled := materialize(_unsettled(links))).isEmpty():
         moved = salted_join(links, unsettled, "parent", "node").selectExpr("node", "coalesce(lowest, parent) AS parent")
-        links = materialize(contract(moved.repartition("node").sortWithinPartitions("node"), links_per_chunk))
+        together = moved.repartition("node").sortWithinPartitions("node")
+        used, links = links, materialize(contract(together, links_per_chunk))
+        discard(used)
     return links.withColumnRenamed("parent", "root")
 
 

@@ -84,12 +84,11 @@ def fit_languages(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Langua
 
     Rows without an id, a language or a letter are not learned from. Without any others, the model knows no language.
     """
-    usable = docs.selectExpr("doc_id", "string(lang) AS label", TEXT).where(r"label IS NOT NULL AND text RLIKE r'\p{L}'")
-    labels = usable.select("doc_id", "label")
+    labels = docs.where("lang IS NOT NULL").selectExpr("doc_id", "string(lang) AS label")
     counts = label_counts(labels)
     chosen = sample_ids(labels, counts, {language: max(1, max_documents // len(counts)) for language in counts})
     schema = "slots array<array<smallint>>, values array<array<float>>"
-    table = map_texts(sample_texts(usable, chosen), _examples, schema).toArrow()
+    table = map_texts(sample_texts(docs, chosen).where(r"text RLIKE r'\p{L}'"), _examples, schema).toArrow()
     languages = sorted(set(table["label"].to_pylist()))
     codewords = make_codewords(len(languages))
     weights = np.zeros((1 << _SLOT_BITS, codewords.shape[1]), np.float32)

@@ -110,7 +110,8 @@ def rank_documents(
     cutoff = double(exact_quantiles(scored, ["strength"], [share]).get("strength", [0])[0])
     score = f"1 / (1 + {double((1 - pass_mark) / pass_mark)} * exp({cutoff} - strength))"
     # Rounding must not carry a score to the wrong side of the pass mark.
-    passing, failing = f"greatest({score}, {double(pass_mark)})", f"least({score}, {double(np.nextafter(pass_mark, 0))})"
+    passing = f"greatest({score}, {double(pass_mark)})"
+    failing = f"least({score}, {double(np.nextafter(pass_mark, 0))})"
     return scored.selectExpr("*", f"strength >= {cutoff} AS kept").selectExpr(
         "doc_id", "strength", f"IF(kept, {passing}, {failing}) AS score", "kept", "row_key"
     )

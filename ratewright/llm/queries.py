@@ -9,7 +9,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.errors import MissingInputError
-from ratewright.llm import byte_bpe, language_id, mixing, quality_ranker, quality_rules, simhash, token_files, toxicity
+from ratewright.llm import (
+    byte_bpe,
+    language_id,
+    mixing,
+    quality_ranker,
+    quality_rules,
+    revisits,
+    simhash,
+    syncmers,
+    token_files,
+    toxicity,
+    warc,
+)
 from ratewright.llm.corpus import in_fold, read_documents, read_labels, usable_labels
 from ratewright.sources.scratch import new_scratch_path
 
@@ -34,6 +46,16 @@ def trained_ranker(spark: SparkSession, source: str) -> quality_ranker.Ranker:
     return quality_ranker.fit_ranker(read_documents(spark, source), quality_ranker.preferences_from_labels(labels))
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's closed-syncmer fingerprint, by which shared passages can be located."""
+    return syncmers.fingerprint(read_documents(spark, source))
+
+
+def resolved_revisits(spark: SparkSession, archives: str) -> DataFrame:
+    """Give the not-modified revisits in WARC files their body and current headers."""
+    return revisits.resolve_revisits(warc.parse_records(warc.read_records(spark, archives)))
+
+
 def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's byte-level BPE tokens, with checksums that show the encoding loses nothing."""
     encoded = byte_bpe.encode_checked(read_documents(spark, source), vocabulary(RANK_FILE, tokenizer_dir))

@@ -32,7 +32,8 @@ def with_odd_rows(spark, corpus):
 
 def test_a_sample_is_bounded_per_label_and_the_same_under_any_partitioning(spark):
     labels = spark.range(6000).selectExpr("id % 5000 AS doc_id", "int(id % 5000 < 7) AS label")
-    first, second = (rows(sample_ids(part, label_counts(labels), {0: 40, 1: 40})) for part in (labels, labels.coalesce(1)))
+    counts, limits = label_counts(labels), {0: 40, 1: 40}
+    first, second = (rows(sample_ids(dealt, counts, limits)) for dealt in (labels, labels.coalesce(1)))
     assert ids_of(first) == ids_of(second) and Counter(row["label"] for row in first) == {0: 40, 1: 7}
 
 

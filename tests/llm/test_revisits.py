@@ -31,7 +31,8 @@ def revisit(name, page, second, *headers: str, more=(NOT_MODIFIED,)) -> bytes:
 
 
 def resolve(spark, records: list) -> list[dict]:
-    parsed = warc.parse_records(small_frame(spark, zip(records), "record binary").selectExpr("*", "1 AS head", "2 AS block"))
+    raw = small_frame(spark, zip(records), "record binary")
+    parsed = warc.parse_records(raw.selectExpr("*", "1 AS head", "2 AS block"))
     return rows(resolve_revisits(parsed.selectExpr("*", "1 AS url", "2 AS slice", "3 AS original", "4 AS outcome")))
 
 
@@ -65,7 +66,7 @@ def test_every_outcome_on_odd_records(spark):
         revisit("without time", "p", "never", TAG),
         record("revisit", "without url", "", 4, [], more=[NOT_MODIFIED]),
         revisit("other profile", "p", 4, TAG, more=["WARC-Profile: x/revisit/identical-payload-digest"]),
-        *(response(name, "q", 1, TAG, TIME, body=b"", more=["WARC-Payload-Digest: sha1:A"]) for name in ("tie 1", "tie 2")),
+        *(response(f"tie {n}", "q", 1, TAG, TIME, body=b"", more=["WARC-Payload-Digest: sha1:A"]) for n in (1, 2)),
         revisit("by time", "q", 2, TIME),
         revisit("tag before time", "q", 2, 'ETag: "9"', TIME),
         revisit("by digest", "q", 2, more=[NOT_MODIFIED, "WARC-Payload-Digest: sha1:A"]),
@@ -105,7 +106,7 @@ def test_only_permitted_headers_are_refreshed(spark):
 
 def test_a_url_with_most_captures_is_resolved_across_slices(spark):
     draw = random.Random(0)
-    captures = [(draw.randrange(300), f"{number:04}", draw.choice("hhhhab"), draw.random() < 0.02) for number in range(900)]
+    captures = [(draw.randrange(300), f"{n:04}", draw.choice("hhhhab"), draw.random() < 0.02) for n in range(900)]
     records = [(response if is_full else revisit)(name, page, second, TAG) for second, name, page, is_full in captures]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         found = by(resolve(spark, records), "record_id")

@@ -20,6 +20,7 @@ from tests.llm.texts import ODD_TEXTS, document, frame, odd_documents, prose, vo
 
 TOKENIZER_FILE = vocabulary(queries.WORD_TOKENIZER_FILE)
 TRICKY = [" ", "\n", "\x1c", "\xa0", "'s", "'", "So", "ÉÞß", "µ", "×", "Σ", "́", "7", ".", "!#", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=12).map("".join)
 
 
 @settings(deadline=None, database=None)
@@ -44,7 +45,7 @@ def tokenizers(request):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=9), min_size=1, max_size=4))
+@given(st.lists(TRICKY_TEXTS | st.text(max_size=9), min_size=1, max_size=4))
 def test_remembering_words_changes_no_id(tokenizers, texts):
     ours, library = tokenizers
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -61,11 +62,13 @@ def test_a_full_cache_changes_no_id(tokenizers, monkeypatch):
 def test_odd_rows_are_written_in_order_over_many_files_and_read_back(spark, tmp_path):
     documents = odd_documents() + [document(1000 - 3 * number, prose(number, 30)) for number in range(300)]
     with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        write_token_files(frame(spark, documents, "start", "tie"), str(tmp_path), TOKENIZER_FILE, 2, tokens_per_file=1500)
+        docs = frame(spark, documents, "start", "tie")
+        write_token_files(docs, str(tmp_path), TOKENIZER_FILE, 2, tokens_per_file=1500)
     found = sorted(helpers.rows(read_token_files(spark, str(tmp_path))), key=lambda row: row["start"])
 
     library = Tokenizer.from_file(TOKENIZER_FILE)
-    expected = ((row["doc_id"], *library.encode(row["text"] or "", add_special_tokens=False).ids, 2) for row in documents)
+    encodings = library.encode_batch([row["text"] or "" for row in documents], add_special_tokens=False)
+    expected = ((row["doc_id"], *encoding.ids, 2) for row, encoding in zip(documents, encodings, strict=True))
     assert Counter((row["doc_id"], *row["token_ids"]) for row in found) == Counter(expected)
     ids = [row["doc_id"] for row in found]
     assert ids == [None, None, *sorted(ids[2:])]

@@ -46,7 +46,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed, n_words: int, lang: str = "aa") -> str:
     draw = random.Random(seed)
     words = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 3))) for _ in range(n_words))
-    return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in words).capitalize().strip()
+    spaced = (word + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in words)
+    return "".join(spaced).capitalize().strip()
 
 
 def junk(seed, n_words: int, lang: str = "aa") -> str:
