@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.llm import byte_bpe, mixing, quality_ranker, quality_rules, queries, simhash
 from ratewright.llm.corpus import DOCUMENTS, keep, read_documents, read_labels
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import discard, materialize
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder. Each result is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        used, docs = docs, materialize(stage(spark, docs, sf_dir))
+        discard(used)
     return docs
