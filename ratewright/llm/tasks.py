@@ -17,11 +17,11 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _CHARS_PER_SLICE = 1 << 18
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches of at most ``BATCH_BYTES`` or of a single row."""
+def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches of at most ``max_bytes`` or of a single row."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
-            yield from small_batches([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if len(batch) > 1 and batch.nbytes > max_bytes:
+            yield from small_batches([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_bytes)
         elif len(batch):
             yield batch
 

@@ -34,6 +34,8 @@ from ratewright.sources.scratch import materialize
 
 TOKENS_PER_FILE = 1 << 27
 _DOCUMENTS_PER_FILE = 1 << 19
+# The larger a batch, the smaller the share of its words that are distinct.
+_BYTES_PER_ENCODE = 24 << 20
 _FOOTER = "<QIIB4s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _MAGIC = b"EFT1"
@@ -90,7 +92,7 @@ def write_token_files(
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = chain.from_iterable(
             zip(batch["doc_id"].to_pylist(), tokenizer().encode(batch["text"]), strict=True)
-            for batch in small_batches(batches)
+            for batch in small_batches(batches, _BYTES_PER_ENCODE)
         )
         for number, first in enumerate(documents):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.bin"

@@ -1,23 +1,28 @@
 """Encoding batches of texts with the tokenizers library."""
 
-from itertools import chain, pairwise
+import re
+import string
+import struct
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHE_BYTES = 128 << 20
-_BYTES_PER_CACHE_ENTRY = 130
-_WORDS_PER_CALL = 500
-_PROBE = " Two  words,\tthen 3.\r\n's It\x0b\x0cends! "
+# The letters of Latin-1, and the signs that often follow a word.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SIGNS = '.,:;!?)"#$%&*'
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
+_PROBE = f" Two  words,\tthen 3.\r\n's It\x0b\x0cends! {_LETTERS}{_SIGNS} {' '.join('So' + sign for sign in _SIGNS)} "
+_CACHE_BYTES = 64 << 20
 
 
 class WordTokenizer:
     """The tokenizer of a JSON definition, without truncation, padding or added special tokens.
 
-    If it drops white space, a text's ids are those of its words in a row. Each distinct word is then
-    encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
+    Some tokenizers drop white space, ignore case and cut signs off words. A text's ids are then those
+    of its parts in a row, so each distinct part is encoded once and remembered, which is several times
+    faster. Any tokenizer that fails a probe of this gets whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -25,40 +30,50 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._drops_white_space = self._encode_text(_PROBE) == b"".join(self._encode_words(_PROBE.split()))
-        self._known: dict[str, bytes] = {"": b""}
-        self._room = _CACHE_BYTES
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._merge = self._tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        is_safe = not any(set(token) <= set(_LETTERS + _SIGNS) or token.split() != [token] for token in added)
+        self._by_parts = is_safe and self._encode_by_parts(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, which must not be null."""
-        if self._drops_white_space:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            pieces = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
-            joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, pieces), pa.scalar(b"", pa.large_binary()))
-            packed = joined.to_pylist()
-        else:
-            packed = map(self._encode_text, texts.to_pylist())
+        packed = self._encode_by_parts(texts) if self._by_parts else map(self._encode_whole, texts.to_pylist())
         return [np.frombuffer(ids, "<u4") for ids in packed]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        calls = (missing[start : start + _WORDS_PER_CALL] for start in range(0, len(missing), _WORDS_PER_CALL))
-        encoded = chain.from_iterable(self._encode_words([words[at] for at in call]) for call in calls)
-        for at, ids in zip(missing, encoded, strict=True):
-            found[at] = ids
-            # Frequent words turn up early, so a full cache simply takes no more.
-            if self._room > 0:
-                self._known[words[at]] = ids
-                self._room -= _BYTES_PER_CACHE_ENTRY + len(words[at]) + len(ids)
-        return found
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, "<u4").tobytes()
-        ends = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+    def _encode_by_parts(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        distinct, nothing = coded.dictionary, pa.scalar(b"", pa.large_binary())
+        is_plain = pc.match_substring_regex(distinct, f"^[{_LETTERS}]+[{_SIGNS}]*$")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _SIGNS)), distinct)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), "")
+        ids = self._look_up(pa.concat_arrays([heads, tails]))
+        of_words = pc.binary_join_element_wise(ids[: len(heads)], ids[len(heads) :], nothing).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words), nothing).to_pylist()
 
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        n_known, coded = len(self._known), pa.concat_arrays([self._known, parts]).dictionary_encode()
+        new = coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist()
+        ids = pa.concat_arrays([self._known_ids, pa.array(list(map(self._encode_part, new)), pa.large_binary())])
+        # Frequent words turn up early, so a full cache simply takes no more.
+        if coded.dictionary.nbytes + ids.nbytes <= _CACHE_BYTES:
+            self._known, self._known_ids = coded.dictionary, ids
+        return ids.take(coded.indices[n_known:])
+
+    def _encode_part(self, part: str) -> bytes:
+        if not _ONLY_LETTERS.fullmatch(part):
+            return self._encode_whole(part)
+        # Mere letters are one piece already. Going straight to the model saves two thirds of the time.
+        ids = [token.id for token in self._merge(part.translate(self._spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _prepared(self, letter: str) -> str:
+        """What the tokenizer's model gets to see of a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
