@@ -28,7 +28,7 @@ from ratewright.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-BUCKET_SIZE = 512
+BUCKET_SIZE = 1024
 _HASH_SEED = 42
 _SHINGLES_PER_COUNT = 1 << 15
 # First bit and width of each segment.
@@ -86,8 +86,8 @@ def find_near_duplicates(
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Every pair of distinct ``node`` values within the distance, at least once, as ``node`` and ``parent``.
 
-    A key with more than ``bucket_size`` residents is split until none has, so a crowd of near copies
-    is never compared all against all, nor gathered in one task.
+    A key with more than ``bucket_size`` residents and visitors is split until none has, so a crowd of
+    near copies is never compared all against all, nor gathered in one task.
     """
     if not 0 <= max_distance <= MAX_DISTANCE or bucket_size < 2**max_distance:
         raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE}, and the bucket size at least 2 ^ distance.")
@@ -105,17 +105,16 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucke
 
 
 def _crowded_keys(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """The keys with too many residents, each with ``masks`` that share out the bits in which these differ.
+    """The keys with too many entries, each with ``masks`` that share out the bits in which these differ.
 
     There is one mask more than a link has differing bits, so both its ends agree under one of them.
     """
     own_bits = f"filter(bits, (bit, place) -> place % {max_distance + 1} = part)"
     mask = f"aggregate({own_bits}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
     return (
-        entries.where("resident")
-        .groupBy("key")
-        .agg(*exprs("count(*) AS n_residents", "bit_or(node) ^ bit_and(node) AS varying"))
-        .where(f"n_residents > {bucket_size}")
+        entries.groupBy("key")
+        .agg(*exprs("count(*) AS n_entries", "bit_or(node) ^ bit_and(node) AS varying"))
+        .where(f"n_entries > {bucket_size}")
         .selectExpr("key", "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1) AS bits")
         .selectExpr("key", f"transform(sequence(0, {max_distance}), part -> {mask}) AS masks")
     )
