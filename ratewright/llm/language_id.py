@@ -1,112 +1,115 @@
 """Language identification by error-correcting output codes.
 
 Every language gets a codeword of bits, and every bit a logistic classifier over hashed character
-n-grams that tells the languages with that bit from the rest. Any two codewords differ in at least
+n-grams that tells the languages with that bit from the rest. Any two codewords differ in over
 half their bits, so several classifiers can be wrong and the text still gets its language. Decoding
-is loss-weighted (Escalera et al., 2010): the nearest codeword is the one with the least logistic loss,
-where each bit counts by how reliable it proved for that language.
+is loss-weighted (Escalera et al., 2010): the nearest codeword is the one with the least loss, where each
+bit counts by how reliable it proved for that language.
+
+The classifiers judge a text stretch by stretch and their outputs are averaged, so a text that quotes
+another language gets the one that most of it is in, and an even mixture is flagged as ambiguous.
 """
 
 import random
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ratewright.llm.corpus import TEXT
 from ratewright.llm.learning import label_counts, minimise, sample_ids, sample_texts, sigmoid
 from ratewright.llm.tasks import code_point_slices, map_texts
+from ratewright.llm.text_style import is_letter
 
 UNDETERMINED = "und"
-MAX_DOCUMENTS = 2_400
+MAX_DOCUMENTS = 8_000
 MIN_LEAD = 0.25
 _LONGEST_GRAM = 4
-_SLOT_BITS = 14
+_SLOT_BITS = 15
 _MIX = np.uint32(0x9E3779B1)
-# Besides each whole text, excerpts of so many words are learned from, since short texts are the hard ones.
-_EXCERPT_WORDS = (1, 2, 2, 3, 4, 6, 10, 20)
-_STEPS = 400
-_EXAMPLES_PER_STEP = 128
+_STRETCH = 64
+# The lengths in words of the excerpts that are learned from a sampled text; the short ones are the hard ones.
+_EXCERPT_WORDS = (1, 2, 4, 8, 16)
+_STEPS = 300
+_EXAMPLES_PER_STEP = 512
 
 
 class LanguageModel(NamedTuple):
-    """Per language a codeword of +1 and -1 and how much each bit counts; per n-gram slot a weight for each bit."""
+    """Per language a codeword of 0s and 1s and how much each bit counts; per n-gram slot a weight for each bit."""
 
     languages: list[str]
     codewords: np.ndarray
     reliability: np.ndarray
     weights: np.ndarray
 
-    def decode(self, margins: np.ndarray) -> np.ndarray:
-        """The confidence in each language, given the classifiers' outputs. The values add up to 1."""
-        losses = (self.reliability * np.logaddexp(0, -self.codewords * margins)).sum(axis=1)
-        closeness = np.exp(losses.min() - losses)
-        return closeness / closeness.sum()
+    def predict_bits(self, text: str) -> np.ndarray:
+        """Each classifier's output from 0 to 1, averaged over the whole text by its letters."""
+        votes, n_letters = 0.0, 0.0
+        for points, slots in _gram_slots(text):
+            starts = np.arange(0, slots.shape[1], _STRETCH)
+            sums = np.add.reduceat(self.weights.take(slots, axis=0).sum(axis=0), starts)
+            lengths = np.minimum(_STRETCH, slots.shape[1] - starts)
+            letters = np.add.reduceat(is_letter(points[: slots.shape[1]]), starts, dtype=float) + 1e-6
+            votes += letters @ sigmoid(sums / np.sqrt(lengths)[:, None])
+            n_letters += letters.sum()
+        return votes / n_letters
+
+    def decode(self, bits: np.ndarray) -> np.ndarray:
+        """How near each codeword is by weighted linear loss: 1 at the codeword itself, 0 as far as any other."""
+        losses = (self.reliability * np.abs(self.codewords - bits)).sum(axis=1)
+        return 1 - losses / ((len(bits) + 1) / 2)
 
     def identify(self, text: str) -> tuple[str, float, float]:
-        """The language, the confidence in it, and its lead over the runner-up."""
-        if not self.languages or not has_letter(text):
+        """The language, about the share of the text that is in it, and its lead over the runner-up."""
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0
-        slots, values = gram_profile(text)
-        confidence = self.decode(values @ self.weights[slots])
-        runner_up, best = np.sort(np.append(confidence, 0))[-2:].tolist()
-        return self.languages[confidence.argmax()], best, best - runner_up
-
-
-def has_letter(text: str) -> bool:
-    """Whether the text has a letter of any script."""
-    return any(map(str.isalpha, text))
-
-
-def gram_profile(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash slots that a text's lower-case n-grams fall into, and their damped counts scaled to length 1."""
-    counts = np.zeros(1 << _SLOT_BITS, np.int64)
-    for _, points in code_point_slices(f" {text.lower()}{' ' * _LONGEST_GRAM}", _LONGEST_GRAM - 1):
-        hashes = np.zeros(len(points) - _LONGEST_GRAM + 1, np.uint32)
-        grams = [hashes := (hashes + points[offset : offset + len(hashes)]) * _MIX for offset in range(_LONGEST_GRAM)]
-        counts += np.bincount(np.concatenate(grams) >> (32 - _SLOT_BITS), minlength=len(counts))
-    slots = np.flatnonzero(counts > 0)
-    values = np.log1p(counts[slots], dtype=np.float32)
-    return slots, values / np.sqrt(values @ values)
+        nearness = self.decode(self.predict_bits(text))
+        runner_up, best = np.sort(np.append(nearness, 0).clip(0, 1))[-2:].tolist()
+        return self.languages[nearness.argmax()], best, best - runner_up
 
 
 def make_codewords(n_languages: int) -> np.ndarray:
     """Rows of a Hadamard code. Up to six languages, every way to split them in two is a bit."""
     width = max(1, min(n_languages - 1, max(5, (n_languages - 1).bit_length())))
     numbers = np.array(sorted(range(1 << width), key=int.bit_count)[:n_languages], np.int64)
-    return np.where(np.bitwise_count(numbers[:, None] & np.arange(1, 1 << width)) % 2, -1.0, 1.0)
+    return np.bitwise_count(numbers[:, None] & np.arange(1, 1 << width)) % 2.0
 
 
 def fit_languages(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a hash sample: ``max_documents`` shared equally, at least one per language.
 
-    Rows without an id, a language or a letter are not learned from. Without any others, the model knows no language.
+    Each sampled text gives five excerpts from anywhere in it. Rows without an id, a language or a letter
+    are not learned from. Without any others, the model knows no language.
     """
     labels = docs.where("lang IS NOT NULL").selectExpr("doc_id", "string(lang) AS label")
     counts = label_counts(labels)
     chosen = sample_ids(labels, counts, {language: max(1, max_documents // len(counts)) for language in counts})
-    schema = "slots array<array<smallint>>, values array<array<float>>"
-    table = map_texts(sample_texts(docs, chosen).where(r"text RLIKE r'\p{L}'"), _examples, schema).toArrow()
-    languages = sorted(set(table["label"].to_pylist()))
+    texts = sample_texts(docs, chosen).where(r"text RLIKE r'\p{L}'")
+    excerpts = map_texts(texts, _excerpts, "excerpts array<string>")
+    examples = sorted(excerpts.selectExpr("label", "explode(excerpts)").collect())
+    languages = sorted({language for language, _ in examples})
     codewords = make_codewords(len(languages))
     weights = np.zeros((1 << _SLOT_BITS, codewords.shape[1]), np.float32)
     if not languages:
         return LanguageModel(languages, codewords, codewords, weights)
-    classes, profiles = _in_fixed_order(table, languages)
-    order = np.random.default_rng(0).integers(len(profiles), size=(_STEPS, _EXAMPLES_PER_STEP))
+    classes = np.array([languages.index(language) for language, _ in examples])
+    grams = [slots.astype(np.uint16).ravel() for _, excerpt in examples for _, slots in _gram_slots(excerpt)]
+    order = np.random.default_rng(0).integers(len(examples), size=(_STEPS, _EXAMPLES_PER_STEP))
+
+    def errors(weights: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        slots, sizes = np.concatenate([grams[at] for at in batch]), np.array([len(grams[at]) for at in batch])
+        sums = np.add.reduceat(weights.take(slots, axis=0), sizes.cumsum() - sizes)
+        return sigmoid(sums / np.sqrt(sizes / _LONGEST_GRAM)[:, None]) - codewords[classes[batch]], slots, sizes
 
     def gradient(weights: np.ndarray, step: int) -> np.ndarray:
-        slopes = np.zeros_like(weights)
-        for example in order[step]:
-            (slots, values), bits = profiles[example], codewords[classes[example]]
-            slopes[slots] -= np.outer(values, bits * sigmoid(-bits * (values @ weights[slots])))
-        return slopes
-
-    weights = minimise(gradient, weights, _STEPS, 0.1)
-    is_right = np.array([values @ weights[slots] for slots, values in profiles]) * codewords[classes] > 0
-    n_right = np.array([1 + is_right[classes == number].sum(axis=0) for number in range(len(languages))])
+        wrong, slots, sizes = errors(weights, order[step])
+        per_bit = (np.bincount(slots, np.repeat(bit / np.sqrt(sizes), sizes), len(weights)) for bit in wrong.T)
+        return np.stack(list(per_bit), axis=1, dtype=np.float32)
+
+    weights, n_right = minimise(gradient, weights, _STEPS, 0.05), np.ones_like(codewords)
+    for batch in np.array_split(np.arange(len(examples)), 1 + len(examples) // _EXAMPLES_PER_STEP):
+        np.add.at(n_right, classes[batch], np.abs(errors(weights, batch)[0]) < 0.5)
     return LanguageModel(languages, codewords, n_right / n_right.mean(axis=1, keepdims=True), weights)
 
 
@@ -122,20 +125,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     return found.select("doc_id", "lang_pred", "score", (found.lead < min_lead).alias("ambiguous"))
 
 
-def _examples(text: str) -> tuple:
-    """The profiles of a whole text and of a few excerpts from anywhere in it."""
-    words, places = text.split(), random.Random(text)
-    starts = [places.randrange(max(1, len(words) - length + 1)) for length in _EXCERPT_WORDS]
-    excerpts = [" ".join(words[start : start + length]) for start, length in zip(starts, _EXCERPT_WORDS, strict=True)]
-    slots, values = zip(*map(gram_profile, [text, *excerpts]))
-    return [part.astype(np.int16) for part in slots], list(values)
+def _gram_slots(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slices of the lower-case text, each with n-gram lengths x positions of the n-grams' hash slots."""
+    padded = f" {text.lower()}{' ' * (_LONGEST_GRAM - 1)}"
+    for _, points in code_point_slices(padded, _LONGEST_GRAM - 1, size=128 * _STRETCH):
+        hashes = np.zeros(len(points) - _LONGEST_GRAM + 1, np.uint32)
+        grams = [hashes := (hashes + points[offset : offset + len(hashes)]) * _MIX for offset in range(_LONGEST_GRAM)]
+        yield points, np.array(grams) >> (32 - _SLOT_BITS)
 
 
-def _in_fixed_order(table: pa.Table, languages: list[str]) -> tuple[np.ndarray, list[tuple]]:
-    """Each example's language number and profile, whatever order the rows arrived in. Nothing is copied."""
-    classes, profiles = [], []
-    for row in pc.sort_indices(table, [("label", "ascending"), ("doc_id", "ascending")]).to_pylist():
-        for slots, values in zip(table["slots"][row], table["values"][row], strict=True):
-            classes.append(languages.index(table["label"][row].as_py()))
-            profiles.append((slots.values.to_numpy(), values.values.to_numpy()))
-    return np.array(classes), profiles
+def _excerpts(text: str) -> tuple[list[str]]:
+    words, places, excerpts = text.split(), random.Random(text), []
+    for n_words in _EXCERPT_WORDS:
+        first = places.randrange(max(1, len(words) - n_words + 1))
+        excerpt = " ".join(words[first : first + n_words])
+        start = places.randrange(max(1, len(excerpt) - _STRETCH + 1))
+        excerpts.append(excerpt[start : start + _STRETCH])
+    return (excerpts,)

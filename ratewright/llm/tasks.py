@@ -14,7 +14,6 @@ from ratewright.errors import MissingInputError, TooLargeError
 
 BATCH_BYTES = 2 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
-_CHARS_PER_SLICE = 1 << 18
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -46,13 +45,13 @@ def map_texts(
     return rows.mapInArrow(run, StructType(passed + added.fields))
 
 
-def code_point_slices(text: str, overlap: int) -> Iterator[tuple[int, np.ndarray]]:
+def code_point_slices(text: str, overlap: int, size: int = 1 << 18) -> Iterator[tuple[int, np.ndarray]]:
     """A whole text as bounded arrays of code points, each with its offset.
 
     Every run of ``overlap`` + 1 characters lies in exactly one of them.
     """
-    for start in range(0, len(text) - overlap, _CHARS_PER_SLICE):
-        yield start, np.frombuffer(text[start : start + _CHARS_PER_SLICE + overlap].encode("utf-32-le"), "<u4")
+    for start in range(0, len(text) - overlap, size):
+        yield start, np.frombuffer(text[start : start + size + overlap].encode("utf-32-le"), "<u4")
 
 
 def shared_tokenizer[T](spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:

@@ -16,6 +16,11 @@ _LONGEST_WORD = 24
 N_FEATURES = _N_SHAPES**3 + _LONGEST_WORD + 1 + 6
 
 
+def is_letter(points: np.ndarray) -> np.ndarray:
+    """Which code points are letters or their marks. The rare ones beyond 16 bits are not counted."""
+    return _SHAPE_OF.take(points, mode="clip") <= _SHAPES["L"]
+
+
 def style_features(text: str) -> np.ndarray:
     """``N_FEATURES`` values from 0 to 1, all 0 for an empty text.
 

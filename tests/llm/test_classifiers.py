@@ -83,7 +83,7 @@ def test_codewords_differ_in_half_their_bits_and_wrong_bits_are_corrected(n_lang
     model = language_id.LanguageModel([], codewords, np.ones_like(codewords), None)
     for number, bits in enumerate(codewords):
         wrong = random.Random(number).sample(range(len(bits)), (distance - 1) // 2)
-        assert model.decode(np.where(np.isin(range(len(bits)), wrong), -bits, bits)).argmax() == number
+        assert model.decode(np.where(np.isin(range(len(bits)), wrong), 1 - bits, bits)).argmax() == number
 
 
 def test_held_out_documents_get_their_language_although_their_marks_lie(spark, corpus, tmp_path):
@@ -100,7 +100,10 @@ def test_texts_without_letters_are_undetermined_and_mixed_ones_ambiguous(spark,
     assert ids_of(found) == ids_of(odd_documents() + blends) and all(0 <= row["score"] <= 1 for row in found)
     assert ids_of([row for row in found if row["lang_pred"] == "und"]) == Counter([0, 1, 2, 5, None])
     unsure = [row["doc_id"] for row in found if row["ambiguous"] and row["doc_id"] in range(500, 701)]
-    assert unsure and 540 < min(unsure) and max(unsure) < 660
+    assert len(unsure) > 15 and 560 < min(unsure) and max(unsure) < 640
+    quoting = prose(1, 9000, "bb")[:30_000] + " 1," * 9000 + prose(2, 9000, "cc")[:10_000]
+    language, share, _ = model.identify(quoting)
+    assert (language, share) == ("bb", pytest.approx(0.75, abs=0.02))
 
 
 @pytest.mark.parametrize(("lang", "expected"), [("aa", "aa"), (None, "und")])
