@@ -71,7 +71,7 @@ def count_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """
     ids = "doc_id", "row_key", "stratum", "text_hash"
     window = f"concat_ws(' ', slice(words, start, {WINDOW_WORDS}))"
-    starts = f"sequence(1, size(words) - {WINDOW_WORDS - 1})"
+    windows = f"transform(sequence(1, size(words) - {WINDOW_WORDS - 1}), start -> {window})"
     return (
         docs.selectExpr("doc_id", ROW_KEY, f"string({stratum}) AS stratum", "xxhash64(text) AS text_hash", TEXT)
         .selectExpr(
@@ -81,7 +81,7 @@ def count_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
             "regexp_count(text, r'[#*$%&|<>]') AS n_symbols",
             r"regexp_count(text, r'\p{Lu}') AS n_capitals",
         )
-        .selectExpr("*", f"IF(size(words) < {WINDOW_WORDS}, array(), transform({starts}, start -> {window})) AS windows")
+        .selectExpr("*", f"IF(size(words) < {WINDOW_WORDS}, array(), {windows}) AS windows")
         .selectExpr(
             "*",
             "size(words) AS n_words",
