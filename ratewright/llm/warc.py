@@ -59,6 +59,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
             f"{_fields('http_head')} AS headers",
             "substring(block, octet_length(http_head) + 5) AS payload",
         )
+        # A later filter would be pushed into the parsing and repeat it for each field. It can't pass a generator.
+        .selectExpr("inline(array(struct(*)))")
     )
 
 
