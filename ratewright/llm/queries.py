@@ -104,8 +104,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's quality signals, and whether it passes the rules calibrated for its language."""
-    labels = read_labels(spark, source, "quality")
-    return quality_rules.apply_rules(read_documents(spark, source), labels).drop("row_key")
+    verdicts = quality_rules.apply_rules(read_documents(spark, source), read_labels(spark, source, "quality"))
+    return verdicts.selectExpr("* EXCEPT (n_capitals, n_lines, row_key)", "n_capitals", "n_lines")
 
 
 def mixed_corpus(spark: SparkSession, source: str) -> DataFrame:
