@@ -70,8 +70,8 @@ def count_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     Repeat words lie in a window of five words that occurs twice or more, the first time included.
     """
     ids = "doc_id", "row_key", "stratum", "text_hash"
-    window = f"concat_ws(' ', slice(words, start, {WINDOW_WORDS}))"
-    windows = f"transform(sequence(1, size(words) - {WINDOW_WORDS - 1}), start -> {window})"
+    # A lookahead yields the overlapping windows in compiled code, which a lambda per word would not.
+    window = f"(?=({'[^ ]++ ' * WINDOW_WORDS}))[^ ]++ "
     return (
         docs.selectExpr("doc_id", ROW_KEY, f"string({stratum}) AS stratum", "xxhash64(text) AS text_hash", TEXT)
         .selectExpr(
@@ -81,7 +81,7 @@ def count_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
             "regexp_count(text, r'[#*$%&|<>]') AS n_symbols",
             r"regexp_count(text, r'\p{Lu}') AS n_capitals",
         )
-        .selectExpr("*", f"IF(size(words) < {WINDOW_WORDS}, array(), {windows}) AS windows")
+        .selectExpr("*", rf"regexp_extract_all(concat_ws(' ', words, ''), r'\G{window}') AS windows")
         .selectExpr(
             "*",
             "size(words) AS n_words",
