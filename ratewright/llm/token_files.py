@@ -35,7 +35,7 @@ from ratewright.sources.scratch import materialize
 TOKENS_PER_FILE = 1 << 27
 _DOCUMENTS_PER_FILE = 1 << 19
 # The larger a batch, the smaller the share of its words that are distinct.
-_BYTES_PER_ENCODE = 24 << 20
+_BYTES_PER_ENCODE = 12 << 20
 _FOOTER = "<QIIB4s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _MAGIC = b"EFT1"

@@ -14,7 +14,7 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _SIGNS = '.,:;!?)"#$%&*'
 _ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
 _PROBE = f" Two  words,\tthen 3.\r\n's It\x0b\x0cends! {_LETTERS}{_SIGNS} {' '.join('So' + sign for sign in _SIGNS)} "
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 32 << 20
 
 
 class WordTokenizer:
@@ -40,6 +40,8 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, which must not be null."""
         packed = self._encode_by_parts(texts) if self._by_parts else map(self._encode_whole, texts.to_pylist())
+        # Arrow would keep the room of the intermediate arrays, several times the size of the batch.
+        pa.default_memory_pool().release_unused()
         return [np.frombuffer(ids, "<u4") for ids in packed]
 
     def _encode_whole(self, text: str) -> bytes:
