@@ -19,21 +19,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread: str) -> Da
     return rows.join(F.broadcast(lookup), key, "left")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
-    """Left join ``table``, whose rows with equal keys must be copies. ``rows`` is read three times.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, census: DataFrame | None = None) -> DataFrame:
+    """Left join ``table``, whose rows with equal keys must be copies.
 
     A key with more than an eighth of a shuffle partition's rows is cut into slices of that size by a hash
     of ``spread``, and its table row is repeated for each slice. There cannot be more than eight such keys
     per partition, so their list is broadcast. Null keys match nothing and are spread too.
+
+    Finding them takes two more reads of ``rows``, or of ``census``, a cheaper table with the same keys.
     """
+    census = rows if census is None else census
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_slice = 1 + rows.count() // (_SLICES_PER_PARTITION * n_partitions)
-    sizes = rows.groupBy(F.col(key).alias("hot_key")).count().where(f"count > {per_slice}")
+    per_slice = 1 + census.count() // (_SLICES_PER_PARTITION * n_partitions)
+    sizes = census.groupBy(F.col(key).alias("hot_key")).count().where(f"count > {per_slice}")
     hot = F.broadcast(sizes.selectExpr("hot_key", f"int(ceil(count / {per_slice})) AS n_slices"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, F.expr(f"{key} <=> hot_key"), "left").selectExpr(*side.columns, f"{salt} AS salt")
 
-    dealt = salted(rows, f"pmod(hash({spread}), coalesce(n_slices, 1))")
+    # Rows that are alike in everything part by where they lie, which is the same when a task is retried.
+    dealt = salted(rows, f"pmod(hash({spread}, spark_partition_id()), coalesce(n_slices, 1))")
     repeated = salted(table, "explode(sequence(0, coalesce(n_slices, 1) - 1))").dropDuplicates([key, "salt"])
     return dealt.join(repeated, [key, "salt"], "left").drop("salt")
