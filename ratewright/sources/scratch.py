@@ -5,6 +5,7 @@ import contextlib
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
@@ -15,6 +16,7 @@ from ratewright.sources.filesystem import Location
 
 _own_folders: dict[str, str] = {}
 _removers: WeakKeyDictionary[DataFrame, Callable] = WeakKeyDictionary()
+_step_copies: ContextVar[list[DataFrame]] = ContextVar("step_copies")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +44,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _removers[copy] = remove
+    _step_copies.get([]).append(copy)
     return copy
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize a step's result, and discard the copies that this thread made on the way, also if it fails."""
+    outer, made = _step_copies.get([]), []
+    token = _step_copies.set(made)
+    try:
+        result = materialize(step(*arguments))
+        outer.append(made.pop())
+        return result
+    finally:
+        _step_copies.reset(token)
+        for copy in made:
+            discard(copy)
+
+
 def discard(copy: DataFrame) -> None:
     """Free the space of a copy from ``materialize`` that nothing will read again. Other rows are left alone."""
     if remove := _removers.pop(copy, None):
