@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.sql import exprs
+from ratewright.operators.joins import salted_join
 from ratewright.sources.schemas import ddl
+from ratewright.sources.scratch import materialize
 from ratewright.sources.tables import locate
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -50,8 +52,12 @@ def group_key(column: str) -> str:
 def keep(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is ``kept`` in the verdicts.
 
-    Rows equal in id and text stay or go together; with ``once``, just one of them stays.
+    Rows equal in id and text stay or go together; with ``once``, just one of them stays. However many
+    they are, they never meet in one task: they are spread out, or thinned before the texts' one shuffle.
     """
-    packed = docs.selectExpr(ROW_KEY, "struct(*) AS document")
-    staying = packed.join(verdicts.where("kept").select("row_key"), "row_key", "left_semi")
-    return (staying.dropDuplicates(["row_key"]) if once else staying).select("document.*")
+    packed, keys = docs.selectExpr(ROW_KEY, "struct(*) AS document"), verdicts.where("kept").select("row_key", "kept")
+    if once:
+        distinct = packed.dropDuplicates(["row_key"])
+        return distinct.join(keys.select("row_key").distinct(), "row_key", "left_semi").select("document.*")
+    keys = materialize(keys)
+    return salted_join(packed, keys, "row_key", "row_key", census=keys).where("kept").select("document.*")
