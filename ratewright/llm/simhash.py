@@ -24,7 +24,7 @@ from ratewright.llm.components import connected_components
 from ratewright.llm.corpus import ROW_KEY, TEXT
 from ratewright.llm.tasks import map_texts
 from ratewright.operators.joins import salted_join
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import materialize, materialize_step
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -68,11 +68,7 @@ def find_near_duplicates(
     id is settled by a hash of the text. Null ids rank last; a group of only such rows has a null
     ``component_id``. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.selectExpr("doc_id", ROW_KEY, TEXT)
-    signed = materialize(map_texts(texts, lambda text: (simhash(text, shingle_words),), "node bigint"))
-    roots = connected_components(close_pairs(signed.select("node").distinct(), max_distance, bucket_size))
-    grouped = salted_join(signed, roots, "node", "row_key")
-    grouped = materialize(grouped.selectExpr("doc_id", "row_key", "node", "coalesce(root, node) AS root"))
+    grouped = materialize_step(_group, docs, shingle_words, max_distance, bucket_size)
     firsts = grouped.groupBy("root").agg(*exprs("min(struct(doc_id IS NULL, doc_id, row_key)) AS first"))
     return salted_join(grouped, firsts, "root", "row_key").selectExpr(
         "doc_id",
@@ -104,6 +100,15 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucke
     return entries.join(buckets, "key").selectExpr("node", f"explode(filter(residents, other -> {is_close})) AS parent")
 
 
+def _group(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
+    """Each row's fingerprint as ``node``, and as ``root`` the smallest fingerprint that it reaches."""
+    texts = docs.selectExpr("doc_id", ROW_KEY, TEXT)
+    signed = materialize(map_texts(texts, lambda text: (simhash(text, shingle_words),), "node bigint"))
+    roots = connected_components(close_pairs(signed.select("node").distinct(), max_distance, bucket_size))
+    grouped = salted_join(signed, roots, "node", "row_key")
+    return grouped.selectExpr("doc_id", "row_key", "node", "coalesce(root, node) AS root")
+
+
 def _crowded_keys(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """The keys with too many entries, each with ``masks`` that share out the bits in which these differ.
 
