@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewright.functions.sql import double, exprs, lookup
 from ratewright.llm.corpus import group_key
@@ -58,25 +59,43 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     The result has the columns of ``docs``, then ``rate``, ``copy_no`` from 0, and ``shuffle_key``, by
     which it is sorted; earlier columns of these three names are replaced. Texts, also null, empty and
     very long ones, are passed on unchanged. A null source is a source of its own, and one without a rate
-    is left out. Rows equal in id and text draw the same count and tie in the order. No rows give no rows.
+    is left out. A row that occurs n times draws one count with n times the mean, which is the same as n
+    independent draws, and its copies are numbered through. Null ids are passed on, and no rows give no rows.
     """
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = docs.drop("rate", "copy_no", "shuffle_key").selectExpr(
-        "struct(*) AS document", group_key("string(source)"), f"xxhash64({int(seed)}L, doc_id, text) AS draw"
-    )
-    count = poisson_quantile("rate", uniform("draw"))
-    runs = (
-        lookup_join(documents, rates.selectExpr(group_key("source"), "rate"), "group_key", "draw")
-        .where("rate > 0")
-        .selectExpr("*", f"{count} AS n_copies")
-        .selectExpr("*", f"explode(IF(n_copies > 0, sequence(0, n_copies - 1, {_COPIES_PER_RUN}), NULL)) AS first_copy")
+        "struct(*) AS document",
+        group_key("string(source)"),
+        "xxhash64(doc_id) AS id_hash",
+        f"xxhash64({int(seed)}L, doc_id, text) AS draw",
     )
+    # Only rows that share an id can be repeats, so only their texts are shuffled to be counted.
+    shared_ids = materialize(documents.groupBy("id_hash").count().where("count > 1"))
+    rated = lookup_join(documents, rates.selectExpr(group_key("source"), "rate"), "group_key", "draw").where("rate > 0")
+    marked = lookup_join(rated, shared_ids, "id_hash", "draw")
+    single = _runs(marked.where("count IS NULL").selectExpr("document", "rate", "draw", "1 AS count"))
+    alike = exprs("document", "rate", "xxhash64(draw, to_json(document)) AS draw")
+    repeated = _runs(marked.where("count IS NOT NULL").groupBy(*alike).count())
+    # The few tasks that hold a much repeated row, or a tiny source with a large weight, must not make all the copies.
+    repeated = repeated.repartition(n_partitions, "draw", "first_copy")
     if not rates.where(f"rate > {_COPIES_PER_RUN}").isEmpty():
-        # The few tasks that read a tiny source with a large weight must not make all its copies.
-        runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first_copy")
+        single = single.repartition(n_partitions, "draw", "first_copy")
     numbers = f"sequence(first_copy, least(first_copy + {_COPIES_PER_RUN}, n_copies) - 1)"
+    # The keys are uniform, so even ranges are known without the scan by which a global sort would sample them.
+    key_range = f"int(shiftright((shiftright(shuffle_key, 32) + {2**31}L) * {n_partitions}, 32))"
     return (
-        runs.selectExpr("document", "rate", "draw", f"explode({numbers}) AS copy_no")
+        single.unionByName(repeated)
+        .selectExpr("document", "rate", "draw", f"explode({numbers}) AS copy_no")
         .selectExpr("document", "rate", "copy_no", "xxhash64(draw, copy_no) AS shuffle_key")
-        .orderBy("shuffle_key")
+        .repartitionById(n_partitions, F.expr(key_range))
+        .sortWithinPartitions("shuffle_key")
         .select("document.*", "rate", "copy_no", "shuffle_key")
     )
+
+
+def _runs(documents: DataFrame) -> DataFrame:
+    """Draw ``n_copies`` for each document that occurs ``count`` times, and cut them into runs from ``first_copy``."""
+    drawn = poisson_quantile("(rate * count)", uniform("draw"))
+    return documents.selectExpr("document", "rate", "draw", f"{drawn} AS n_copies").selectExpr(
+        "*", f"explode(IF(n_copies > 0, sequence(0, n_copies - 1, {_COPIES_PER_RUN}), NULL)) AS first_copy"
+    )
