@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.llm import byte_bpe, mixing, quality_ranker, quality_rules, queries, simhash
 from ratewright.llm.corpus import DOCUMENTS, keep, read_documents, read_labels
-from ratewright.sources.scratch import discard, materialize
+from ratewright.sources.scratch import discard, materialize_step
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or skip documents so that each source weighs by the square root of its size, and shuffle them.
 
-    A null source is a source of its own, null texts are passed on, and repeated rows draw the same count.
+    A null source is a source of its own, null texts are passed on, and repeated rows each add to the count.
     """
     return mixing.replicate(docs.select(*DOCUMENTS), mixing.repetition_rates(docs)).select(*DOCUMENTS)
 
@@ -67,6 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder. Each result is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        used, docs = docs, materialize(stage(spark, docs, sf_dir))
+        used, docs = docs, materialize_step(stage, spark, docs, sf_dir)
         discard(used)
     return docs
