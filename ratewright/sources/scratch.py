@@ -34,13 +34,13 @@ def new_scratch_path(spark: SparkSession) -> str:
     return f"{_own_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a Parquet copy in the shared folder.
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute the rows once and continue from a Parquet copy, in a new folder ``within`` another or in the shared one.
 
     Unlike a cache, the copy survives lost executors and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    folder, remove = Location(spark, _own_folder(spark)).make_temporary_folder("copy")
+    folder, remove = Location(spark, within or _own_folder(spark)).make_temporary_folder("copy")
     rows.write.parquet(f"{folder}/rows")
     copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _removers[copy] = remove

@@ -7,7 +7,7 @@ from ratewright.operators.caching import cached
 from ratewright.plans.marts.staging import AT_RISK, HAS_COST
 from ratewright.sources.tables import describe_sources, read_source, stream_source
 from ratewright.sources.warehouse import Table, Warehouse
-from ratewright.streaming.running import once_per_batch, run
+from ratewright.streaming.running import once_per_update, run
 
 
 def claims_stream_totals(
@@ -39,11 +39,11 @@ def claims_stream_totals(
         at_risk.replace(ids, ["policy_id"], **policies)
 
     def upsert(table: Table, batch: DataFrame, notes: dict) -> None:
-        with cached(batch), cached(table.matching(batch.select("policy_id")).select("policy_id", "at_risk")) as known:
+        with cached(table.matching(batch.select("policy_id")).select("policy_id", "at_risk")) as known:
             found = at_risk.matching(batch.select("policy_id").join(known, "policy_id", "left_anti")).distinct()
             joined = batch.join(known.union(found.selectExpr("policy_id", "true")), "policy_id", "left")
             table.upsert(joined.fillna({"at_risk": False}), ["policy_id"], **notes)
 
     store[name].create_if_missing(totals.selectExpr("*", "false AS at_risk").schema, ["policy_id"])
-    run(once_per_batch(totals, store, name, upsert).outputMode("update"), store, name, follow, large_state=True)
+    run(once_per_update(totals, store, name, upsert), store, name, follow, large_state=True)
     return store[name].read()

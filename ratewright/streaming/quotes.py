@@ -15,7 +15,7 @@ from ratewright.plans.quoting.requests import BATCH_COUNTS, QUOTE, STATUS, price
 from ratewright.sources.model_store import load_tariff
 from ratewright.sources.tables import stream_source
 from ratewright.sources.warehouse import Warehouse
-from ratewright.streaming.running import once_per_batch, run
+from ratewright.streaming.running import once_per_update, run
 
 
 def quote_stream(
@@ -89,6 +89,6 @@ def _keep_current(
     totals: DataFrame, key: list[str], store: Warehouse, name: str, follow: bool, large_state: bool = False
 ) -> DataFrame:
     store[name].create_if_missing(totals.schema, key)
-    writer = once_per_batch(totals, store, name, lambda table, changed, notes: table.upsert(changed, key, **notes))
-    run(writer.outputMode("update"), store, name, follow, large_state)
+    writer = once_per_update(totals, store, name, lambda table, changed, notes: table.upsert(changed, key, **notes))
+    run(writer, store, name, follow, large_state)
     return store[name].read()

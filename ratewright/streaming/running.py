@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ratewright.session import fill_in
 from ratewright.sources.filesystem import Location
+from ratewright.sources.scratch import discard, materialize
 from ratewright.sources.warehouse import Table, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -62,5 +63,24 @@ def once_per_batch(
     return rows.writeStream.foreachBatch(handle)
 
 
+def once_per_update(
+    totals: DataFrame, store: Warehouse, name: str, write: Callable[[Table, DataFrame, dict], object]
+) -> DataStreamWriter:
+    """Like ``once_per_batch`` for the changed rows of an aggregation, which ``write`` may read as often as it likes.
+
+    It gets a written copy. A cache is missed when a batch is joined with itself, and a task that
+    opens its state store a second time waits for its own lock until it fails.
+    """
+
+    def write_copy(table: Table, batch: DataFrame, notes: dict) -> None:
+        changed = materialize(batch, f"{store.root}/checkpoints")
+        try:
+            write(table, changed, notes)
+        finally:
+            discard(changed)
+
+    return once_per_batch(totals, store, name, write_copy).outputMode("update")
+
+
 def _checkpoint(store: Warehouse, name: str) -> str:
     return f"{store.root}/checkpoints/{name}"

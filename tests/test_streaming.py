@@ -11,7 +11,7 @@ from ratewright.jobs import JOBS
 from ratewright.sources.warehouse import Table
 from ratewright.streaming.quotes import quote_stream
 from tests import awkward
-from tests.helpers import assert_same_rows, rows, stated, stopping, write_tables
+from tests.helpers import assert_same_rows, rows, settings, stated, stopping, write_tables
 
 
 def deliveries(tmp_path, streamed: str) -> tuple[str, list[list[dict]]]:
@@ -65,6 +65,16 @@ def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, awkwa
     assert spark.conf.get(setting, None) is None
 
 
+@pytest.mark.parametrize("name", ["claims_stream_totals", "quote_stream_batch_totals"])
+def test_totals_too_large_to_broadcast_open_their_state_only_once(spark, awkward_source, warehouse, name):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.streaming.stateStore.rocksdb.lockAcquireTimeoutMs": 5000,
+    }
+    with settings(spark, as_if_large):
+        assert_same_rows(rows(JOBS[name](spark, awkward_source, warehouse)), stated(awkward_source, name))
+
+
 def test_quoting_refuses_to_start_without_a_model(spark, tmp_path, warehouse):
     with pytest.raises(MissingModelError):
         quote_stream(spark, write_tables(tmp_path, quote_requests=[awkward.request(1)]), warehouse)
