@@ -1,10 +1,13 @@
-"""Left joins in which one key may hold a large share of all rows."""
+"""Joins in which one key may hold a large share of all rows, or most rows have no partner."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 << 20
 _SLICES_PER_PARTITION = 8
+_SIEVE_BITS = 1 << 26
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread: str) -> DataFrame:
@@ -41,3 +44,18 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, census
     dealt = salted(rows, f"pmod(hash({spread}, spark_partition_id()), coalesce(n_slices, 1))")
     repeated = salted(table, "explode(sequence(0, coalesce(n_slices, 1) - 1))").dropDuplicates([key, "salt"])
     return dealt.join(repeated, [key, "salt"], "left").drop("salt")
+
+
+def sift(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those whose key may be among the ``wanted`` and those whose key isn't.
+
+    Only the first part needs joining. The sieve has one bit per hash value, so its broadcast is bounded;
+    the more keys there are, the more rows it lets through in vain. Null counts as a value.
+    """
+    place = f"(xxhash64({', '.join(key)}) & {_SIEVE_BITS - 1})"
+    word, bit = f"shiftright({place}, 6)", f"shiftleft(1L, int({place} & 63))"
+    alike = wanted.toDF(*key).select([F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in key])
+    sieve = alike.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bit}) AS sieve_bits"))
+    marked = rows.join(F.broadcast(sieve), F.expr(f"{word} = sieve_word"), "left")
+    passes = f"(coalesce(sieve_bits, 0L) & {bit}) != 0"
+    return marked.where(passes).select(rows.columns), marked.where(f"NOT ({passes})").select(rows.columns)

@@ -135,7 +135,9 @@ def refresh_policy_claims(store: Warehouse) -> Inputs:
     if before == inputs.lineage:
         return inputs
     if not before or any(before[name][0] != inputs.lineage[name][0] for name in ("policies", "claims")):
-        table.replace(inputs.joined(), ["policy_id"], **inputs.notes())
+        is_alike = store["raw_freq"].is_bucketed_by(["idpol"])
+        rows, settled = inputs.joined_parts() if is_alike else (inputs.joined(), None)
+        table.stage(rows, ["policy_id"], settled=settled, **inputs.notes()).publish()
         return inputs
     is_touching, old_cap = f"load_no > {before['claims'][1]}", table.notes()["cap"]
     if inputs.cap != old_cap:

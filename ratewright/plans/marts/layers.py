@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewright.errors import MissingInputError
 from ratewright.functions.features import CLEAN_FIELDS, model_features
 from ratewright.functions.sql import exprs, flag, text
 from ratewright.operators.concurrency import side_by_side
+from ratewright.operators.joins import sift
 from ratewright.plans.marts.staging import (
     HAS_COST,
     agreed_threshold,
@@ -68,10 +70,18 @@ class Inputs:
 
     def joined(self, only: DataFrame | None = None) -> DataFrame:
         """The policy-claims table, or its rows for a column ``idpol`` of ids."""
-        sides = self.staging().values()
-        if only is not None:
-            sides = (side.join(only, side.policy_id.eqNullSafe(only.idpol), "left_semi") for side in sides)
-        return attach_claims(*sides)
+        if only is None:
+            return DataFrame.union(*self.joined_parts())
+        sides = (sift(side, ["policy_id"], only)[0] for side in self.staging().values())
+        return attach_claims(*(side.join(only, F.expr("policy_id <=> idpol"), "left_semi") for side in sides))
+
+    def joined_parts(self) -> tuple[DataFrame, DataFrame]:
+        """The policy-claims table in two parts: policies that may have claims, and the rest, which isn't shuffled."""
+        policies, claims = self.staging().values()
+        near, apart = sift(policies, ["policy_id"], claims.select("policy_id"))
+        no_claims = claim_totals(claims.limit(0)).schema[1:]
+        apart = apart.withColumns({total.name: F.lit(None).cast(total.dataType) for total in no_claims})
+        return attach_claims(near, claims), policy_claim_columns(apart)
 
 
 def lineage(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> dict:
@@ -131,10 +141,17 @@ def count_claim_records(raw_claims: DataFrame) -> DataFrame:
     return counted.groupBy("policy_id").agg(*exprs("count(*) AS n_claim_records"))
 
 
-def policies_with_claims(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
-    """The policy-claims table: the stored one if the source is a warehouse where it is current, else computed."""
-    stored = current_layer(spark, source, "int_policy_claims", unreliable_up_to)
-    return Inputs.read(spark, source, unreliable_up_to).joined() if stored is None else stored
+def policies_with_claims(
+    spark: SparkSession, source: str, unreliable_up_to: int | None = None, wide: bool = False
+) -> DataFrame:
+    """The policy-claims table: the stored one if the source is a warehouse where it is current, else computed.
+
+    ``wide`` is for jobs that read most of its columns: they scan the policies twice rather than shuffle them all.
+    """
+    if (stored := current_layer(spark, source, "int_policy_claims", unreliable_up_to)) is not None:
+        return stored
+    inputs = Inputs.read(spark, source, unreliable_up_to)
+    return inputs.joined() if wide else attach_claims(*inputs.staging().values())
 
 
 def policies_with_counts(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.errors import MissingInputError
 from ratewright.operators.caching import cached
+from ratewright.operators.joins import sift
 from ratewright.operators.small import small_frame
 from ratewright.sources.filesystem import Location
 from ratewright.sources.scratch import new_scratch_path
@@ -27,6 +28,8 @@ from ratewright.sources.scratch import new_scratch_path
 _ACCEPTED = "quarantined=false"
 # Where each part of a write lies at first, and the ending of the folder that it goes to.
 _PARTS = {_ACCEPTED: "", "quarantined=true": "_quarantine", "files": "_files"}
+# An upsert adds files to its buckets, so every so often one gathers their rows anew.
+_UPSERTS_PER_GATHERING = 8
 
 
 class Document:
@@ -117,17 +120,32 @@ class Table:
         stored = self._rows(self.name, record)
         if record["key"] == keys.columns:
             stored = stored.where(stored.bucket.isin(_buckets(keys, record)))
-        return _accepted(stored).join(keys, keys.columns, "left_semi")
+        candidates, _ = sift(_accepted(stored), keys.columns, keys)
+        return candidates.join(keys, keys.columns, "left_semi")
+
+    def is_bucketed_by(self, key: Sequence[str]) -> bool:
+        """Whether the rows lie in the buckets that a new table with this key would get."""
+        return _layout(self.spark, key).items() <= self._current().items()
 
     def create_if_missing(self, schema: StructType, key: Sequence[str] = (), **notes) -> None:
         """Give readers an empty table until the first rows arrive."""
         if not self.version():
             self.replace(small_frame(self.spark, [], schema), key, **notes)
 
-    def stage(self, rows: DataFrame, key: Sequence[str] = (), files: DataFrame | None = None, **notes) -> Draft:
-        """Write rows that become the table's whole content once they are published."""
+    def stage(
+        self,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        files: DataFrame | None = None,
+        settled: DataFrame | None = None,
+        **notes,
+    ) -> Draft:
+        """Write rows that become the table's whole content once they are published.
+
+        ``settled`` are further rows, which are read from buckets like this table's and so need no shuffle.
+        """
         record = self._next(_layout(self.spark, key) | {"replaced": [self.name + end for end in _PARTS.values()]})
-        return self._write(record | {"base": record["folder"], "notes": notes}, rows, files)
+        return self._write(record | {"base": record["folder"], "notes": notes}, rows, files, settled)
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), files: DataFrame | None = None, **notes) -> "Table":
         """Make these rows the table's whole content."""
@@ -148,7 +166,8 @@ class Table:
         """Put rows in the place of the stored ones with the same key; those with a problem join the quarantine.
 
         ``replacing`` lists the keys to take out, if they are more than those of the rows. Only the buckets
-        of these keys are rewritten. A table without this key gets it, which rewrites it once.
+        of these keys are rewritten, and most of their other rows are not shuffled. A table without this key
+        gets it, which rewrites it once.
         """
         self.create_if_missing(rows.schema, key)
         record, key = self._existing(), list(key)
@@ -161,9 +180,13 @@ class Table:
                 changes = {"replaced": [f"{self.name}/bucket={number}" for number in touched]}
             else:
                 changes = _layout(self.spark, key) | {"replaced": [self.name]}
+            changes["n_upserts"] = record.get("n_upserts", 0) + 1
+            near, apart = sift(stored.drop("bucket"), key, keys)
             gone = keys.toDF(*(f"gone_{name}" for name in key))
-            kept = stored.join(gone, [stored[name].eqNullSafe(gone[f"gone_{name}"]) for name in key], "left_anti")
-            return self._write(self._next(changes, notes), rows.unionByName(kept.drop("bucket")), files).publish()
+            kept = near.join(gone, [near[name].eqNullSafe(gone[f"gone_{name}"]) for name in key], "left_anti")
+            if record["key"] != key or changes["n_upserts"] % _UPSERTS_PER_GATHERING == 0:
+                kept, apart = kept.union(apart), None
+            return self._write(self._next(changes, notes), rows.unionByName(kept), files, apart).publish()
 
     def _current(self) -> dict:
         if record := self._records.read():
@@ -181,13 +204,19 @@ class Table:
         folder = f"_history/{self.name}/{version:08d}-{uuid.uuid4().hex}"
         return last | changes | {"version": version, "folder": folder, "notes": last["notes"] | (notes or {})}
 
-    def _write(self, record: dict, rows: DataFrame, files: DataFrame | None) -> Draft:
-        schema, path, parts = rows.schema, f"{self._root.path}/{record['folder']}/rows", []
+    def _write(self, record: dict, rows: DataFrame, files: DataFrame | None, settled: DataFrame | None = None) -> Draft:
+        schema = (rows if settled is None else rows.unionByName(settled)).schema
+        path, parts = f"{self._root.path}/{record['folder']}/rows", {}
         if "problem" in schema.names:
-            rows, parts = rows.selectExpr("*", "problem IS NOT NULL AS quarantined"), ["quarantined"]
+            parts["quarantined"] = "problem IS NOT NULL AS quarantined"
+        if record["key"]:
+            parts["bucket"] = _bucket(record)
+        rows = (rows if settled is None else rows.to(schema)).selectExpr("*", *parts.values())
         if record["key"]:
-            rows, parts = rows.selectExpr("*", _bucket(record)).hint("rebalance", "bucket"), [*parts, "bucket"]
-        rows.write.partitionBy(parts).parquet(path if "quarantined" in parts else f"{path}/{_ACCEPTED}")
+            rows = rows.hint("rebalance", "bucket")
+        if settled is not None:
+            rows = rows.union(settled.to(schema).selectExpr("*", *parts.values()))
+        rows.write.partitionBy(list(parts)).parquet(path if "quarantined" in parts else f"{path}/{_ACCEPTED}")
         if files is not None:
             files.write.parquet(f"{path}/files")
         return Draft(self, record | {"schema": schema.jsonValue()})

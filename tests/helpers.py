@@ -58,6 +58,16 @@ def settings(spark, values: dict):
             spark.conf.unset(name)
 
 
+def shuffled_rows(spark, work) -> int:
+    """Call ``work`` and count the rows that its tasks write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def write_tables(folder, **tables) -> str:
     """Add one file with the given dicts to each named source table."""
     for name, content in tables.items():

@@ -13,7 +13,7 @@ from ratewright.sources.csv_files import read_lines
 from ratewright.sources.warehouse import Table, Warehouse
 from ratewright.streaming.deliveries import ingest_policy_stream
 from tests.awkward import CLAIM_HEADER, POLICY_HEADER, claim, policy, policy_line, saved_models
-from tests.helpers import Stopped, assert_same_rows, lines, rows, settings, stated, stopping, write_tables
+from tests.helpers import Stopped, assert_same_rows, lines, rows, settings, shuffled_rows, stated, stopping, write_tables
 
 
 def test_counts_are_zeroed_and_flagged_up_to_the_threshold(spark, tmp_path):
@@ -178,3 +178,17 @@ def test_refreshed_premiums_equal_those_of_a_rebuild_on_odd_rows(spark, awkward_
         for row in stated(rebuilt, "mart_freq_features")
     ]
     assert_same_rows(rows(deliveries_to_premiums(spark, awkward_source)), expected)
+
+
+def test_a_delivery_does_not_shuffle_the_portfolio_at_every_step(spark, tmp_path):
+    ids = range(30_000, 35_000)
+    source = write_tables(
+        tmp_path,
+        policies=[policy(idpol) for idpol in ids],
+        claims=[claim(idpol, 100.0) for idpol in ids[::100]],
+        policy_lines=lines("a.csv", POLICY_HEADER, *(policy_line(idpol, 1) for idpol in ids[:50])),
+        claim_lines=lines("a.csv", CLAIM_HEADER, "30001,70"),
+        **saved_models(),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_rows(spark, lambda: deliveries_to_premiums(spark, source)) < 5 * len(ids)
