@@ -71,14 +71,19 @@ def replace_raw_tables(policies: DataFrame, claims: DataFrame, store: Warehouse,
     )
 
 
-def start_raw_policies(source: str, store: Warehouse, unreliable_up_to: int | None, anew: bool = False) -> None:
-    """Fill ``raw_freq`` from the source's table of policies, if the warehouse lacks it or with ``anew``."""
+def start_raw_policies(
+    source: str, store: Warehouse, unreliable_up_to: int | None, anew: bool = False, keyed: bool = True
+) -> None:
+    """Fill ``raw_freq`` from the source's table of policies, if the warehouse lacks it or with ``anew``.
+
+    Unless ``keyed``, the shuffle into buckets is left to the first delivery that is merged, if there ever is one.
+    """
     if store["raw_freq"].version() and not anew:
         repair_threshold(store.spark, store.root, unreliable_up_to)
         return
     threshold = unreliable_up_to if anew else repair_threshold(store.spark, source, unreliable_up_to)
     rows = _as_raw_policies(_without_lines(read_source(store.spark, source, "policies")), threshold, 0)
-    store["raw_freq"].replace(rows, ["idpol"], unreliable_up_to=threshold)
+    store["raw_freq"].replace(rows, ["idpol"] if keyed else [], unreliable_up_to=threshold)
 
 
 def start_raw_claims(source: str, store: Warehouse, anew: bool = False) -> None:

@@ -14,7 +14,7 @@ from ratewright.plans.quoting.traffic import quote_unseen_levels
 from ratewright.plans.training.linear import glm_confidence_intervals
 from ratewright.sources.warehouse import Warehouse
 from tests import awkward, brute_force
-from tests.helpers import Stopped, assert_same_rows, by, lines, rows, stated, stopping, write_tables
+from tests.helpers import Stopped, assert_same_rows, by, lines, rows, shuffled_rows, stated, stopping, write_tables
 
 
 def test_a_stopped_load_goes_on_unless_its_input_has_changed(spark, tmp_path, warehouse):
@@ -95,6 +95,12 @@ def test_the_threshold_study_refits_under_each_threshold(spark, tmp_path, wareho
     assert JOBS["claim_count_repair"](spark, f"{warehouse}/threshold_24699").count() == 300
 
 
+def test_the_threshold_study_never_shuffles_the_whole_portfolio(spark, tmp_path):
+    tables = awkward.portfolio(5000)
+    source = write_tables(tmp_path, policies=tables["policies"], claims=tables["claims"][:100])
+    assert shuffled_rows(spark, lambda: cycles.repair_threshold_study(spark, source, thresholds=(0,))) < 5000
+
+
 def test_the_threshold_study_has_no_fit_without_policies(spark, empty_source):
     assert cycles.repair_threshold_study(spark, empty_source, thresholds=(5,)).collect() == [(5, *[0] * 6, None, None)]
 
