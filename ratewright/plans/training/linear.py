@@ -1,16 +1,15 @@
 """The Poisson frequency GLM and the Gamma severity GLM: fits, the tariff table and diagnostics."""
 
 import math
-from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.features import CATEGORICAL, FEATURES
+from ratewright.functions.features import CATEGORICAL, CLEAN_FIELDS, FEATURES
 from ratewright.models.glm import GlmFit, Variant, cross_validate, fit_glm, fit_variants
 from ratewright.models.tariff import SCORE_COLUMNS, TARGETS, Tariff
 from ratewright.models.training_set import TrainingSet
-from ratewright.operators.concurrency import for_each, side_by_side
+from ratewright.operators.concurrency import for_each
 from ratewright.operators.levels import by_level
 from ratewright.operators.small import small_frame
 from ratewright.plans.marts.layers import policies_with_claims
@@ -18,6 +17,7 @@ from ratewright.plans.marts.staging import stg_policies
 from ratewright.plans.training.samples import learning_set, modelling_rows, rated, training
 from ratewright.sources.model_store import save_models
 from ratewright.sources.reports import report
+from ratewright.sources.scratch import materialize
 from ratewright.sources.warehouse import Warehouse
 
 # A 95% interval reaches this many standard errors to either side.
@@ -86,7 +86,8 @@ def glm_confidence_intervals(spark: SparkSession, source: str, unreliable_up_to:
 
 def glm_pure_premium(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
     """Fit both GLMs and price every rated policy with them: the fully interpretable tariff."""
-    return _score_with_new_fits(spark, source, stg_policies, unreliable_up_to).selectExpr(
+    policies = stg_policies(spark, source, unreliable_up_to)
+    return _scored(policies, _fit_both(spark, source, unreliable_up_to)).selectExpr(
         "policy_id",
         "split",
         "glm_rate AS annual_frequency",
@@ -97,9 +98,19 @@ def glm_pure_premium(spark: SparkSession, source: str, unreliable_up_to: int | N
 
 
 def glm_level_balance(spark: SparkSession, source: str, unreliable_up_to: int | None = None) -> DataFrame:
-    """Actual against expected for both fitted GLMs, per factor level, on training and held-out policies."""
+    """Actual against expected for both fitted GLMs, per factor level, on training and held-out policies.
+
+    Policies and claims are joined once, into a working copy that both fits and the balance read.
+    """
+    joined = policies_with_claims(spark, source, unreliable_up_to, wide=True)
+    policies = materialize(joined.select("policy_id", "claim_nb", "exposure", "avg_claim_amount", *CLEAN_FIELDS))
+
+    def fit(target: str) -> GlmFit:
+        with learning_set(training(policies), target, stored=True) as data:
+            return fit_glm(data)
+
     return by_level(
-        _score_with_new_fits(spark, source, policies_with_claims, unreliable_up_to),
+        _scored(policies, for_each(spark, TARGETS, fit)),
         CATEGORICAL,
         "count(*) AS n_policies",
         "sum(claim_nb) AS actual_claims",
@@ -156,9 +167,6 @@ def _fit_and_save(
     return coefficients.selectExpr("*", "exp(coefficient) AS relativity")
 
 
-def _score_with_new_fits(spark: SparkSession, source: str, read: Callable, threshold: int | None) -> DataFrame:
-    fits, policies = side_by_side(
-        spark, lambda: _fit_both(spark, source, threshold), lambda: rated(read(spark, source, threshold))
-    )
+def _scored(policies: DataFrame, fits: dict[str, GlmFit]) -> DataFrame:
     tariff = Tariff({SCORE_COLUMNS[target, "GLM"]: fit.model for target, fit in fits.items()})
-    return tariff.score(policies, *tariff.models)
+    return tariff.score(rated(policies), *tariff.models)

@@ -16,7 +16,7 @@ from ratewright.plans.training.encoding import one_hot_design, ordinal_encoding,
 from ratewright.sources.model_store import read_models
 from ratewright.sources.warehouse import Warehouse
 from tests import awkward, brute_force
-from tests.helpers import assert_same_rows, by, rows, stated, write_tables
+from tests.helpers import assert_same_rows, by, rows, settings, shuffled_rows, stated, write_tables
 
 FIT_JOBS = {"frequency": linear.glm_frequency_fit, "severity": linear.glm_severity_fit}
 
@@ -187,3 +187,10 @@ def test_the_design_columns_are_saved_in_order(spark, source, expected, warehous
     one_hot_design(spark, source, warehouse)
     names = ["=".join(filter(None, term)) for term in expected["frequency"].terms]
     assert sorted(spark.read.parquet(f"{warehouse}/design_columns").collect()) == list(enumerate(names))
+
+
+def test_the_level_balance_never_shuffles_the_whole_portfolio(spark, tmp_path):
+    tables = awkward.portfolio(5000)
+    source = write_tables(tmp_path, policies=tables["policies"], claims=tables["claims"][:300])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_rows(spark, lambda: rows(linear.glm_level_balance(spark, source))) < 5000
