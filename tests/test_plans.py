@@ -10,9 +10,11 @@ from ratewright.plans.ingest.load import parse_policies
 from ratewright.plans.marts import layers
 from ratewright.plans.quoting.requests import price_requests
 from ratewright.plans.training import boosted
+from ratewright.plans.training.samples import modelling_rows
 from ratewright.sources.model_store import load_tariff
 from ratewright.sources.tables import read_source
-from tests.helpers import rows, settings
+from tests import awkward
+from tests.helpers import rows, settings, shuffled_rows, write_tables
 
 # The JVM leaves longer methods to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -77,6 +79,13 @@ def test_the_join_of_policies_and_claims_is_computed_once(spark, awkward_source,
     assert n_joined.value == 1
 
 
+def test_claimants_are_found_without_shuffling_the_other_policies(spark, tmp_path):
+    tables = awkward.portfolio(3000)
+    source = write_tables(tmp_path, policies=tables["policies"], claims=tables["claims"][:100])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_rows(spark, lambda: rows(modelling_rows(spark, source, "severity"))) < 1000
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, awkward_source, explain):
     plan = explain(JOBS["portfolio_claim_rate"](spark, awkward_source))
     assert "ReadSchema: struct<idpol:bigint,claimnb:bigint,exposure:double>" in plan
