@@ -12,6 +12,7 @@ from ratewright.plans.training.samples import learning_set, modelling_rows, rate
 BOOSTING_JOBS = [
     "boost_frequency_weighted",
     "boost_learning_curve",
+    "retrain_and_quote",
 ]
 
 
