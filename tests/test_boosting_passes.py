@@ -14,6 +14,7 @@ BOOSTING_JOBS = [
     "boost_learning_curve",
     "retrain_and_quote",
     "train_frequency_models",
+    "boost_parameter_search",
 ]
 
 
