@@ -15,6 +15,7 @@ BOOSTING_JOBS = [
     "retrain_and_quote",
     "train_frequency_models",
     "boost_parameter_search",
+    "boost_fitted_importance",
 ]
 
 
