@@ -84,3 +84,11 @@ def test_guessing_the_first_split_saves_passes_and_never_changes_a_tree(spark, t
         assert other.train_losses == pytest.approx(plain.train_losses, rel=1e-12)
         for tree, expected in zip(other.model.trees, plain.model.trees, strict=True):
             assert [(*node[:4], node.cover) for node in tree] == [(*node[:4], node.cover) for node in expected]
+
+
+def test_candidates_that_share_passes_get_tasks_for_all_their_work(spark, awkward_source, task_counts, monkeypatch):
+    with learning_set(rated(modelling_rows(spark, awkward_source, "frequency")), "frequency") as data:
+        n_rows = sum(sums["n_rows"] for sums in data.totals.values())
+        monkeypatch.setattr("ratewright.operators.blocks._FEWEST_ROWS_PER_TASK", n_rows)
+        fit_candidates(data, [BoostSettings(max_trees=1, max_depth=depth) for depth in (1, 2, 3)])
+    assert task_counts == {min(3, spark.sparkContext.defaultParallelism)}
