@@ -92,3 +92,17 @@ def test_candidates_that_share_passes_get_tasks_for_all_their_work(spark, awkwar
         monkeypatch.setattr("ratewright.operators.blocks._FEWEST_ROWS_PER_TASK", n_rows)
         fit_candidates(data, [BoostSettings(max_trees=1, max_depth=depth) for depth in (1, 2, 3)])
     assert task_counts == {min(3, spark.sparkContext.defaultParallelism)}
+
+
+def test_a_pass_decompresses_no_block_and_loads_its_code_once_per_task(spark):
+    seen = []
+
+    def starts_afresh(block, argument):
+        seen.append(block)
+        return len(seen) == 1
+
+    few = Blocks(spark.sparkContext.parallelize([{}] * 60, 2)).regrouped(60, dict, lambda blocks: {})
+    with few, few.map(dict) as blocks:
+        assert blocks.total(lambda block: 1) > 1
+        assert blocks.passes(starts_afresh)(None) == 1
+        assert blocks._rdd.getStorageLevel().deserialized
