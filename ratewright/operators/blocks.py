@@ -22,7 +22,7 @@ ROWS_PER_BLOCK = 40_000
 _RESULTS_PER_MERGE = 32
 _BLOCKS_PER_GROUP = 12
 # Starting a task costs about as much as a pass over the smaller number of rows; the larger bounds its cache.
-_FEWEST_ROWS_PER_TASK = 500_000
+_FEWEST_ROWS_PER_TASK = 1_000_000
 _MOST_ROWS_PER_TASK = 8_000_000
 
 Block = dict[str, Any]

@@ -106,3 +106,8 @@ def test_a_pass_decompresses_no_block_and_loads_its_code_once_per_task(spark):
         assert blocks.total(lambda block: 1) > 1
         assert blocks.passes(starts_afresh)(None) == 1
         assert blocks._rdd.getStorageLevel().deserialized
+
+
+def test_two_million_rows_leave_cores_for_a_second_fit(spark):
+    blocks = Blocks(spark.sparkContext.parallelize([{}], 8)).regrouped(2_000_000, dict, lambda blocks: {})
+    assert blocks._rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
